@@ -1,0 +1,25 @@
+"""Join helpers: broadcast a side only behind a check of its estimated size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest plan-estimated size of a side that is broadcast on purpose.  The
+# estimate comes from file sizes and is conservative for filtered scans; above
+# it the join falls back to a shuffle join, which AQE may still convert to a
+# broadcast once the real size is known at run time.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (no job is run)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return BROADCAST_LIMIT_BYTES + 1
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is under ``limit``, else ``df`` unchanged."""
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df

@@ -18,6 +18,11 @@ def distinct_postings(raw: DataFrame, *cols: str) -> DataFrame:
     return raw.select(*keep).where(F.col("id").isNotNull()).dropDuplicates(["id"])
 
 
+def array_length(c: str) -> Column:
+    """Number of elements of an array column; a NULL array has 0."""
+    return F.when(F.col(c).isNull(), F.lit(0)).otherwise(F.size(c)).cast("long")
+
+
 def has_description(c: str = "description") -> Column:
     """Description neither NULL nor ''; blank-only text counts as present."""
     return F.col(c).isNotNull() & (F.col(c) != "")
