@@ -1,0 +1,80 @@
+"""A plain-Python statement of the reply rules, used to check the Spark parser row by row."""
+
+from __future__ import annotations
+
+import json
+import re
+from decimal import ROUND_HALF_UP, Decimal
+
+NUMERIC = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+
+
+class Reject(Exception):
+    pass
+
+
+def _number(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        raise Reject
+    if isinstance(v, (int, float)):
+        if v == 0:
+            return None
+        d = Decimal(str(v))
+    elif isinstance(v, str) and NUMERIC.match(v):
+        d = Decimal(str(float(v.strip())))
+    else:
+        raise Reject
+    r = int(d.quantize(Decimal(1), rounding=ROUND_HALF_UP))
+    if not INT_MIN <= r <= INT_MAX:
+        raise Reject
+    return r
+
+
+def _label(v):
+    if v is None or v == "":
+        return "unknown"
+    if isinstance(v, str):
+        return v
+    return json.dumps(v, separators=(",", ":")) if isinstance(v, (dict, list)) else str(v).lower()
+
+
+def parse(reply, error):
+    """(outcome, fields) for one reply, following the documented rules."""
+    if error is not None:
+        return "client_error", None
+    if reply is None:
+        return "not_json", None
+    body = reply.replace("```json", "").replace("```", "").strip()
+    if not (body.startswith("{") and body.endswith("}")):
+        return "not_json", None
+    try:
+        obj = json.loads(body)
+    except ValueError:
+        return "not_json", None
+    if not isinstance(obj, dict):
+        return "not_json", None
+    try:
+        skills = obj.get("skills")
+        if skills is None:
+            skills = []
+        elif isinstance(skills, list):
+            if any(isinstance(s, (dict, list)) for s in skills):
+                raise Reject
+            skills = [s if isinstance(s, str) else json.dumps(s) for s in skills if s is not None]
+        else:
+            raise Reject
+        nums = {k: _number(obj.get(k)) for k in ("salary_min", "salary_max", "experience_years")}
+        visa = obj.get("sponsors_visa")
+        if visa is None:
+            visa = False
+        elif not isinstance(visa, bool):
+            raise Reject
+    except Reject:
+        return "bad_field", None
+    return "accepted", (
+        skills, nums["salary_min"], nums["salary_max"], _label(obj.get("seniority")),
+        _label(obj.get("work_mode")), nums["experience_years"], visa, _label(obj.get("contract_type")),
+    )

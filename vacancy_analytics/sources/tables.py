@@ -36,7 +36,10 @@ def conform_extractions(processed: DataFrame) -> DataFrame:
     ``sponsors_visa`` did not exist in early files; those rows read NULL and
     take the column's default, false.  ``contract_type`` stays NULL.
     """
-    cols = [f.name for f in schemas.PROCESSED_JOBS.fields]
+    cols = [
+        "id", "raw_job_id", "skills", "salary_min", "salary_max", "seniority", "work_mode",
+        "experience_years", "sponsors_visa", "contract_type", "processed_at",
+    ]
     return processed.select(
         *[
             F.coalesce(F.col(c), F.lit(False)).alias(c) if c == "sponsors_visa" else F.col(c)
