@@ -34,6 +34,8 @@ def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("encoding", "UTF-8")
         .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

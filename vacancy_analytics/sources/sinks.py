@@ -51,7 +51,7 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def touch_marker(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
 
@@ -70,7 +70,7 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str
     version = f"{root.rstrip('/')}/{new_version_name()}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{version}/{name}")
-    _touch(spark, f"{version}/{COMPLETE_MARKER}")
+    touch_marker(spark, f"{version}/{COMPLETE_MARKER}")
     return version
 
 
@@ -127,21 +127,35 @@ def export_csv(df: DataFrame, path: str, header: bool = True) -> None:
         .option("escapeQuotes", True)
         .option("nullValue", None)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
+# Stands in, while reading, for a quoted empty field so it is not folded into NULL.
+_EMPTY_MARK = "\u0001empty\u0001"
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read CSV written by :func:`export_csv` back with every column as text."""
+    """Read CSV written by :func:`export_csv` back with every column as text.
+
+    An unquoted empty field reads as NULL and a quoted empty one as ''.
+    """
     from pyspark.sql import types as T
 
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return (
+    df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("quote", '"')
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return df.select(
+        *[F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in columns]
+    )
