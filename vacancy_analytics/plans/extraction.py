@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancy_analytics import schemas
 from vacancy_analytics.operators import extraction as X
 from vacancy_analytics.operators.postings import pending_postings as pending_ids
 from vacancy_analytics.plans.store import Warehouse
@@ -109,3 +110,34 @@ def skills_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored extractions under the full schema, late columns defaulted."""
     return conform(read_table(spark, data_dir, "processed_jobs"))
+
+
+def extract_with_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-based extraction of every posting with a description (no model needed)."""
+    from vacancy_analytics.operators.rules import extract_with_rules as rules
+
+    return rules(read_table(spark, data_dir, "raw_jobs"))
+
+
+def run_model_extraction(
+    wh: Warehouse,
+    client_factory,
+    run_ts: dt.datetime,
+    run_dir: str,
+    attempt: int = 1,
+    partitions: int | None = None,
+) -> dict[str, int]:
+    """Send every pending posting to the model once, land the replies, then extract from them.
+
+    The replies are written before anything reads them, so each pending
+    posting is sent once per run whatever happens downstream.
+    """
+    from vacancy_analytics.operators.model import call_model
+
+    spark = wh.spark
+    pending = X.pending_postings(wh.stored_postings(), wh.extractions())
+    call_model(pending, client_factory, attempt, partitions).write.mode("errorifexists").parquet(
+        f"{run_dir}/replies"
+    )
+    replies = spark.read.schema(schemas.MODEL_REPLIES).parquet(f"{run_dir}/replies")
+    return run_extraction(wh, replies, run_ts, run_dir)
