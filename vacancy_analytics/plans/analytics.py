@@ -179,3 +179,26 @@ def search_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run date: listed jobs with a detail, a not-found answer or none."""
     return search.detail_coverage(_t(spark, data_dir, "search_responses"), _t(spark, data_dir, "job_details"))
+
+
+# Approximate aggregates.
+
+def approx_distinct_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct employers and exact postings per month."""
+    from vacancy_analytics.operators import approx
+
+    return approx.approx_distinct_employers(_t(spark, data_dir, "raw_jobs"))
+
+
+def approx_salary_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of midpoint salary per seniority."""
+    from vacancy_analytics.operators import approx
+
+    return approx.approx_salary_percentiles(_t(spark, data_dir, "processed_jobs"))
+
+
+def approx_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skills holding at least about 2% of all mentions, with estimated counts."""
+    from vacancy_analytics.operators import approx
+
+    return approx.approx_top_skills(_t(spark, data_dir, "processed_jobs"))
