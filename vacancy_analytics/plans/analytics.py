@@ -202,3 +202,26 @@ def approx_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     from vacancy_analytics.operators import approx
 
     return approx.approx_top_skills(_t(spark, data_dir, "processed_jobs"))
+
+
+# Text similarity.
+
+def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of postings whose descriptions are near copies (Jaccard of 5-word shingles >= 0.8)."""
+    from vacancy_analytics.operators import similarity
+
+    return similarity.near_duplicate_descriptions(_t(spark, data_dir, "raw_jobs"))
+
+
+def employer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employer name variants grouped by shared identical descriptions."""
+    from vacancy_analytics.operators import similarity
+
+    return similarity.employer_clusters(_t(spark, data_dir, "raw_jobs"))
+
+
+def repost_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings repeating an earlier posting of the same employer, title and location within two weeks."""
+    from vacancy_analytics.operators import similarity
+
+    return similarity.repost_candidates(_t(spark, data_dir, "raw_jobs"))
