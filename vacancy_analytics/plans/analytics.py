@@ -225,3 +225,26 @@ def repost_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     from vacancy_analytics.operators import similarity
 
     return similarity.repost_candidates(_t(spark, data_dir, "raw_jobs"))
+
+
+# Learned models.
+
+def seniority_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted seniority of postings not yet extracted, learned from past extractions."""
+    from vacancy_analytics.operators import models
+
+    return models.seniority_model(_t(spark, data_dir, "raw_jobs"), _t(spark, data_dir, "processed_jobs"))
+
+
+def visa_mention_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visa-sponsorship probability of postings not yet extracted."""
+    from vacancy_analytics.operators import models
+
+    return models.visa_mention_model(_t(spark, data_dir, "raw_jobs"), _t(spark, data_dir, "processed_jobs"))
+
+
+def salary_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated salary of extracted postings that state none."""
+    from vacancy_analytics.operators import models
+
+    return models.salary_estimate_model(_t(spark, data_dir, "raw_jobs"), _t(spark, data_dir, "processed_jobs"))
