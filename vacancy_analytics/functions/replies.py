@@ -20,7 +20,7 @@ each field is typed with ``schema_of_variant`` and ``try_variant_get``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The outcome of one reply.
@@ -60,85 +60,95 @@ def _try_get(v: Column, type_: str) -> Column:
     return F.call_function("try_variant_get", v, F.lit("$"), F.lit(type_))
 
 
-def parsed_fields(reply: Column, error: Column) -> Column:
-    """A struct ``(outcome, skills, salary_min, ..., contract_type)`` for one reply.
+def parse_stages(df: DataFrame, reply: str = "reply", error: str = "error") -> DataFrame:
+    """Adds ``outcome`` and the eight typed fields (NULL unless accepted) to ``df``.
 
-    The eight fields are NULL unless the outcome is ``accepted``.
+    The work is staged over several projections: the body is cleaned once,
+    parsed once, each field is pulled out once and then typed.  Each stage
+    reads the previous stage's columns, so no expensive expression is copied
+    into every field's expression.
     """
-    body = reply_body(reply)
-    wrapped = F.concat(F.lit("["), body, F.lit("]"))
-    parsed = F.call_function("try_parse_json", wrapped)
-    is_object = (
-        body.startswith("{")
-        & body.endswith("}")
-        & parsed.isNotNull()
-        & (F.call_function("json_array_length", wrapped) == 1)
+    body = reply_body(F.col(reply))
+    staged = df.withColumn("_body", body).withColumn("_wrapped", F.concat(F.lit("["), F.col("_body"), F.lit("]")))
+    staged = staged.withColumn("_parsed", F.call_function("try_parse_json", F.col("_wrapped"))).withColumn(
+        "_is_object",
+        F.col("_body").startswith("{")
+        & F.col("_body").endswith("}")
+        & F.col("_parsed").isNotNull()
+        & (F.call_function("json_array_length", F.col("_wrapped")) == 1),
     )
-    obj = F.call_function("variant_get", parsed, F.lit("$[0]"))
+    staged = staged.withColumn("_obj", F.call_function("variant_get", F.col("_parsed"), F.lit("$[0]")))
+    names = ["skills", *NUMBER_FIELDS, *LABEL_FIELDS, "sponsors_visa"]
+    staged = staged.select("*", *[_field(F.col("_obj"), n).alias(f"_v_{n}") for n in names])
+    staged = staged.select("*", *[_vtype(F.col(f"_v_{n}")).alias(f"_t_{n}") for n in names])
 
     # skills
-    sv = _field(obj, "skills")
+    sv, st = F.col("_v_skills"), F.col("_t_skills")
     s_arr = _try_get(sv, "array<string>")
-    skills_ok = _absent(sv) | (_vtype(sv).startswith("ARRAY") & s_arr.isNotNull())
+    staged = staged.withColumn("_s_arr", s_arr)
+    skills_ok = _absent(sv) | (st.startswith("ARRAY") & F.col("_s_arr").isNotNull())
     skills = F.when(_absent(sv), F.array().cast("array<string>")).otherwise(
-        F.filter(s_arr, lambda x: x.isNotNull())
+        F.filter(F.col("_s_arr"), lambda x: x.isNotNull())
     )
 
     # numbers
-    num_ok = []
-    nums = {}
+    cols = {}
+    oks = [skills_ok]
     for name in NUMBER_FIELDS:
-        v = _field(obj, name)
-        t = _vtype(v)
+        v, t = F.col(f"_v_{name}"), F.col(f"_t_{name}")
         is_num = F.coalesce(t.rlike(_NUMERIC_TYPES), F.lit(False))
         as_text = _try_get(v, "string")
         is_text_num = (t == "STRING") & F.coalesce(as_text.rlike(_NUMERIC_TEXT), F.lit(False))
         dec = F.when(is_num, _try_get(v, "decimal(38,9)")).when(
             is_text_num, F.trim(as_text).try_cast("double").try_cast("decimal(38,9)")
         )
-        rounded = F.round(dec, 0).try_cast("int")
-        zero = is_num & (dec == 0)
-        ok = _absent(v) | zero | ((is_num | is_text_num) & rounded.isNotNull())
-        num_ok.append(ok)
-        nums[name] = F.when(_absent(v) | zero, F.lit(None).cast("int")).otherwise(rounded)
+        staged = staged.withColumn(f"_d_{name}", dec).withColumn(f"_n_{name}", is_num | is_text_num).withColumn(
+            f"_z_{name}", is_num & (dec == 0)
+        )
+        d, num, zero = F.col(f"_d_{name}"), F.col(f"_n_{name}"), F.col(f"_z_{name}")
+        rounded = F.round(d, 0).try_cast("int")
+        oks.append(_absent(v) | zero | (num & rounded.isNotNull()))
+        cols[name] = F.when(_absent(v) | zero, F.lit(None).cast("int")).otherwise(rounded)
 
     # labels
-    labels = {}
     for name in LABEL_FIELDS:
-        v = _field(obj, name)
+        v = F.col(f"_v_{name}")
         text = _try_get(v, "string")
-        labels[name] = F.when(_absent(v) | (text == ""), F.lit(UNKNOWN)).otherwise(text)
+        cols[name] = F.when(_absent(v) | (text == ""), F.lit(UNKNOWN)).otherwise(text)
 
     # visa flag
-    vv = _field(obj, "sponsors_visa")
-    visa_ok = _absent(vv) | (_vtype(vv) == "BOOLEAN")
+    vv = F.col("_v_sponsors_visa")
+    oks.append(_absent(vv) | (F.col("_t_sponsors_visa") == "BOOLEAN"))
     visa = F.when(_absent(vv), F.lit(False)).otherwise(_try_get(vv, "boolean"))
 
-    fields_ok = skills_ok
-    for ok in num_ok + [visa_ok]:
+    fields_ok = oks[0]
+    for ok in oks[1:]:
         fields_ok = fields_ok & ok
     outcome = (
-        F.when(error.isNotNull(), F.lit(CLIENT_ERROR))
-        .when(reply.isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit(NOT_JSON))
+        F.when(F.col(error).isNotNull(), F.lit(CLIENT_ERROR))
+        .when(F.col(reply).isNull() | ~F.coalesce(F.col("_is_object"), F.lit(False)), F.lit(NOT_JSON))
         .when(~F.coalesce(fields_ok, F.lit(False)), F.lit(BAD_FIELD))
         .otherwise(F.lit(ACCEPTED))
     )
-    accepted = outcome == ACCEPTED
+    staged = staged.withColumn("outcome", outcome)
+    accepted = F.col("outcome") == ACCEPTED
 
     def keep(c: Column, type_: str) -> Column:
         return F.when(accepted, c).otherwise(F.lit(None).cast(type_))
 
-    return F.struct(
-        outcome.alias("outcome"),
+    out = staged.select(
+        *df.columns,
+        "outcome",
         keep(skills, "array<string>").alias("skills"),
-        keep(nums["salary_min"], "int").alias("salary_min"),
-        keep(nums["salary_max"], "int").alias("salary_max"),
-        keep(labels["seniority"], "string").alias("seniority"),
-        keep(labels["work_mode"], "string").alias("work_mode"),
-        keep(nums["experience_years"], "int").alias("experience_years"),
+        keep(cols["salary_min"], "int").alias("salary_min"),
+        keep(cols["salary_max"], "int").alias("salary_max"),
+        keep(cols["seniority"], "string").alias("seniority"),
+        keep(cols["work_mode"], "string").alias("work_mode"),
+        keep(cols["experience_years"], "int").alias("experience_years"),
         keep(visa, "boolean").alias("sponsors_visa"),
-        keep(labels["contract_type"], "string").alias("contract_type"),
+        keep(cols["contract_type"], "string").alias("contract_type"),
     )
+    return out
 
 
 def parse_message(outcome: Column) -> Column:

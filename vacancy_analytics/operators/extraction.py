@@ -47,8 +47,7 @@ SELECT CAST(scraped_at AS DATE) AS scrape_date, count(*) AS pending FROM p GROUP
 
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Every reply with its ``outcome`` and the eight parsed fields (NULL unless accepted)."""
-    p = replies.select("*", R.parsed_fields(F.col("reply"), F.col("error")).alias("_p"))
-    return p.select(*replies.columns, "_p.*")
+    return R.parse_stages(replies)
 
 
 def parse_model_replies(replies: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from vacancy_analytics.operators.postings import distinct_postings, first_extraction, has_description, pending_postings
 
 SENIORITY_LABELS = ["junior", "mid", "senior", "lead", "unknown"]
-FEATURES = 1 << 17
+FEATURES = 1 << 16
 _WORD = r"[\p{L}\p{N}+#]+"
 
 
@@ -64,7 +64,7 @@ def fit_seniority(labelled: DataFrame) -> PipelineModel:
     indexer = StringIndexer(inputCol="seniority", outputCol="label", handleInvalid="skip").fit(data)
     pipe = _text_pipeline(
         [
-            LogisticRegression(family="multinomial", maxIter=60, regParam=0.002, elasticNetParam=0.0),
+            LogisticRegression(family="multinomial", maxIter=30, regParam=0.002, elasticNetParam=0.0),
             IndexToString(inputCol="prediction", outputCol="predicted_seniority", labels=indexer.labels),
         ]
     )
