@@ -36,9 +36,22 @@ FROM e
 """
 
 
+def job_hits(responses: DataFrame) -> DataFrame:
+    """Hits of status-200 responses reduced to their job id (non-NULL) and 1-based position.
+
+    Only ``results.jobId`` is read, so the Parquet scan prunes the other hit fields.
+    """
+    ok = responses.where(F.col("status") == 200).select(
+        "response_id", "keyword", "fetched_at", F.posexplode(F.col("results.jobId")).alias("_pos", "jobId")
+    )
+    return ok.select(
+        "response_id", "keyword", "fetched_at", (F.col("_pos") + 1).cast("int").alias("position"), "jobId"
+    ).where(F.col("jobId").isNotNull())
+
+
 def posting_visibility(responses: DataFrame) -> DataFrame:
     """Per job: first and last sighting, days and keywords listed, best position and hits."""
-    hits = search_hits(responses).where(F.col("jobId").isNotNull())
+    hits = job_hits(responses)
     return hits.groupBy("jobId").agg(
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
@@ -60,7 +73,7 @@ FROM h WHERE jobId IS NOT NULL GROUP BY jobId
 
 def keyword_jobs(responses: DataFrame) -> DataFrame:
     """Distinct (keyword, jobId) pairs listed by status-200 responses."""
-    return search_hits(responses).where(F.col("jobId").isNotNull()).select("keyword", "jobId").distinct()
+    return job_hits(responses).select("keyword", "jobId").distinct()
 
 
 def keyword_overlap(responses: DataFrame) -> DataFrame:
@@ -129,8 +142,7 @@ def search_run_stats(responses: DataFrame, raw: DataFrame, prefix: str) -> DataF
         F.coalesce(F.sum(F.when(F.col("status") == 200, array_length("results"))), F.lit(0)).cast("long").alias("hits"),
     )
     jobs = (
-        search_hits(responses)
-        .where(F.col("jobId").isNotNull())
+        job_hits(responses)
         .select(F.to_date("fetched_at").alias("_d"), F.col("keyword").alias("_k"), "jobId")
         .distinct()
     )
@@ -169,12 +181,7 @@ FROM rs LEFT JOIN js ON rs.run_date IS NOT DISTINCT FROM js.run_date AND rs.keyw
 
 def detail_coverage(responses: DataFrame, details: DataFrame) -> DataFrame:
     """Per run date: listed jobs with a usable detail, only not-found answers, or none."""
-    jobs = (
-        search_hits(responses)
-        .where(F.col("jobId").isNotNull())
-        .select(F.to_date("fetched_at").alias("run_date"), "jobId")
-        .distinct()
-    )
+    jobs = job_hits(responses).select(F.to_date("fetched_at").alias("run_date"), "jobId").distinct()
     per_job = details.where(F.col("jobId").isNotNull()).groupBy(F.col("jobId").alias("_jid")).agg(
         F.max(F.col("status") == 200).alias("_ok")
     )
