@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, duck_for
-from tests.reply_oracle import parse as py_parse
+from tests.reply_rules import parse as py_parse
 
 from vacancy_analytics import schemas
 from vacancy_analytics.operators import extraction as X
