@@ -94,3 +94,32 @@ def test_stream_register_flags_equal_batch(spark, data_dir, duck, tmp_path):
     want = f"SELECT id, on_sponsor_register FROM ({sponsors.FLAG_REGISTER_MATCHES_SQL})"
     assert_same(got, duck, want)
     assert schemas.RAW_JOBS  # schema module stays importable
+
+
+def test_stream_flags_pick_up_new_register(spark, data_dir, duck, tmp_path):
+    from pyspark.sql import functions as F
+
+    raw = read_table(spark, data_dir, "raw_jobs")
+    parts = raw.randomSplit([0.5, 0.5], seed=3)
+    landing = str(tmp_path / "landing")
+    parts[0].write.parquet(f"{landing}/part=0")
+    register = read_table(spark, data_dir, "sponsor_register")
+    dates = sorted(r[0] for r in register.select("snapshot_date").distinct().collect())
+    reg_dir = str(tmp_path / "register")
+    register.where(F.col("snapshot_date") == dates[0]).write.parquet(f"{reg_dir}/old")
+
+    def read_register():
+        return spark.read.schema(schemas.SPONSOR_REGISTER).parquet(f"{reg_dir}/*")
+
+    root, ck = str(tmp_path / "flags"), str(tmp_path / "ck")
+    register_flags.stream_register_flags_into(spark, f"{landing}/*", read_register, root, ck)
+    early = {r["id"] for r in register_flags.flags_of(spark, root).where("on_sponsor_register").collect()}
+    register.where(F.col("snapshot_date") == dates[-1]).write.parquet(f"{reg_dir}/new")
+    parts[1].write.parquet(f"{landing}/part=1")
+    register_flags.stream_register_flags_into(spark, f"{landing}/*", read_register, root, ck)
+    final = {r["id"]: r["on_sponsor_register"] for r in register_flags.flags_of(spark, root).collect()}
+    want = {r[0]: r[1] for r in duck.execute(f"SELECT id, on_sponsor_register FROM ({sponsors.FLAG_REGISTER_MATCHES_SQL})").fetchall()}
+    assert set(final) == set(want)
+    assert early <= {i for i, f in final.items() if f}
+    assert {i for i, f in want.items() if f} <= {i for i, f in final.items() if f}
+    assert {i for i, f in final.items() if f} - {i for i, f in want.items() if f} <= early

@@ -1,8 +1,11 @@
 """Live counters over streams: postings per date and skill mentions.
 
-Both deduplicate by id against earlier micro-batches (replayed files and
-repeated rows count once) and keep no unbounded state in the stream itself:
-the seen rows are an append-only store, and counters are published tables.
+Both are stateful Structured Streaming queries: repeated ids are dropped by
+streaming deduplication and counts are kept by a streaming aggregation, so a
+micro-batch costs work in proportion to its own rows, not to the history.
+The state is checkpointed; use the RocksDB state store provider when the
+number of distinct ids is large.  Each micro-batch publishes the groups it
+changed together with its batch id, so a replayed batch is not applied twice.
 """
 
 from __future__ import annotations
@@ -14,18 +17,9 @@ from pyspark.sql import types as T
 from vacancy_analytics import schemas
 from vacancy_analytics.functions.ordering import sort_columns
 from vacancy_analytics.operators import marts
-from vacancy_analytics.plans.maintenance import merge_job_volume
 from vacancy_analytics.session import new_run_dir
 from vacancy_analytics.sources.sinks import read_published
-from vacancy_analytics.streaming.common import (
-    all_batches,
-    earlier_batches,
-    file_stream,
-    publish_with_epoch,
-    published_epoch,
-    run_until_caught_up,
-    write_batch,
-)
+from vacancy_analytics.streaming.common import file_stream, publish_with_epoch, published_epoch
 
 SEEN_POSTINGS = T.StructType([schemas.RAW_JOBS[c] for c in ("id", "scraped_at", "on_sponsor_register")])
 
@@ -36,23 +30,68 @@ def new_rows(df: DataFrame, earlier: DataFrame, key: str = "id") -> DataFrame:
     return fresh.join(earlier.select(F.col(key).alias("_seen")), F.col(key) == F.col("_seen"), "left_anti")
 
 
-def stream_job_volume_into(spark: SparkSession, postings_path: str, root: str, checkpoint: str, max_files=1) -> None:
-    """Keep the job-volume mart under ``root`` current while postings stream in."""
-    seen_root = f"{root}/seen_postings"
+def upsert_groups(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """``stored`` with the rows of ``updates`` replacing those of equal keys (NULL-safe)."""
+    u = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_u_{k}"))
+        cond = c if cond is None else cond & c
+    return stored.join(u, cond, "left_anti").unionByName(updates.select(*stored.columns))
+
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        earlier = earlier_batches(spark, seen_root, batch_id, SEEN_POSTINGS)
-        write_batch(new_rows(df.select(*SEEN_POSTINGS.fieldNames()), earlier), seen_root, batch_id)
-        if published_epoch(spark, f"{root}/mart", "job_volume") >= batch_id:
+def _publish_updates(spark: SparkSession, root: str, name: str, empty: DataFrame, keys: list[str]):
+    """A foreachBatch function merging each batch's updated groups into a published table."""
+
+    def batch(updates: DataFrame, batch_id: int) -> None:
+        if published_epoch(spark, root, name) >= batch_id:
+            # Already published by an earlier attempt of this batch: run the batch so
+            # the stream's state commits, but publish nothing twice.
+            updates.write.format("noop").mode("overwrite").save()
             return
-        added = spark.read.parquet(f"{seen_root}/batch_id={batch_id}")
-        seen = all_batches(spark, seen_root, SEEN_POSTINGS)
-        stored = read_published(spark, f"{root}/mart", "job_volume")
+        stored = read_published(spark, root, name)
         if stored is None:
-            stored = marts.job_volume(seen.limit(0))
-        publish_with_epoch(spark, f"{root}/mart", "job_volume", merge_job_volume(stored, seen, added), batch_id)
+            stored = empty
+        publish_with_epoch(spark, root, name, upsert_groups(stored, updates, keys), batch_id)
+
+    return batch
+
+
+def run_updates(stream: DataFrame, batch_fn, checkpoint: str) -> None:
+    """Run a streaming aggregation in update mode until caught up, handing each batch's changed groups on."""
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(batch_fn)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
 
-    run_until_caught_up(file_stream(spark, postings_path, schemas.RAW_JOBS, max_files), batch, checkpoint)
+def stream_job_volume_into(spark: SparkSession, postings_path: str, root: str, checkpoint: str, max_files=1) -> None:
+    """Keep the job-volume mart under ``root`` current while postings stream in.
+
+    The stream drops repeated posting ids (state keyed by id, kept for all
+    history because a replayed file may arrive at any time) and keeps running
+    per-date counts; each micro-batch hands the dates it changed to the
+    published mart, replacing those dates' rows.
+    """
+    flag = F.col("on_sponsor_register")
+    counts = (
+        file_stream(spark, postings_path, schemas.RAW_JOBS, max_files)
+        .select(*SEEN_POSTINGS.fieldNames())
+        .where(F.col("id").isNotNull())
+        .dropDuplicates(["id"])
+        .groupBy(F.to_date("scraped_at").alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("jobs_posted"),
+            F.count_if(flag).alias("sponsoring_jobs"),
+            F.count_if(~flag).alias("non_sponsoring_jobs"),
+        )
+    )
+    empty = spark.createDataFrame([], "date date, jobs_posted bigint, sponsoring_jobs bigint, non_sponsoring_jobs bigint")
+    run_updates(counts, _publish_updates(spark, f"{root}/mart", "job_volume", empty, ["date"]), checkpoint)
 
 
 def stream_job_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,31 +102,26 @@ def stream_job_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SKILL_COUNTS = T.StructType([T.StructField("skill", T.StringType()), T.StructField("job_count", T.LongType())])
-SEEN_EXTRACTIONS = T.StructType([schemas.PROCESSED_JOBS[c] for c in ("id", "skills")])
-
-
-def add_counts(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """Per-skill sum of two count tables (NULL skill is a key of its own)."""
-    return stored.unionByName(delta).groupBy("skill").agg(F.sum("job_count").cast("long").alias("job_count"))
 
 
 def stream_skill_demand_into(spark: SparkSession, extractions_path: str, root: str, checkpoint: str, max_files=1) -> None:
-    """Keep per-skill mention counts under ``root`` current while extractions stream in."""
-    seen_root = f"{root}/seen_extractions"
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        earlier = earlier_batches(spark, seen_root, batch_id, SEEN_EXTRACTIONS)
-        write_batch(new_rows(df.select("id", "skills"), earlier), seen_root, batch_id)
-        if published_epoch(spark, f"{root}/counts", "skill_counts") >= batch_id:
-            return
-        added = spark.read.parquet(f"{seen_root}/batch_id={batch_id}")
-        delta = marts.skill_mentions(added).groupBy("skill").agg(F.count(F.lit(1)).alias("job_count"))
-        stored = read_published(spark, f"{root}/counts", "skill_counts")
-        if stored is None:
-            stored = spark.createDataFrame([], SKILL_COUNTS)
-        publish_with_epoch(spark, f"{root}/counts", "skill_counts", add_counts(stored, delta), batch_id)
-
-    run_until_caught_up(file_stream(spark, extractions_path, schemas.PROCESSED_JOBS, max_files), batch, checkpoint)
+    """Keep per-skill mention counts under ``root`` current while extractions stream in.
+
+    Replayed extractions (same id) are dropped by the stream's id state;
+    mentions are counted per skill in the stream's aggregation state, and each
+    micro-batch replaces the published counts of the skills it changed.
+    """
+    counts = (
+        file_stream(spark, extractions_path, schemas.PROCESSED_JOBS, max_files)
+        .select("id", "skills")
+        .where(F.col("id").isNotNull())
+        .dropDuplicates(["id"])
+        .select(F.explode("skills").alias("skill"))
+        .groupBy("skill")
+        .agg(F.count(F.lit(1)).alias("job_count"))
+    )
+    empty = spark.createDataFrame([], SKILL_COUNTS)
+    run_updates(counts, _publish_updates(spark, f"{root}/counts", "skill_counts", empty, ["skill"]), checkpoint)
 
 
 def skill_demand_from_counts(counts: DataFrame) -> DataFrame:

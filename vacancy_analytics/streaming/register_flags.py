@@ -1,7 +1,8 @@
 """Streaming register flags: flag postings against the newest register as they arrive.
 
 The register is read afresh in every micro-batch, so a newly published
-snapshot is used without restarting.  When the newest snapshot changed since
+snapshot is used without restarting.  Earlier flags are read only when the
+register changed.  When the newest snapshot changed since
 the previous batch, postings seen earlier and not yet flagged are matched
 again; flags are only ever added, so a set flag is never cleared.
 """
@@ -19,7 +20,6 @@ from vacancy_analytics.operators.sponsors import current_register, match_flags,
 from vacancy_analytics.session import new_run_dir
 from vacancy_analytics.sources.tables import read_table
 from vacancy_analytics.streaming.common import all_batches, earlier_batches, file_stream, run_until_caught_up, write_batch
-from vacancy_analytics.streaming.counters import new_rows
 
 FLAGS = T.StructType(
     [
@@ -41,18 +41,17 @@ def stream_register_flags_into(
 ) -> None:
     """Run the flagging stream; ``read_register`` returns the register as currently published."""
 
-    def batch(df: DataFrame, batch_id: int) -> None:
+    def batch(fresh: DataFrame, batch_id: int) -> None:
         earlier = earlier_batches(spark, root, batch_id, FLAGS)
         register = current_register(read_register())
         newest = register.agg(F.max("snapshot_date").alias("d")).first()["d"]
         keys = register_keys(register)
-        fresh = new_rows(df.select("id", "company", "on_sponsor_register"), earlier)
         flagged = match_flags(fresh, keys).select(
             "id", "company",
             (F.coalesce(F.col("on_sponsor_register"), F.lit(False)) | F.col("_matched")).alias("on_sponsor_register"),
             F.lit(newest).cast("date").alias("register_date"),
         )
-        prior = earlier.agg(F.max("register_date").alias("d")).first()["d"]
+        prior = earlier.agg(F.max("register_date").alias("d")).first()["d"] if batch_id > 0 else None
         if prior is not None and newest is not None and newest > prior:
             state = earlier.groupBy("id").agg(F.first("company").alias("company"), F.max("on_sponsor_register").alias("f"))
             upgraded = match_flags(state.where(~F.col("f")), keys).where(F.col("_matched")).select(
@@ -61,7 +60,15 @@ def stream_register_flags_into(
             flagged = flagged.unionByName(upgraded)
         write_batch(flagged, root, batch_id)
 
-    run_until_caught_up(file_stream(spark, postings_path, schemas.RAW_JOBS, max_files), batch, checkpoint)
+    # Streaming deduplication hands every posting id to exactly one micro-batch
+    # (a replayed batch gets the same ids again), so no batch re-reads history.
+    new_ids = (
+        file_stream(spark, postings_path, schemas.RAW_JOBS, max_files)
+        .select("id", "company", "on_sponsor_register")
+        .where(F.col("id").isNotNull())
+        .dropDuplicates(["id"])
+    )
+    run_until_caught_up(new_ids, batch, checkpoint)
 
 
 def flags_of(spark: SparkSession, root: str) -> DataFrame:
