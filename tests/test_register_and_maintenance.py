@@ -13,7 +13,7 @@ LOAD = dt.datetime(2026, 4, 2, 9, 0)
 
 # Register lines below are made up for the tests.
 CSV_TEXT = (
-    "﻿Organisation Name,Town/City,County,Type & Rating,Route\r\n"
+    "\ufeffOrganisation Name,Town/City,County,Type & Rating,Route\r\n"
     '"A ""B"", C",Leeds,,Worker (A rating),Skilled Worker\r\n'
     '"Multi\nLine Ltd",York,Yorks,Worker (A rating),Skilled Worker\r\n'
     "Short Row Ltd,Hull\r\n"
@@ -41,7 +41,7 @@ def test_missing_or_empty_file_keeps_previous(spark, tmp_path):
     good = tmp_path / "good.csv"
     good.write_text(CSV_TEXT, encoding="utf-8")
     empty = tmp_path / "empty.csv"
-    empty.write_text("﻿Organisation Name,Town/City,County,Type & Rating,Route\r\n", encoding="utf-8")
+    empty.write_text("\ufeffOrganisation Name,Town/City,County,Type & Rating,Route\r\n", encoding="utf-8")
     wh = Warehouse(spark, str(tmp_path / "wh"))
     assert register.load_register(wh, str(good), LOAD)
     assert not register.load_register(wh, str(tmp_path / "missing.csv"), LOAD)

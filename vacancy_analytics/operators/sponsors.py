@@ -235,3 +235,43 @@ SELECT CAST(row_number() OVER (ORDER BY postings DESC, k) AS INTEGER) AS rank, k
        CAST((20000 * postings + total) // (2 * total) AS DOUBLE) / 100 AS share
 FROM c, t ORDER BY rank
 """
+
+
+# Legal-form words and the short form each is compared under.
+LEGAL_FORMS = [("public limited company", "plc"), ("limited", "ltd"), ("incorporated", "inc"), ("company", "co")]
+# Characters that do not separate words in a name but break an exact match.
+_INVISIBLE = "[\\x00\\u200b\\u200c\\u200d\\u2060\\ufeff]"
+_SPACES = "[\\s\\u00a0\\u2000-\\u200a\\u202f\\u205f\\u3000]+"
+
+
+def loose_company_key(c) -> "F.Column":
+    """A looser employer key: invisible characters dropped, any spaces folded, dots and
+    commas removed, ``&`` read as ``and``, and legal forms shortened (``limited`` -> ``ltd``)."""
+    k = F.lower(F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("")))
+    k = F.regexp_replace(k, _INVISIBLE, "")
+    k = F.regexp_replace(k, _SPACES, " ")
+    k = F.regexp_replace(k, "[.,]", "")
+    k = F.regexp_replace(k, " ?& ?", " and ")
+    for long, short in LEGAL_FORMS:
+        k = F.regexp_replace(k, f"(^| ){long}( |$)", f"$1{short}$2")
+    return F.btrim(F.regexp_replace(k, " +", " "), F.lit(" "))
+
+
+def legal_form_register_matches(raw: DataFrame, register: DataFrame) -> DataFrame:
+    """Postings missing the current register only through spelling of legal form, spacing or invisible characters.
+
+    One row per posting whose exact key matches no register organisation but
+    whose loose key does: ``id``, ``company`` as stored, and
+    ``organisation_key``, the least exact register key sharing the loose key.
+    A review list for the exact matcher, which keeps these apart on purpose.
+    """
+    reg = current_register(register).select(
+        company_key("organisation").alias("_key"), loose_company_key("organisation").alias("_loose")
+    ).where((F.col("_key") != "") & (F.col("_loose") != ""))
+    by_loose = reg.groupBy("_loose").agg(F.min("_key").alias("organisation_key"))
+    exact = register_keys(current_register(register))
+    postings = distinct_postings(raw, "company")
+    unmatched = match_flags(postings, exact).where(~F.col("_matched")).select("id", "company")
+    probes = unmatched.withColumn("_l", loose_company_key("company")).where(F.col("_l") != "")
+    j = probes.join(broadcast_if_small(by_loose), F.col("_l") == F.col("_loose"), "inner")
+    return j.select("id", "company", "organisation_key")

@@ -248,3 +248,10 @@ def salary_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from vacancy_analytics.operators import models
 
     return models.salary_estimate_model(_t(spark, data_dir, "raw_jobs"), _t(spark, data_dir, "processed_jobs"))
+
+
+def legal_form_register_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings that miss the register only through legal-form spelling, spacing or invisible characters."""
+    return sponsors.legal_form_register_matches(
+        _t(spark, data_dir, "raw_jobs"), _t(spark, data_dir, "sponsor_register")
+    )

@@ -39,7 +39,7 @@ def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    present = {c.lstrip("﻿"): c for c in raw.columns}
+    present = {c.lstrip("\ufeff"): c for c in raw.columns}
     cols = []
     for header, name in REGISTER_HEADERS.items():
         if header in present:
