@@ -125,9 +125,13 @@ def text_match(term: str, literal: bool = False, cols: Sequence[str] = ("title",
 
 
 def sponsorship_filter(mode: str) -> Column | None:
-    """Predicate for one sponsorship mode; ``all`` is no filter."""
-    reg = F.coalesce(F.col("on_sponsor_register"), F.lit(False))
-    visa = F.coalesce(F.col("sponsors_visa"), F.lit(False))
+    """Predicate for one sponsorship mode; ``all`` is no filter.
+
+    Used in WHERE only, where NULL already drops a row, so the plain columns
+    are used and Parquet can skip row groups on them.
+    """
+    reg = F.col("on_sponsor_register")
+    visa = F.col("sponsors_visa")
     if mode == "all":
         return None
     if mode == "register":
@@ -147,9 +151,9 @@ def facet_filter(
     if seniority:
         preds.append(F.col("seniority").isin(list(seniority)) | F.col("seniority").isNull())
     if work_mode:
-        preds.append(F.coalesce(F.col("work_mode").isin(list(work_mode)), F.lit(False)))
+        preds.append(F.col("work_mode").isin(list(work_mode)))
     if contract_type:
-        preds.append(F.coalesce(F.col("contract_type").isin(list(contract_type)), F.lit(False)))
+        preds.append(F.col("contract_type").isin(list(contract_type)))
     if not preds:
         return None
     out = preds[0]
