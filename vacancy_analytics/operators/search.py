@@ -12,11 +12,17 @@ from vacancy_analytics.operators.postings import array_length
 HIT_FIELDS = ["jobId", "jobTitle", "employerName", "locationName", "minimumSalary", "maximumSalary", "date"]
 
 
-def search_hits(responses: DataFrame) -> DataFrame:
-    """One typed row per hit of each status-200 response, with its 1-based position."""
+def search_hits(responses: DataFrame, max_hits: int | None = None) -> DataFrame:
+    """One typed row per hit of each status-200 response, with its 1-based position.
+
+    ``max_hits`` keeps only the first hits of each response, as a search that
+    asked for that many results would have returned.
+    """
     ok = responses.where(F.col("status") == 200).select(
         "response_id", "keyword", "fetched_at", F.posexplode("results").alias("_pos", "_hit")
     )
+    if max_hits is not None:
+        ok = ok.where(F.col("_pos") < max_hits)
     return ok.select(
         "response_id", "keyword", "fetched_at", (F.col("_pos") + 1).cast("int").alias("position"),
         *[F.col(f"_hit.{f}").alias(f) for f in HIT_FIELDS],
