@@ -34,9 +34,9 @@ def test_text_functions(spark):
     assert one(spark, salary_text("a", "b"), "a string, b string", ("45000.5000", "52500")) == "45000.5 - 52500.0"
     assert one(spark, decimal_text("a"), "a string", ("Competitive",)) == "Competitive"
     assert one(spark, posting_url("j"), "j bigint", (42,)) == "https://jobs.example/jobs/42"
-    # The second name holds a no-break space, which the key keeps.
+    # Only plain spaces are trimmed: a no-break space stays part of the key.
+    assert one(spark, company_key("c"), "c string", ("Acme\u00a0Ltd",)) == "acme\u00a0ltd"
     assert one(spark, company_key("c"), "c string", ("  ACME Ltd ",)) == "acme ltd"
-    assert one(spark, company_key("c"), "c string", ("Acme Ltd",)) == "acme ltd"
     assert one(spark, company_key("c"), "c string", (None,)) == ""
     assert one(spark, skills_preview("s"), "s array<string>", (["a", None, "b", "c"],)) == "a, b"
     assert one(spark, skills_preview("s"), "s array<string>", (None,)) == ""
