@@ -75,3 +75,17 @@ def test_hit_limit(spark):
     responses = spark.createDataFrame([(1, "k", "UK", 200, t, hits)], schemas.SEARCH_RESPONSES)
     assert search.search_hits(responses, max_hits=3).agg(F.max("position")).first()[0] == 3
     assert search.search_hits(responses).count() == 5
+
+
+def test_run_timestamps_ignore_the_session_zone(spark):
+    from vacancy_analytics.functions.dates import timestamp_literal
+
+    run = dt.datetime(2026, 12, 30, 14, 0)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/Los_Angeles", "Asia/Kolkata", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = spark.range(1).select(timestamp_literal(run).alias("t")).first()["t"]
+            assert got == run, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacancy_analytics.functions.dates import timestamp_literal
 from vacancy_analytics import schemas
 from vacancy_analytics.functions import replies as R
 from vacancy_analytics.functions import skills_preview as preview_of
@@ -103,7 +104,7 @@ def new_extractions(pending: DataFrame, parsed: DataFrame, run_ts) -> DataFrame:
         extraction_id().alias("id"),
         "raw_job_id",
         *schemas.EXTRACTION_FIELDS,
-        F.lit(run_ts).cast("timestamp_ntz").alias("processed_at"),
+        timestamp_literal(run_ts).alias("processed_at"),
     )
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacancy_analytics.functions.dates import timestamp_literal
 from vacancy_analytics import schemas
 from vacancy_analytics.functions import (
     POSTING_URL_PREFIX,
@@ -83,7 +84,7 @@ def earliest_details(details: DataFrame) -> DataFrame:
 def postings_from_hits(winners: DataFrame, details: DataFrame, run_ts) -> DataFrame:
     """New posting rows from winning hits and their details."""
     j = winners.join(earliest_details(details), F.col("jobId") == F.col("_jid"), "left")
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = timestamp_literal(run_ts)
     return j.select(
         F.xxhash64(F.col("url")).alias("id"),
         clean_text("jobTitle").alias("title"),

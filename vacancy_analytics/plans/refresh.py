@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancy_analytics.functions.dates import timestamp_literal
 from vacancy_analytics.functions import POSTING_URL_PREFIX
 from vacancy_analytics.operators.sponsors import current_register
 from vacancy_analytics.plans.extraction import run_extraction
@@ -76,4 +77,4 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFA
         register_rows=read_table(spark, data_dir, "sponsor_register"),
     )
     rows = [(k, int(v)) for k, v in counters.items()]
-    return spark.createDataFrame(rows, "step string, value bigint").withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz"))
+    return spark.createDataFrame(rows, "step string, value bigint").withColumn("run_ts", timestamp_literal(run_ts))

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancy_analytics.functions.dates import timestamp_literal
 from vacancy_analytics.operators.postings import distinct_postings
 from vacancy_analytics.operators.sponsors import current_register, match_flags, register_keys
 from vacancy_analytics.plans.store import Warehouse
@@ -36,7 +37,7 @@ def load_register(wh: Warehouse, csv_path: str, loaded_at: dt.datetime) -> bool:
     if not path_exists(spark, csv_path):
         return False
     rows = normalize_register(read_register_csv(spark, csv_path), loaded_at).withColumn(
-        "snapshot_date", F.to_date(F.lit(loaded_at))
+        "snapshot_date", F.to_date(timestamp_literal(loaded_at))
     )
     version = f"{wh.path('register')}/{new_version_name()}"
     target = f"{version}/sponsor_register"
@@ -59,7 +60,7 @@ def flag_postings(wh: Warehouse, run_ts: dt.datetime) -> int:
     postings = wh.postings().where(~F.coalesce(F.col("on_sponsor_register"), F.lit(False)))
     keys = register_keys(current_register(wh.register()))
     matched = match_flags(distinct_postings(postings, "company"), keys).where(F.col("_matched"))
-    new = matched.select(F.col("id").alias("raw_job_id"), F.lit(run_ts).cast("timestamp_ntz").alias("matched_at"))
+    new = matched.select(F.col("id").alias("raw_job_id"), timestamp_literal(run_ts).alias("matched_at"))
     staged = f"{new_run_dir(spark, 'flag')}/matches"
     new.write.mode("errorifexists").parquet(staged)
     staged_df = spark.read.parquet(staged)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vacancy_analytics.functions.dates import timestamp_literal
+
 # Header names of the published register and the register column each fills.
 REGISTER_HEADERS = {
     "Organisation Name": "organisation",
@@ -56,5 +58,5 @@ def normalize_register(records: DataFrame, loaded_at) -> DataFrame:
     """
     out = records.select(*[F.coalesce(F.col(n), F.lit("")).alias(n) for n in REGISTER_HEADERS.values()])
     return out.where(F.col("organisation") != "").withColumn(
-        "updated_at", F.lit(loaded_at).cast("timestamp_ntz")
+        "updated_at", timestamp_literal(loaded_at)
     )
