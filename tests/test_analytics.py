@@ -18,6 +18,7 @@ CASES = [
     ("visa_vs_register", insights.VISA_VS_REGISTER_SQL),
     ("rolling_job_volume", insights.ROLLING_JOB_VOLUME_SQL),
     ("extraction_latency", insights.EXTRACTION_LATENCY_SQL),
+    ("salary_band_drift", insights.SALARY_BAND_DRIFT_SQL),
     ("duplicate_posting_keys", quality.DUPLICATE_POSTING_KEYS_SQL),
     ("missing_required_fields", quality.MISSING_REQUIRED_FIELDS_SQL),
     ("orphan_extractions", quality.ORPHAN_EXTRACTIONS_SQL),

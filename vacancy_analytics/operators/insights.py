@@ -386,3 +386,49 @@ SELECT d AS scrape_date, max(n) AS extractions,
        max(lat) AS max_seconds
 FROM r GROUP BY d
 """
+
+
+def salary_band_drift(raw: DataFrame, processed: DataFrame) -> DataFrame:
+    """Per month and seniority-location band: mean integer midpoint and its change since the month before.
+
+    Pairs are extraction-posting pairs with both salary bounds and a seniority
+    other than NULL or ``unknown`` (as in the salary bands); the month is that
+    of the posting's scrape.  ``change`` is NULL when the band had no pairs in
+    the previous calendar month.
+    """
+    eligible = (
+        F.col("salary_min").isNotNull()
+        & F.col("salary_max").isNotNull()
+        & F.col("seniority").isNotNull()
+        & (F.col("seniority") != "unknown")
+    )
+    pairs = extraction_pairs(raw, processed, ["location", "scraped_at"], ["seniority", "salary_min", "salary_max"], eligible)
+    g = (
+        pairs.where(F.col("scraped_at").isNotNull())
+        .groupBy(month_of("scraped_at").alias("month"), "seniority", "location")
+        .agg(F.sum(midpoint("salary_min", "salary_max")).alias("_s"), F.count(F.lit(1)).alias("pairs"))
+        .select("month", "seniority", "location", "pairs", mean_rounded("_s", "pairs").alias("avg_salary"))
+    )
+    prev = g.select(
+        F.add_months("month", 1).alias("_m"), F.col("seniority").alias("_sen"), F.col("location").alias("_loc"),
+        F.col("avg_salary").alias("_prev"),
+    )
+    cond = (F.col("month") == F.col("_m")) & (F.col("seniority") == F.col("_sen")) & F.col("location").eqNullSafe(F.col("_loc"))
+    return g.join(prev, cond, "left").select(
+        "month", "seniority", "location", "pairs", "avg_salary", (F.col("avg_salary") - F.col("_prev")).alias("change")
+    )
+
+
+SALARY_BAND_DRIFT_SQL = f"""
+WITH p AS (SELECT DISTINCT id, location, scraped_at FROM raw_jobs WHERE id IS NOT NULL),
+x AS (SELECT CAST(date_trunc('month', p.scraped_at) AS DATE) AS month, e.seniority, p.location,
+             (CAST(e.salary_min AS BIGINT) + e.salary_max) // 2 AS mid
+      FROM processed_jobs e JOIN p ON e.raw_job_id = p.id
+      WHERE e.salary_min IS NOT NULL AND e.salary_max IS NOT NULL AND e.seniority IS NOT NULL
+        AND e.seniority <> 'unknown' AND p.scraped_at IS NOT NULL),
+g AS (SELECT month, seniority, location, count(*) AS pairs, CAST(sum(mid) AS BIGINT) AS s FROM x GROUP BY 1, 2, 3),
+a AS (SELECT month, seniority, location, pairs, CAST({_RND.format(s='s', n='pairs')} AS BIGINT) AS avg_salary FROM g)
+SELECT a.month, a.seniority, a.location, a.pairs, a.avg_salary, a.avg_salary - b.avg_salary AS change
+FROM a LEFT JOIN a b ON b.seniority = a.seniority AND b.location IS NOT DISTINCT FROM a.location
+ AND CAST(b.month + INTERVAL 1 MONTH AS DATE) = a.month
+"""

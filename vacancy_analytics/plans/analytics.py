@@ -255,3 +255,8 @@ def legal_form_register_matches(spark: SparkSession, data_dir: str) -> DataFrame
     return sponsors.legal_form_register_matches(
         _t(spark, data_dir, "raw_jobs"), _t(spark, data_dir, "sponsor_register")
     )
+
+
+def salary_band_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean midpoint per seniority-location band and its change since the month before."""
+    return insights.salary_band_drift(_t(spark, data_dir, "raw_jobs"), _t(spark, data_dir, "processed_jobs"))
