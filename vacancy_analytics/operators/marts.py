@@ -22,13 +22,12 @@ def skill_mentions(processed: DataFrame) -> DataFrame:
 def with_share(counts: DataFrame, count_col: str, out_col: str = "percentage") -> DataFrame:
     """Adds each row's share of the column total, in percent to two places.
 
-    The total is a one-row global aggregate joined back by broadcast, instead
-    of a window over the whole frame, which would pull every row into one task.
+    The total is a scalar subquery over the (small, already aggregated) counts,
+    instead of a window over the whole frame, which would pull every row into
+    one task.
     """
-    total = counts.agg(F.sum(count_col).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).withColumn(
-        out_col, percentage(F.col(count_col), F.col("_total"))
-    ).drop("_total")
+    total = counts.agg(F.sum(count_col)).scalar()
+    return counts.withColumn(out_col, percentage(F.col(count_col), total))
 
 
 def skill_demand(processed: DataFrame) -> DataFrame:

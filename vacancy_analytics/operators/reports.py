@@ -87,12 +87,13 @@ def headline_metrics(raw: DataFrame, processed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_postings"),
         F.count_if(F.col("on_sponsor_register")).alias("postings_on_register"),
     )
-    e = processed.agg(
-        F.count_if(F.col("contract_type") == "contract").alias("contract_roles"),
-        F.count_if(F.col("sponsors_visa")).alias("visa_mentions"),
+    contract_roles = processed.agg(F.count_if(F.col("contract_type") == "contract")).scalar()
+    visa_mentions = processed.agg(F.count_if(F.col("sponsors_visa"))).scalar()
+    return p.select(
+        "total_postings", "postings_on_register",
+        F.coalesce(contract_roles, F.lit(0)).cast("long").alias("contract_roles"),
+        F.coalesce(visa_mentions, F.lit(0)).cast("long").alias("visa_mentions"),
     )
-    # Both sides are single-row global aggregates.
-    return p.crossJoin(e).select("total_postings", "postings_on_register", "contract_roles", "visa_mentions")
 
 
 HEADLINE_METRICS_SQL = """

@@ -20,8 +20,7 @@ from vacancy_analytics.operators.postings import distinct_postings
 
 def current_register(register: DataFrame) -> DataFrame:
     """Rows of the newest snapshot (greatest ``snapshot_date``)."""
-    newest = register.agg(F.max("snapshot_date").alias("_newest"))
-    return register.join(F.broadcast(newest), F.col("snapshot_date") == F.col("_newest"), "inner").drop("_newest")
+    return register.where(F.col("snapshot_date") == register.agg(F.max("snapshot_date")).scalar())
 
 
 def register_keys(register: DataFrame) -> DataFrame:
@@ -86,12 +85,14 @@ SELECT count(*) FILTER (WHERE on_sponsor_register) AS on_register,
 
 def register_changes(register: DataFrame) -> DataFrame:
     """Organisation keys added or removed between the two newest snapshots."""
-    dates = register.select("snapshot_date").where(F.col("snapshot_date").isNotNull()).distinct()
-    ranked = dates.withColumn("_r", F.dense_rank().over(Window.orderBy(F.col("snapshot_date").desc())))
-    two = ranked.where(F.col("_r") <= 2)
+    newest = register.agg(F.max("snapshot_date")).scalar()
+    older = register.where(F.col("snapshot_date") < newest).agg(F.max("snapshot_date")).scalar()
     keyed = (
-        register.join(F.broadcast(two), "snapshot_date")
-        .select(company_key("organisation").alias("organisation_key"), "_r")
+        register.where((F.col("snapshot_date") == newest) | (F.col("snapshot_date") == older))
+        .select(
+            company_key("organisation").alias("organisation_key"),
+            F.when(F.col("snapshot_date") == newest, F.lit(1)).otherwise(F.lit(2)).alias("_r"),
+        )
         .where(F.col("organisation_key") != "")
         .distinct()
     )
@@ -205,10 +206,10 @@ FROM p GROUP BY company_key
 def top_hiring_employers(raw: DataFrame, n: int = 20, days: int = 90) -> DataFrame:
     """The ``n`` employers with most postings in the latest ``days`` days, with their share."""
     postings = distinct_postings(raw, "company", "scraped_at")
-    latest = postings.agg(F.max("scraped_at").alias("_max"))
-    window = postings.join(F.broadcast(latest), F.col("scraped_at") > F.col("_max") - F.expr(f"INTERVAL {days} DAYS"))
+    latest = postings.agg(F.max("scraped_at")).scalar()
+    window = postings.where(F.col("scraped_at") > latest - F.expr(f"INTERVAL {days} DAYS"))
     window = window.select(company_key("company").alias("company_key"))
-    total = window.agg(F.count(F.lit(1)).alias("_total"))
+    total = window.agg(F.count(F.lit(1))).scalar()
     top = (
         window.where(F.col("company_key") != "")
         .groupBy("company_key")
@@ -220,9 +221,7 @@ def top_hiring_employers(raw: DataFrame, n: int = 20, days: int = 90) -> DataFra
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("postings").desc(), F.col("company_key").asc())).cast("int")
     )
-    return ranked.crossJoin(F.broadcast(total)).select(
-        "rank", "company_key", "postings", percentage("postings", "_total").alias("share")
-    ).orderBy("rank")
+    return ranked.select("rank", "company_key", "postings", percentage(F.col("postings"), total).alias("share")).orderBy("rank")
 
 
 TOP_HIRING_EMPLOYERS_SQL = """
