@@ -123,3 +123,18 @@ def test_stream_flags_pick_up_new_register(spark, data_dir, duck, tmp_path):
     assert early <= {i for i, f in final.items() if f}
     assert {i for i, f in want.items() if f} <= {i for i, f in final.items() if f}
     assert {i for i, f in final.items() if f} - {i for i, f in want.items() if f} <= early
+
+
+def test_continuous_trigger_runs_until_stopped(spark, data_dir, tmp_path):
+    landing = _split(spark, data_dir, "processed_jobs", str(tmp_path / "landing"), parts=2)
+    root = str(tmp_path / "state")
+    query = counters.stream_skill_demand_into(spark, landing, root, str(tmp_path / "ck"), every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    from vacancy_analytics.sources.sinks import read_published
+
+    total = read_published(spark, f"{root}/counts", "skill_counts").groupBy().sum("job_count").first()[0]
+    want = read_table(spark, data_dir, "processed_jobs").selectExpr("explode(skills)").count()
+    assert total == want

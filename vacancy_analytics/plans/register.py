@@ -26,7 +26,6 @@ from vacancy_analytics.sources.sinks import (
     new_version_name,
     path_exists,
 )
-from vacancy_analytics.sources.tables import read_table
 
 REGISTER_COLUMNS = ["organisation", "town", "county", "type_rating", "route", "updated_at"]
 
@@ -79,8 +78,3 @@ def flag_register_matches(spark: SparkSession, data_dir: str, run_ts: dt.datetim
     return distinct_postings(wh.postings(), "company", "on_sponsor_register").select(
         "id", "company", F.coalesce(F.col("on_sponsor_register"), F.lit(False)).alias("on_sponsor_register")
     )
-
-
-def sponsor_register_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest register snapshot of a data folder."""
-    return current_register(read_table(spark, data_dir, "sponsor_register"))

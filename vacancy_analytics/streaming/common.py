@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from vacancy_analytics.sources.sinks import has_data_files, publish, read_published
 
@@ -18,15 +19,31 @@ def file_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     return reader.parquet(path)
 
 
+def start_stream(
+    stream: DataFrame,
+    batch_fn: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    every: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery | None:
+    """Run ``batch_fn`` over the stream's micro-batches, resumable from ``checkpoint``.
+
+    With ``every`` unset, everything available now is processed and the call
+    returns when done (a scheduled catch-up run).  With ``every`` (such as
+    ``"1 minute"``) the query keeps running on that trigger and is returned.
+    """
+    writer = (
+        stream.writeStream.outputMode(output_mode).foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
+    )
+    if every is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.trigger(processingTime=every).start()
+
+
 def run_until_caught_up(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now in micro-batches, then stop (resumable from ``checkpoint``)."""
-    query = (
-        stream.writeStream.foreachBatch(batch_fn)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    start_stream(stream, batch_fn, checkpoint)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:

@@ -19,7 +19,7 @@ from vacancy_analytics.functions.ordering import sort_columns
 from vacancy_analytics.operators import marts
 from vacancy_analytics.session import new_run_dir
 from vacancy_analytics.sources.sinks import read_published
-from vacancy_analytics.streaming.common import file_stream, publish_with_epoch, published_epoch
+from vacancy_analytics.streaming.common import file_stream, publish_with_epoch, published_epoch, start_stream
 
 SEEN_POSTINGS = T.StructType([schemas.RAW_JOBS[c] for c in ("id", "scraped_at", "on_sponsor_register")])
 
@@ -57,19 +57,17 @@ def _publish_updates(spark: SparkSession, root: str, name: str, empty: DataFrame
     return batch
 
 
-def run_updates(stream: DataFrame, batch_fn, checkpoint: str) -> None:
-    """Run a streaming aggregation in update mode until caught up, handing each batch's changed groups on."""
-    query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(batch_fn)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def run_updates(stream: DataFrame, batch_fn, checkpoint: str, every: str | None = None):
+    """Run a streaming aggregation in update mode, handing each batch's changed groups on.
+
+    Catches up and returns when ``every`` is unset; otherwise returns the running query.
+    """
+    return start_stream(stream, batch_fn, checkpoint, every, output_mode="update")
 
 
-def stream_job_volume_into(spark: SparkSession, postings_path: str, root: str, checkpoint: str, max_files=1) -> None:
+def stream_job_volume_into(
+    spark: SparkSession, postings_path: str, root: str, checkpoint: str, max_files=1, every: str | None = None
+):
     """Keep the job-volume mart under ``root`` current while postings stream in.
 
     The stream drops repeated posting ids (state keyed by id, kept for all
@@ -91,7 +89,7 @@ def stream_job_volume_into(spark: SparkSession, postings_path: str, root: str, c
         )
     )
     empty = spark.createDataFrame([], "date date, jobs_posted bigint, sponsoring_jobs bigint, non_sponsoring_jobs bigint")
-    run_updates(counts, _publish_updates(spark, f"{root}/mart", "job_volume", empty, ["date"]), checkpoint)
+    return run_updates(counts, _publish_updates(spark, f"{root}/mart", "job_volume", empty, ["date"]), checkpoint, every)
 
 
 def stream_job_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +102,9 @@ def stream_job_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 SKILL_COUNTS = T.StructType([T.StructField("skill", T.StringType()), T.StructField("job_count", T.LongType())])
 
 
-def stream_skill_demand_into(spark: SparkSession, extractions_path: str, root: str, checkpoint: str, max_files=1) -> None:
+def stream_skill_demand_into(
+    spark: SparkSession, extractions_path: str, root: str, checkpoint: str, max_files=1, every: str | None = None
+):
     """Keep per-skill mention counts under ``root`` current while extractions stream in.
 
     Replayed extractions (same id) are dropped by the stream's id state;
@@ -121,7 +121,7 @@ def stream_skill_demand_into(spark: SparkSession, extractions_path: str, root: s
         .agg(F.count(F.lit(1)).alias("job_count"))
     )
     empty = spark.createDataFrame([], SKILL_COUNTS)
-    run_updates(counts, _publish_updates(spark, f"{root}/counts", "skill_counts", empty, ["skill"]), checkpoint)
+    return run_updates(counts, _publish_updates(spark, f"{root}/counts", "skill_counts", empty, ["skill"]), checkpoint, every)
 
 
 def skill_demand_from_counts(counts: DataFrame) -> DataFrame:
