@@ -68,3 +68,21 @@ def test_first_hit_wins_and_text_rules(spark, tmp_path):
     assert len(out) == 2
     summary = {r["keyword"]: (r["jobs_found"], r["jobs_saved"]) for r in I.ingest_summary(responses, I.ingest_postings(responses, details, stored, RUN)).collect()}
     assert summary == {"data engineer": (2, 2), "AI engineer": (2, 0)}
+
+
+def test_landed_json_reads_like_parquet(spark, data_dir, tmp_path):
+    from vacancy_analytics.sources.landed import read_job_details, read_search_responses
+    from vacancy_analytics.sources.tables import table_path
+
+    responses = read_search_responses(spark, table_path(data_dir, "search_responses"))
+    details = read_job_details(spark, table_path(data_dir, "job_details"))
+    responses.write.json(str(tmp_path / "search"))
+    details.write.json(str(tmp_path / "details"))
+    r_json = read_search_responses(spark, str(tmp_path / "search"), fmt="json")
+    d_json = read_job_details(spark, [str(tmp_path / "details")], fmt="json")
+    assert r_json.schema == responses.schema and d_json.schema == details.schema
+    assert sorted(map(repr, r_json.collect())) == sorted(map(repr, responses.collect()))
+    stored = read_table(spark, data_dir, "raw_jobs")
+    a = I.ingest_postings(r_json, d_json, stored, RUN).drop("id")
+    b = I.ingest_postings(responses, details, stored, RUN).drop("id")
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
