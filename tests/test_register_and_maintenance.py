@@ -104,3 +104,24 @@ def test_odd_compaction_and_flags(spark, odd_dir, tmp_path):
     duck = duck_for(odd_dir)
     out = maintenance.compact_store(spark, read_table(spark, odd_dir, "raw_jobs"), str(tmp_path / "c"))
     assert_same(out, duck, maintenance.COMPACT_POSTINGS_SQL)
+
+
+def test_warehouse_compaction_replaces_the_store(spark, data_dir, tmp_path):
+    from vacancy_analytics.plans.store import Warehouse
+
+    raw = read_table(spark, data_dir, "raw_jobs")
+    wh = Warehouse(spark, str(tmp_path / "wh"), base=data_dir)
+    replay = raw.limit(50)
+    wh.append_postings(replay)
+    assert wh.stored_postings().count() == raw.count() + 50
+    compacted = wh.compact_postings()
+    ids = raw.select("id").distinct().count()
+    assert compacted.count() == ids and compacted.select("id").distinct().count() == ids
+    late = spark.createDataFrame(
+        [(10**12, "t", "c", "l", "None - None", "d", None, "reed", "https://jobs.example/jobs/late", raw.first()["scraped_at"], False)],
+        schemas.RAW_JOBS,
+    )
+    wh.append_postings(late)
+    assert wh.stored_postings().count() == ids + 1
+    again = wh.compact_postings()
+    assert again.count() == ids + 1

@@ -29,9 +29,11 @@ def compact_store(spark: SparkSession, postings: DataFrame, root: str) -> DataFr
 
 
 def compact_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite a data folder's postings without exact repeated rows, as a new published store."""
-    root = new_run_dir(spark, "compact")
-    return compact_store(spark, read_table(spark, data_dir, "raw_jobs"), root)
+    """Compact a warehouse over a data folder's postings; returns the store as readers now see it."""
+    from vacancy_analytics.plans.store import Warehouse
+
+    wh = Warehouse(spark, new_run_dir(spark, "compact"), base=data_dir)
+    return wh.compact_postings()
 
 
 def merge_job_volume(stored: DataFrame, postings: DataFrame, batch: DataFrame) -> DataFrame:

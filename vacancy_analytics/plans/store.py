@@ -5,7 +5,11 @@ read-only ``base`` folder holding tables written earlier (``<name>.parquet``).
 Each stored table is the union of its base copy and the files appended under
 the root, so jobs never rewrite data they read:
 
-* ``raw_jobs/``           postings, appended, partitioned by ``scraped_date``
+* ``raw_jobs/``           postings, appended one ``batch=<time-ordered name>`` folder per
+                          append, each partitioned by ``scraped_date``
+* ``raw_jobs_compacted/`` published compacted copies of all postings; each version
+                          records the last append batch it covers, and readers add
+                          only the batches appended after it
 * ``processed_jobs/``     extractions, appended
 * ``extraction_rejects/`` failed and rejected model replies, appended
 * ``sponsor_matches/``    ids of postings found on the register, appended;
@@ -22,7 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancy_analytics import schemas
-from vacancy_analytics.sources.sinks import append, has_data_files, read_published
+from vacancy_analytics.sources.sinks import (
+    append,
+    has_data_files,
+    latest_version,
+    list_dirs,
+    new_version_name,
+    publish,
+    read_published,
+)
 from vacancy_analytics.sources.tables import read_paths, table_path
 
 
@@ -53,9 +65,69 @@ class Warehouse:
             out = out.unionByName(df)
         return out
 
+    def _append_batches(self) -> list[str]:
+        return [d for d in list_dirs(self.spark, self.path("raw_jobs")) if d.startswith("batch=")]
+
+    def _read_batches(self, batches: list[str]) -> list[DataFrame]:
+        cols = schemas.RAW_JOBS.fieldNames()
+        return [
+            self.spark.read.schema(schemas.RAW_JOBS).parquet(f"{self.path('raw_jobs')}/{b}").select(*cols)
+            for b in batches
+            if has_data_files(self.spark, f"{self.path('raw_jobs')}/{b}")
+        ]
+
     def stored_postings(self) -> DataFrame:
-        """Postings as stored, with the flag they were written with."""
-        return self._read("raw_jobs", schemas.RAW_JOBS)
+        """Postings as stored, with the flag they were written with.
+
+        The newest compacted copy (if any) plus the batches appended after it;
+        otherwise the base table plus every appended batch.
+        """
+        cols = schemas.RAW_JOBS.fieldNames()
+        compacted = latest_version(self.spark, self.path("raw_jobs_compacted"))
+        batches = self._append_batches()
+        if compacted is not None:
+            upto = self.spark.read.parquet(f"{compacted}/coverage").first()["upto"]
+            parts = [self.spark.read.schema(schemas.RAW_JOBS).parquet(f"{compacted}/raw_jobs").select(*cols)]
+            parts += self._read_batches([b for b in batches if b > upto])
+        else:
+            parts = []
+            if self.base is not None:
+                parts.append(self.spark.read.schema(schemas.RAW_JOBS).parquet(table_path(self.base, "raw_jobs")).select(*cols))
+            parts += self._read_batches(batches)
+        if not parts:
+            return self.spark.createDataFrame([], schemas.RAW_JOBS)
+        out = parts[0]
+        for df in parts[1:]:
+            out = out.unionByName(df)
+        return out
+
+    def compact_postings(self) -> DataFrame:
+        """Publish a copy of all postings without repeated rows; returns the store as then read.
+
+        The copy covers the batches present when it starts; batches appended
+        while it runs stay visible because they sort after the recorded one.
+        Readers keep using the previous copy until the new one is complete.
+        """
+        from vacancy_analytics.plans.maintenance import compact
+
+        batches = self._append_batches()
+        upto = batches[-1] if batches else ""
+        parts = []
+        current = latest_version(self.spark, self.path("raw_jobs_compacted"))
+        if current is not None:
+            prev = self.spark.read.parquet(f"{current}/coverage").first()["upto"]
+            parts.append(self.spark.read.schema(schemas.RAW_JOBS).parquet(f"{current}/raw_jobs"))
+            parts += self._read_batches([b for b in batches if b > prev])
+        else:
+            if self.base is not None:
+                parts.append(self.spark.read.schema(schemas.RAW_JOBS).parquet(table_path(self.base, "raw_jobs")))
+            parts += self._read_batches(batches)
+        everything = parts[0].select(*schemas.RAW_JOBS.fieldNames()) if parts else self.spark.createDataFrame([], schemas.RAW_JOBS)
+        for df in parts[1:]:
+            everything = everything.unionByName(df.select(*schemas.RAW_JOBS.fieldNames()))
+        coverage = self.spark.range(1).select(F.lit(upto).alias("upto"))
+        publish(self.spark, self.path("raw_jobs_compacted"), {"raw_jobs": compact(everything), "coverage": coverage})
+        return self.stored_postings()
 
     def postings(self) -> DataFrame:
         """Postings with the register flag: stored flag OR a recorded match."""
@@ -93,7 +165,8 @@ class Warehouse:
         out = postings.select(
             *[F.col(c) if c in postings.columns else F.lit(None).cast(schemas.RAW_JOBS[c].dataType).alias(c) for c in cols]
         ).withColumn("scraped_date", F.to_date("scraped_at"))
-        append(out, self.path("raw_jobs"), ["scraped_date"])
+        batch = new_version_name().replace("v=", "batch=", 1)
+        append(out, f"{self.path('raw_jobs')}/{batch}", ["scraped_date"])
 
     def append_extractions(self, rows: DataFrame) -> None:
         append(rows.select(*schemas.PROCESSED_JOBS.fieldNames()), self.path("processed_jobs"))
