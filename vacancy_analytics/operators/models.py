@@ -60,15 +60,24 @@ def seniority_features(df: DataFrame) -> DataFrame:
 
 
 def fit_seniority(labelled: DataFrame) -> PipelineModel:
-    data = seniority_features(labelled.where(F.col("seniority").isin(SENIORITY_LABELS)))
-    indexer = StringIndexer(inputCol="seniority", outputCol="label", handleInvalid="skip").fit(data)
-    pipe = _text_pipeline(
-        [
-            LogisticRegression(family="multinomial", maxIter=30, regParam=0.002, elasticNetParam=0.0),
-            IndexToString(inputCol="prediction", outputCol="predicted_seniority", labels=indexer.labels),
-        ]
+    # Tokenising long descriptions is the costly step; keep the tokens for the
+    # indexer, IDF and optimiser passes of this one fit, then release them.
+    data = (
+        seniority_features(labelled.where(F.col("seniority").isin(SENIORITY_LABELS)))
+        .select("seniority", "tokens")
+        .persist()
     )
-    return pipe.fit(indexer.transform(data))
+    try:
+        indexer = StringIndexer(inputCol="seniority", outputCol="label", handleInvalid="skip").fit(data)
+        pipe = _text_pipeline(
+            [
+                LogisticRegression(family="multinomial", maxIter=30, regParam=0.002, elasticNetParam=0.0),
+                IndexToString(inputCol="prediction", outputCol="predicted_seniority", labels=indexer.labels),
+            ]
+        )
+        return pipe.fit(indexer.transform(data))
+    finally:
+        data.unpersist()
 
 
 def seniority_model(raw: DataFrame, processed: DataFrame) -> DataFrame:
