@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancy_analytics import schemas
-from vacancy_analytics.functions.text import PROMPT_DESCRIPTION_CHARS
 
 PROMPT_TEMPLATE = (
     "Read the job posting below and answer with one JSON object and nothing else.\n\n"
@@ -30,14 +29,23 @@ PROMPT_TEMPLATE = (
 )
 
 
-def extraction_prompt(title: Column, company: Column, salary_raw: Column, description: Column) -> Column:
-    """The prompt for one posting: its fields and the first 3,000 description characters."""
+def extraction_prompt(
+    title: Column, company: Column, salary_raw: Column, description: Column, max_chars: int | None = None
+) -> Column:
+    """The prompt for one posting: its fields and its description.
+
+    The whole stored description is sent unless ``max_chars`` caps it for a
+    model with a small context window.
+    """
+    desc = F.coalesce(description, F.lit(""))
+    if max_chars is not None:
+        desc = F.substring(desc, 1, max_chars)
     return F.format_string(
         PROMPT_TEMPLATE,
         F.coalesce(title, F.lit("")),
         F.coalesce(company, F.lit("")),
         F.coalesce(salary_raw, F.lit("")),
-        F.substring(F.coalesce(description, F.lit("")), 1, PROMPT_DESCRIPTION_CHARS),
+        desc,
     )
 
 
@@ -46,6 +54,7 @@ def call_model(
     client_factory: Callable[[], Callable[[str], str]],
     attempt: int = 1,
     partitions: int | None = None,
+    max_chars: int | None = None,
 ) -> DataFrame:
     """Model replies for pending postings: ``raw_job_id, attempt, requested_at, reply, error``.
 
@@ -56,7 +65,9 @@ def call_model(
     """
     prompts = pending.select(
         F.col("id").alias("raw_job_id"),
-        extraction_prompt(F.col("title"), F.col("company"), F.col("salary_raw"), F.col("description")).alias("prompt"),
+        extraction_prompt(
+            F.col("title"), F.col("company"), F.col("salary_raw"), F.col("description"), max_chars
+        ).alias("prompt"),
     )
     if partitions:
         prompts = prompts.repartition(partitions, "raw_job_id")

@@ -4,8 +4,7 @@ Everything is a JVM-side Column expression over one posting, so the result
 never depends on other postings and the job needs no model and no shuffle
 beyond the posting deduplication.
 
-* Text read: the lower-cased title, then the first 3,000 characters of the
-  description (lower-cased after cutting).
+* Text read: the lower-cased title, then the whole lower-cased description.
 * Skills: vocabulary terms found between non-alphanumeric characters, in
   vocabulary spelling, each once.  ``\\b`` would fail on ``C++``, so explicit
   look-arounds are used.
@@ -13,8 +12,8 @@ beyond the posting deduplication.
 * Experience: the first ``N years`` / ``N+ years``.
 * Labels: the first whole-word hit, title before description, trying the
   labels in a fixed order.
-* Visa: the description's first 3,000 characters mention a sponsorship
-  phrase, ignoring case; negated mentions count too.
+* Visa: the description's first 3,000 characters (the span a model reads)
+  mention a sponsorship phrase, ignoring case; negated mentions count too.
 """
 
 from __future__ import annotations
@@ -88,9 +87,10 @@ def _positive_int(c: Column) -> Column:
 
 def rule_fields(title: Column, description: Column, salary_raw: Column) -> dict[str, Column]:
     """The eight extraction fields of one posting."""
-    head = F.substring(F.coalesce(description, F.lit("")), 1, PROMPT_DESCRIPTION_CHARS)
+    desc = F.coalesce(description, F.lit(""))
     t = F.lower(F.coalesce(title, F.lit("")))
-    body = F.lower(head)
+    body = F.lower(desc)
+    head = F.lower(F.substring(desc, 1, PROMPT_DESCRIPTION_CHARS))
     text = F.concat_ws(" \n ", t, body)
     sal = r"^([0-9]+(?:\.[0-9]+)?|None) - ([0-9]+(?:\.[0-9]+)?|None)$"
     years = F.regexp_extract(text, r"(?<![\p{N}])([0-9]{1,2})\+?\s*(?:years?|yrs?)", 1)
@@ -102,7 +102,7 @@ def rule_fields(title: Column, description: Column, salary_raw: Column) -> dict[
         "seniority": _first_label(t, body, SENIORITY_WORDS),
         "work_mode": _first_label(t, body, WORK_MODE_WORDS),
         "experience_years": _positive_int(years),
-        "sponsors_visa": F.coalesce(body.rlike(visa), F.lit(False)),
+        "sponsors_visa": F.coalesce(head.rlike(visa), F.lit(False)),
         "contract_type": _first_label(t, body, CONTRACT_WORDS),
     }
 
