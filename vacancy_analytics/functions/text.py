@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # Job-board posting URLs are this prefix followed by the decimal job id.
 POSTING_URL_PREFIX = "https://jobs.example/jobs/"
 
-# Characters kept of a description when it is stored, and when it is read for extraction.
+# Characters of a description kept when a posting is stored.
 STORED_DESCRIPTION_CHARS = 5000
+# Characters of a description within which a visa-sponsorship mention counts.
 PROMPT_DESCRIPTION_CHARS = 3000
 
 
