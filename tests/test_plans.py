@@ -62,3 +62,20 @@ def test_filters_reach_the_scan(spark, data_dir):
 def test_near_duplicates_run_python_only_in_udfs(spark, data_dir):
     plan = plan_of(analytics.near_duplicate_descriptions(spark, data_dir))
     assert "BatchEvalPython" not in plan
+
+
+def test_first_hit_per_url_is_an_aggregate(spark, data_dir):
+    from vacancy_analytics.operators import ingest as I
+
+    responses = read_table(spark, data_dir, "search_responses")
+    plan = plan_of(I.first_hits(I.candidate_hits(responses)))
+    assert "Window" not in plan
+    assert any(a in plan for a in ("HashAggregate", "ObjectHashAggregate", "SortAggregate"))
+
+
+def test_repost_window_is_split_by_time_bucket(spark, data_dir):
+    from vacancy_analytics.operators import similarity
+
+    plan = plan_of(similarity.repost_candidates(read_table(spark, data_dir, "raw_jobs")))
+    windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
+    assert windows and all("b#" in w for w in windows), windows
