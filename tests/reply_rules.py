@@ -38,7 +38,7 @@ def _label(v):
         return "unknown"
     if isinstance(v, str):
         return v
-    return json.dumps(v, separators=(",", ":")) if isinstance(v, (dict, list)) else str(v).lower()
+    raise Reject
 
 
 def parse(reply, error):
@@ -67,6 +67,7 @@ def parse(reply, error):
         else:
             raise Reject
         nums = {k: _number(obj.get(k)) for k in ("salary_min", "salary_max", "experience_years")}
+        labels = {k: _label(obj.get(k)) for k in ("seniority", "work_mode", "contract_type")}
         visa = obj.get("sponsors_visa")
         if visa is None:
             visa = False
@@ -75,6 +76,6 @@ def parse(reply, error):
     except Reject:
         return "bad_field", None
     return "accepted", (
-        skills, nums["salary_min"], nums["salary_max"], _label(obj.get("seniority")),
-        _label(obj.get("work_mode")), nums["experience_years"], visa, _label(obj.get("contract_type")),
+        skills, nums["salary_min"], nums["salary_max"], labels["seniority"],
+        labels["work_mode"], nums["experience_years"], visa, labels["contract_type"],
     )

@@ -10,7 +10,8 @@ one JSON object whose fields pass these rules:
   number 0 give NULL; a number or numeric string is rounded half away from
   zero; other text (``"50k"``) rejects.
 * ``seniority``, ``work_mode``, ``contract_type``: missing, null or '' give
-  ``unknown``; other text is kept as it is (``"null"`` stays).
+  ``unknown``; other text is kept as it is (``"null"`` stays); a value that
+  is not text (a number, boolean, list or object) rejects the reply.
 * ``sponsors_visa``: missing or null gives false; a boolean is kept; other
   values reject.
 
@@ -113,6 +114,7 @@ def parse_stages(df: DataFrame, reply: str = "reply", error: str = "error") -> D
     # labels
     for name in LABEL_FIELDS:
         v = F.col(f"_v_{name}")
+        oks.append(_absent(v) | (F.col(f"_t_{name}") == "STRING"))
         text = _try_get(v, "string")
         cols[name] = F.when(_absent(v) | (text == ""), F.lit(UNKNOWN)).otherwise(text)
 
