@@ -49,6 +49,8 @@ def _fold_into_state(entries: DataFrame, folder: str) -> DataFrame:
         session.conf.set(key, spark.conf.get(key))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    # Reserving disk space ahead takes megabytes for each partition, however little state it holds.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     stream = session.readStream.schema(entries.schema).parquet(arriving)
     state = stream.groupBy("digest").agg(F.count(F.lit(1)).alias("size"), F.max(F.struct("doc_id", ROW)).alias("last"))
 
