@@ -69,5 +69,5 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     read from being computed again; it survives the loss of any executor.
     """
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
