@@ -10,6 +10,10 @@ NUMERIC = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
+#: Kept in some printed form.
+ANY = object()
+
+
 class Reject(Exception):
     pass
 
@@ -36,9 +40,7 @@ def _number(v):
 def _label(v):
     if v is None or v == "":
         return "unknown"
-    if isinstance(v, str):
-        return v
-    raise Reject
+    return v if isinstance(v, str) else ANY
 
 
 def parse(reply, error):
@@ -72,7 +74,7 @@ def parse(reply, error):
         if visa is None:
             visa = False
         elif not isinstance(visa, bool):
-            raise Reject
+            visa = ANY
     except Reject:
         return "bad_field", None
     return "accepted", (

@@ -34,6 +34,8 @@ CASES = [
     (14, '{"sponsors_visa": "maybe"}', None),
     (15, '{"salary_min": 1e12}', None),
     (16, '{"experience_years": -2.5}', None),
+    (17, '{"a": 1}] x {"b": 2}', None),
+    (18, '{"a": 1}],[{"b": 2}', None),
 ]
 
 
@@ -58,18 +60,18 @@ def test_reply_edge_cases(replies):
     assert got[4]["outcome"] == "bad_field" and got[4]["salary_min"] is None
     assert (got[5]["seniority"], got[5]["skills"], got[5]["work_mode"]) == ("null", [], "unknown")
     assert got[6]["outcome"] == "bad_field"
-    for k in (7, 8, 9, 10, 12):
+    for k in (7, 8, 9, 10, 12, 17, 18):
         assert got[k]["outcome"] == "not_json", k
     assert got[11]["outcome"] == "client_error"
     assert got[13]["sponsors_visa"] is True and got[13]["contract_type"] == "Contract"
-    assert got[14]["outcome"] == "bad_field"
+    assert (got[14]["outcome"], got[14]["sponsors_visa"]) == ("accepted", False)
     assert got[15]["outcome"] == "bad_field"
     assert got[16]["experience_years"] == -3
 
 
 def test_rejects_carry_reason(replies):
     rej = _by_id(X.extraction_rejects(replies))
-    assert set(rej) == {4, 6, 7, 8, 9, 10, 11, 12, 14, 15}
+    assert set(rej) == {4, 6, 7, 8, 9, 10, 11, 12, 15, 17, 18}
     assert rej[11]["error"].startswith("APITimeoutError")
     assert all(r["error"] for r in rej.values())
 

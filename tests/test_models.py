@@ -30,8 +30,7 @@ def test_seniority_beats_majority(spark, data_dir):
 
 
 def test_visa_f1(spark, data_dir):
-    # Scored at sf0.1: at sf0.01 the held-out 20% holds about 40 positives, a third of
-    # which never mention sponsorship in their stored text, which caps any text model.
+    # The larger tables: with some 35 positives held out, the score at the smaller scale moves by 0.1 with the split.
     data_dir = data_dir.replace("sf0.01", "sf0.1")
     raw, processed = read_table(spark, data_dir, "raw_jobs"), read_table(spark, data_dir, "processed_jobs")
     labelled = models.labelled_postings(raw, processed, "sponsors_visa").where(F.col("sponsors_visa").isNotNull())

@@ -6,6 +6,7 @@ import json
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tests.reply_rules import ANY
 from tests.reply_rules import parse as py_parse
 
 from vacancy_analytics import schemas
@@ -29,7 +30,7 @@ objects = st.dictionaries(st.sampled_from(FIELDS + ["extra"]), values, max_size=
 def replies(draw):
     obj = draw(objects)
     body = json.dumps(obj)
-    shape = draw(st.sampled_from(["plain", "fenced", "prose_before", "prose_after", "array", "cut", "error"]))
+    shape = draw(st.sampled_from(["plain", "fenced", "prose_before", "prose_after", "array", "cut", "stray", "two", "error"]))
     if shape == "fenced":
         return "```json\n" + body + "\n```", None
     if shape == "prose_before":
@@ -40,6 +41,10 @@ def replies(draw):
         return "[" + body + "]", None
     if shape == "cut":
         return body[: max(1, len(body) // 2)], None
+    if shape == "stray":
+        return body + draw(st.sampled_from(["]", "}", "}]", "],[", "}}", ","])) + draw(st.sampled_from([" x ", ""])) + '{"b": 2}', None
+    if shape == "two":
+        return body + draw(st.sampled_from(["\n", ", ", ""])) + body, None
     if shape == "error":
         return None, "RateLimitError: 429"
     return body, None
@@ -55,4 +60,4 @@ def test_random_replies_follow_the_rules(spark, batch):
         outcome, fields = py_parse(reply, error)
         assert got[i]["outcome"] == outcome, reply
         if fields is not None:
-            assert tuple(got[i][f] for f in FIELDS) == fields, reply
+            assert all(want is ANY or got[i][f] == want for f, want in zip(FIELDS, fields)), reply

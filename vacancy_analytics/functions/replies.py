@@ -10,10 +10,10 @@ one JSON object whose fields pass these rules:
   number 0 give NULL; a number or numeric string is rounded half away from
   zero; other text (``"50k"``) rejects.
 * ``seniority``, ``work_mode``, ``contract_type``: missing, null or '' give
-  ``unknown``; other text is kept as it is (``"null"`` stays); a value that
-  is not text (a number, boolean, list or object) rejects the reply.
-* ``sponsors_visa``: missing or null gives false; a boolean is kept; other
-  values reject.
+  ``unknown``; other text is kept as it is (``"null"`` stays), and values that
+  are not text are kept as written.
+* ``sponsors_visa``: missing or null gives false; a boolean is kept, as is text
+  that says one (``"yes"``); anything else gives false.
 
 Parsing runs JVM-side on Spark's VARIANT type: the text is parsed once and
 each field is typed with ``schema_of_variant`` and ``try_variant_get``.
@@ -70,15 +70,20 @@ def parse_stages(df: DataFrame, reply: str = "reply", error: str = "error") -> D
     into every field's expression.
     """
     body = reply_body(F.col(reply))
-    staged = df.withColumn("_body", body).withColumn("_wrapped", F.concat(F.lit("["), F.col("_body"), F.lit("]")))
-    staged = staged.withColumn("_parsed", F.call_function("try_parse_json", F.col("_wrapped"))).withColumn(
+    # JSON functions ignore what follows the first whole value.  After its first value, the body must go on
+    # with "]" or "," to pass as an array's content and with "}" or "," to pass as a field's value; a comma
+    # makes the array longer.  So only a body that is a single value passes both.
+    staged = df.withColumn("_body", body)
+    as_field = F.concat(F.lit('{"reply":'), F.col("_body"), F.lit("}"))
+    as_element = F.concat(F.lit("["), F.col("_body"), F.lit("]"))
+    staged = staged.withColumn("_parsed", F.call_function("try_parse_json", as_field)).withColumn(
         "_is_object",
         F.col("_body").startswith("{")
         & F.col("_body").endswith("}")
         & F.col("_parsed").isNotNull()
-        & (F.call_function("json_array_length", F.col("_wrapped")) == 1),
+        & (F.call_function("json_array_length", as_element) == 1),
     )
-    staged = staged.withColumn("_obj", F.call_function("variant_get", F.col("_parsed"), F.lit("$[0]")))
+    staged = staged.withColumn("_obj", F.call_function("variant_get", F.col("_parsed"), F.lit("$.reply")))
     names = ["skills", *NUMBER_FIELDS, *LABEL_FIELDS, "sponsors_visa"]
     staged = staged.select("*", *[_field(F.col("_obj"), n).alias(f"_v_{n}") for n in names])
     staged = staged.select("*", *[_vtype(F.col(f"_v_{n}")).alias(f"_t_{n}") for n in names])
@@ -114,14 +119,12 @@ def parse_stages(df: DataFrame, reply: str = "reply", error: str = "error") -> D
     # labels
     for name in LABEL_FIELDS:
         v = F.col(f"_v_{name}")
-        oks.append(_absent(v) | (F.col(f"_t_{name}") == "STRING"))
         text = _try_get(v, "string")
         cols[name] = F.when(_absent(v) | (text == ""), F.lit(UNKNOWN)).otherwise(text)
 
     # visa flag
     vv = F.col("_v_sponsors_visa")
-    oks.append(_absent(vv) | (F.col("_t_sponsors_visa") == "BOOLEAN"))
-    visa = F.when(_absent(vv), F.lit(False)).otherwise(_try_get(vv, "boolean"))
+    visa = F.coalesce(_try_get(vv, "boolean"), F.lit(False))
 
     fields_ok = oks[0]
     for ok in oks[1:]:

@@ -95,8 +95,8 @@ def extraction_id() -> F.Column:
     return F.xxhash64(F.lit("extraction"), F.col("raw_job_id"), F.col("attempt"))
 
 
-def new_extractions(pending: DataFrame, parsed: DataFrame, run_ts) -> DataFrame:
-    """Rows to append to the extractions store: pending postings with a chosen reply."""
+def chosen_extractions(pending: DataFrame, parsed: DataFrame, run_ts) -> DataFrame:
+    """Extractions of pending postings with a chosen reply, and the ``attempt`` they come from."""
     chosen = chosen_replies(parsed)
     ids = pending.select(F.col("id").alias("_pid"))
     j = chosen.join(ids, F.col("raw_job_id") == F.col("_pid"), "left_semi")
@@ -105,9 +105,15 @@ def new_extractions(pending: DataFrame, parsed: DataFrame, run_ts) -> DataFrame:
         "raw_job_id",
         *schemas.EXTRACTION_FIELDS,
         timestamp_literal(run_ts).alias("processed_at"),
+        "attempt",
     )
 
 
+def new_extractions(pending: DataFrame, parsed: DataFrame, run_ts) -> DataFrame:
+    """Rows to append to the extractions store: pending postings with a chosen reply."""
+    return chosen_extractions(pending, parsed, run_ts).drop("attempt")
+
+
 def extract_postings(raw: DataFrame, processed: DataFrame, replies: DataFrame, run_ts) -> DataFrame:
     """New stored extractions for pending postings from their landed model replies."""
     return new_extractions(_pending(raw, processed), parse_replies(replies), run_ts)

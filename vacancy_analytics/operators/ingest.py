@@ -12,12 +12,14 @@ Rules of one run:
 
 The first hit per URL is a ``min_by`` aggregate, which combines map-side, so
 a URL listed under many keywords or days never gathers in one task.  Stored
-URLs are found by streaming the store's URL column past the (small) set of
-candidate URLs, broadcast behind a size check.
+URLs are found by joining the store's URL column with the candidate URLs;
+adaptive execution picks the join from their sizes at run time.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +33,10 @@ from vacancy_analytics.functions import (
     truncate_text,
 )
 from vacancy_analytics.functions.text import STORED_DESCRIPTION_CHARS
-from vacancy_analytics.operators.joins import broadcast_if_small
 from vacancy_analytics.operators.postings import array_length
 from vacancy_analytics.operators.search import search_hits
+from vacancy_analytics.operators.sponsors import current_register, match_flags, register_keys
+from vacancy_analytics.session import staged
 
 # The job board's name, stored as each ingested posting's source.
 SOURCE_NAME = "reed"
@@ -46,7 +49,7 @@ def candidate_hits(responses: DataFrame, prefix: str = POSTING_URL_PREFIX) -> Da
 
 def stored_urls_among(stored: DataFrame, urls: DataFrame) -> DataFrame:
     """The URLs of ``urls`` (column ``url``) already present in ``stored``."""
-    wanted = broadcast_if_small(urls.select(F.col("url").alias("_u")).distinct())
+    wanted = urls.select(F.col("url").alias("_u")).distinct()
     s = stored.select(F.col("url").alias("_s")).where(F.col("_s").isNotNull())
     return s.join(wanted, F.col("_s") == F.col("_u"), "inner").select(F.col("_u").alias("url")).distinct()
 
@@ -67,7 +70,7 @@ def first_hits(hits: DataFrame) -> DataFrame:
 def winning_hits(responses: DataFrame, stored: DataFrame, prefix: str = POSTING_URL_PREFIX) -> DataFrame:
     """Winning hits of URLs not stored before."""
     hits = candidate_hits(responses, prefix)
-    known = broadcast_if_small(stored_urls_among(stored, hits))
+    known = stored_urls_among(stored, hits)
     fresh = hits.join(known, "url", "left_anti")
     return first_hits(fresh)
 
@@ -83,7 +86,9 @@ def earliest_details(details: DataFrame) -> DataFrame:
 
 def postings_from_hits(winners: DataFrame, details: DataFrame, run_ts) -> DataFrame:
     """New posting rows from winning hits and their details."""
-    j = winners.join(earliest_details(details), F.col("jobId") == F.col("_jid"), "left")
+    # Only the texts of jobs that won are aggregated and moved.
+    wanted = details.join(winners.select("jobId"), "jobId", "left_semi")
+    j = winners.join(earliest_details(wanted), F.col("jobId") == F.col("_jid"), "left")
     ts = timestamp_literal(run_ts)
     return j.select(
         F.xxhash64(F.col("url")).alias("id"),
@@ -107,10 +112,10 @@ def ingest_postings(
     return postings_from_hits(winning_hits(responses, stored, prefix), details, run_ts)
 
 
-def ingest_summary(responses: DataFrame, staged: DataFrame) -> DataFrame:
+def ingest_summary(responses: DataFrame, stored_now: DataFrame) -> DataFrame:
     """Per keyword: hits found in successful responses and new postings it stored.
 
-    ``staged`` is the run's new postings with their ``keyword``; counting from
+    ``stored_now`` is the run's new postings with their ``keyword``; counting from
     the staged batch keeps the numbers right after the batch is appended.
     """
     found = responses.groupBy("keyword").agg(
@@ -119,13 +124,60 @@ def ingest_summary(responses: DataFrame, staged: DataFrame) -> DataFrame:
         ).cast("long").alias("jobs_found")
     )
     found = found.select(F.col("keyword").alias("_k"), "jobs_found")
-    saved = staged.groupBy("keyword").agg(F.count(F.lit(1)).alias("jobs_saved"))
+    saved = stored_now.groupBy("keyword").agg(F.count(F.lit(1)).alias("jobs_saved"))
     j = found.join(saved, F.col("_k").eqNullSafe(F.col("keyword")), "left")
     return j.select(
         F.col("_k").alias("keyword"), "jobs_found", F.coalesce(F.col("jobs_saved"), F.lit(0)).cast("long").alias("jobs_saved")
     )
 
 
+def not_yet_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``batch`` to insert: the first of each URL that ``stored`` lacks, and every row without a URL.
+
+    Rows are taken by ``scraped_at``, then ``id``; URLs compare exactly.
+    """
+    fresh = batch.where("url IS NOT NULL").join(stored_urls_among(stored, batch), "url", "left_anti")
+    whole = F.struct(*batch.columns)
+    first = fresh.groupBy(F.col("url").alias("_url")).agg(F.min_by(whole, F.struct("scraped_at", "id")).alias("_row"))
+    return first.select("_row.*").unionByName(batch.where("url IS NULL"))
+
+
+def with_unused_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` with an ``id`` each that neither ``stored`` nor another row has.
+
+    Ids are hashes of a row number; should one be taken, all are drawn anew.
+    """
+    rows = staged(rows.withColumn("_row", F.monotonically_increasing_id()), "new-ids")
+    for draw in count():
+        drawn = rows.withColumn("id", F.xxhash64(F.lit("posting"), F.lit(draw), "_row"))
+        taken = drawn.select("id").unionByName(stored.select("id").distinct()).groupBy("id").count().where("count > 1")
+        if drawn.join(taken, "id", "left_semi").isEmpty():
+            return drawn.drop("_row")
+
+
+VISA_MENTION = r"(?iu)sponsor|visa|skilled worker"
+
+
+def new_sponsor_jobs(responses: DataFrame, details: DataFrame, stored: DataFrame, register: DataFrame, prefix: str = POSTING_URL_PREFIX) -> DataFrame:
+    """Newly listed jobs whose employer is a licensed sponsor or whose description mentions sponsorship.
+
+    Any of a job's descriptions counts, and so do mentions that rule it out.
+    """
+    winners = winning_hits(responses, stored, prefix)
+    told = details.where("status = 200").join(winners.select("jobId"), "jobId", "left_semi")
+    mentions = told.groupBy("jobId").agg(F.max(F.coalesce(F.col("jobDescription").rlike(VISA_MENTION), F.lit(False))).alias("_told"))
+    flagged = match_flags(winners.withColumn("company", F.col("employerName")), register_keys(current_register(register)))
+    found = flagged.join(mentions, "jobId", "left").select(
+        "url",
+        clean_text("jobTitle").alias("title"),
+        clean_text("employerName").alias("company"),
+        clean_text("locationName").alias("location"),
+        F.col("_matched").alias("on_sponsor_register"),
+        F.coalesce("_told", F.lit(False)).alias("mentions_visa"),
+    )
+    return found.where("on_sponsor_register OR mentions_visa")
+
+
 NEW_POSTING_COLUMNS = schemas.NEW_POSTING_COLUMNS
 
 INGEST_POSTINGS_SQL = r"""

@@ -95,3 +95,21 @@ def call_model(
             )
 
     return prompts.mapInPandas(run, schemas.MODEL_REPLIES)
+
+
+def recorded_answers(pending: DataFrame, recorded: DataFrame, attempt: int) -> DataFrame:
+    """What a recorded client answers when pending postings are sent for the ``attempt``-th time.
+
+    A posting without a recorded answer for that attempt is a failed call.
+    """
+    answers = recorded.where(F.col("attempt") == attempt).select(
+        F.col("raw_job_id").alias("id"), "reply", "error", F.lit(True).alias("_known")
+    )
+    error = F.when(F.col("_known"), F.col("error")).otherwise("no recorded reply")
+    return pending.select("id").join(answers, "id", "left").select(
+        F.col("id").alias("raw_job_id"),
+        F.lit(attempt).cast("int").alias("attempt"),
+        F.current_timestamp().cast("timestamp_ntz").alias("requested_at"),
+        "reply",
+        error.alias("error"),
+    )

@@ -89,28 +89,21 @@ def seniority_model(raw: DataFrame, processed: DataFrame) -> DataFrame:
 
 # Visa mention.
 
-# Phrases whose presence in the description becomes a feature; the model learns
-# their weights and their pairwise combinations (a mention with a refusal is not an offer).
-VISA_CUES = {
-    "sponsor": "sponsor",
-    "visa": "visa",
-    "skilled_worker": "skilled worker",
-    "cos": "certificate of sponsorship",
-    "negated": "(unable|not able|cannot|can't|can not|do not|don't|no) (to )?(offer |provide )?(visa )?sponsor",
-    "right_to_work": "right to work",
-    "offered": "(can|we) (offer|provide)|is available|can be provided|licensed sponsor|welcome applicants",
-}
+# What makes a sentence worth reading for the visa model; what it says is learned.
+VISA_TOPIC = r"sponsor|visa|skilled worker"
 
 
 def visa_features(df: DataFrame) -> DataFrame:
-    text = F.lower(F.coalesce(F.col("description"), F.lit("")))
-    cues = F.filter(
-        F.array(*[F.when(text.rlike(p), F.lit(f"f_{name}")) for name, p in VISA_CUES.items()]),
-        lambda x: x.isNotNull(),
-    )
-    with_cues = df.withColumn("_cues", cues)
-    combos = F.flatten(F.transform(F.col("_cues"), lambda a: F.transform(F.col("_cues"), lambda b: F.concat(a, F.lit("&"), b))))
-    return with_cues.withColumn("tokens", F.concat(F.col("_cues"), combos)).drop("_cues")
+    """``tokens``: words, word pairs and word triples of the sentences about sponsorship."""
+    text = F.lower(F.regexp_replace(F.coalesce(F.col("description"), F.lit("")), "<[^>]*>", ". "))
+    about = F.filter(F.split(text, r"[.!?;\n]+"), lambda s: s.rlike(VISA_TOPIC))
+    words = F.filter(F.split(F.concat_ws(" | ", about), r"[^\p{L}|']+"), lambda w: w != "")
+    with_words = df.withColumn("_words", words)
+
+    def runs_of(n: int):
+        return F.transform("_words", lambda _, i: F.concat_ws(" ", F.slice("_words", i + 1, n)))
+
+    return with_words.withColumn("tokens", F.array_distinct(F.concat(runs_of(1), runs_of(2), runs_of(3)))).drop("_words")
 
 
 def fit_visa(labelled: DataFrame) -> PipelineModel:
@@ -125,8 +118,8 @@ def fit_visa(labelled: DataFrame) -> PipelineModel:
     )
     pipe = Pipeline(
         stages=[
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 12, binary=True),
-            LogisticRegression(maxIter=100, regParam=0.001, weightCol="weight"),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 14, binary=True),
+            LogisticRegression(maxIter=100, regParam=0.01, weightCol="weight"),
         ]
     )
     return pipe.fit(weighted)

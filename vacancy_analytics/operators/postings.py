@@ -2,7 +2,7 @@
 
 Stored postings may hold exact repeated rows (replayed appends); rows with
 the same id are identical, so one row per id is the posting.  Deduplication
-is a hash aggregate on ``id``: it pre-aggregates map-side and leaves the data
+is an aggregate on ``id``: it pre-aggregates map-side and leaves the data
 hash-partitioned by ``id``, which the extraction join then reuses.
 """
 

@@ -186,13 +186,19 @@ def find_jobs(
     work_mode: Sequence[str] = (),
     contract_type: Sequence[str] = (),
 ) -> DataFrame:
-    """Faceted search over extracted postings, newest scrape first."""
+    """Faceted search over extracted postings, newest scrape first.
+
+    Rows that repeat a posting are identical, so what concerns postings alone is
+    filtered before they are deduplicated and joined.
+    """
+    if sponsorship == "register":
+        raw = raw.where(sponsorship_filter(sponsorship))
+    if term:
+        raw = raw.where(text_match(term, literal))
     pairs = search_pairs(raw, processed)
     for pred in (sponsorship_filter(sponsorship), facet_filter(seniority, work_mode, contract_type)):
         if pred is not None:
             pairs = pairs.where(pred)
-    if term:
-        pairs = pairs.where(text_match(term, literal))
     return pairs.orderBy(*sort_columns(SEARCH_ORDER)).select(*LISTING_COLUMNS)
 
 

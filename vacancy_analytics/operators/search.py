@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancy_analytics.functions import posting_url
-from vacancy_analytics.operators.joins import broadcast_if_small
 from vacancy_analytics.operators.postings import array_length
 
 HIT_FIELDS = ["jobId", "jobTitle", "employerName", "locationName", "minimumSalary", "maximumSalary", "date"]
@@ -106,8 +105,8 @@ def keyword_overlap(responses: DataFrame) -> DataFrame:
         .agg(F.sum("_n").alias("shared_jobs"))
     )
     sizes = kj.groupBy("keyword").agg(F.count(F.lit(1)).alias("_size"))
-    sa = broadcast_if_small(sizes.select(F.col("keyword").alias("_ka"), F.col("_size").alias("_sa")))
-    sb = broadcast_if_small(sizes.select(F.col("keyword").alias("_kb"), F.col("_size").alias("_sb")))
+    sa = sizes.select(F.col("keyword").alias("_ka"), F.col("_size").alias("_sa"))
+    sb = sizes.select(F.col("keyword").alias("_kb"), F.col("_size").alias("_sb"))
     j = shared.join(sa, F.col("keyword_a") == F.col("_ka")).join(sb, F.col("keyword_b") == F.col("_kb"))
     return j.select(
         "keyword_a", "keyword_b", "shared_jobs",
@@ -130,12 +129,11 @@ FROM sh JOIN sz x ON x.keyword = keyword_a JOIN sz y ON y.keyword = keyword_b
 def stored_job_ids(raw: DataFrame, job_ids: DataFrame, prefix: str) -> DataFrame:
     """The ``jobId`` values of ``job_ids`` whose posting URL is already stored.
 
-    The landed ids are the small side: when their estimated size allows, they
-    are broadcast and the stored URLs are streamed past them without a shuffle.
+    Adaptive execution broadcasts the landed ids where they turn out to be few.
     """
     wanted = job_ids.select("jobId").distinct().withColumn("_url", posting_url("jobId", prefix))
     urls = raw.select(F.col("url").alias("_stored")).where(F.col("_stored").isNotNull())
-    hit = urls.join(broadcast_if_small(wanted), F.col("_stored") == F.col("_url"), "inner")
+    hit = urls.join(wanted, F.col("_stored") == F.col("_url"), "inner")
     return hit.select("jobId").distinct()
 
 

@@ -3,7 +3,8 @@
 Near duplicates use MinHash with banded locality-sensitive hashing:
 
 1. words are maximal runs of Unicode letters or digits, lower-cased; a
-   description's shingles are its distinct 5-word sequences, hashed JVM-side;
+   description's shingles are its distinct 5-word sequences, hashed in a
+   vectorised Pandas UDF;
 2. postings with exactly the same shingle set are grouped first, so copies of
    one description are hashed, bucketed and verified once;
 3. each distinct set gets a MinHash signature (a vectorised Pandas UDF, one
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vacancy_analytics.functions import company_key
+from vacancy_analytics.operators.components import connected_components
 from vacancy_analytics.operators.postings import distinct_postings
 from vacancy_analytics.session import work_dir
 
-WORD_PATTERN = r"[\p{L}\p{N}]+"
 SHINGLE_WORDS = 5
 BANDS = 20
 ROWS_PER_BAND = 5
@@ -120,7 +121,7 @@ def near_duplicate_descriptions(raw: DataFrame, threshold: float = 0.8) -> DataF
     distinct_sets = sets.groupBy("set_key").agg(F.first("sh").alias("sh"))
     signed = (
         distinct_sets.repartition(max(1, sets.rdd.getNumPartitions()), "set_key")
-        .select("set_key", "sh", minhash_signature("sh").alias("sig"))
+        .select("set_key", minhash_signature("sh").alias("sig"))
         .checkpoint()
     )
     bands = signed.select(
@@ -135,8 +136,8 @@ def near_duplicate_descriptions(raw: DataFrame, threshold: float = 0.8) -> DataF
     a = bands.select(F.col("set_key").alias("ka"), "band", "bucket")
     b = bands.select(F.col("set_key").alias("kb"), "band", "bucket")
     candidates = a.join(b, ["band", "bucket"]).where(F.col("ka") < F.col("kb")).select("ka", "kb").distinct()
-    sa = signed.select(F.col("set_key").alias("ka"), F.col("sh").alias("sa"))
-    sb = signed.select(F.col("set_key").alias("kb"), F.col("sh").alias("sb"))
+    sa = distinct_sets.select(F.col("set_key").alias("ka"), F.col("sh").alias("sa"))
+    sb = distinct_sets.select(F.col("set_key").alias("kb"), F.col("sh").alias("sb"))
     inter = F.size(F.array_intersect("sa", "sb"))
     scored = (
         candidates.join(sa, "ka")
@@ -158,39 +159,6 @@ def near_duplicate_descriptions(raw: DataFrame, threshold: float = 0.8) -> DataF
     return across.unionByName(within)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``(node, component)`` where ``component`` is the least node of each connected component.
-
-    Minimum-label propagation over an undirected edge list ``(src, dst)``.
-    Each round's labels are checkpointed to the session's checkpoint folder,
-    so the plan stays short and a lost executor only repeats one round.  The
-    loop ends when no label changes; ``max_rounds`` only guards against a
-    broken input and raises instead of returning a partial answer.
-    """
-    spark = edges.sparkSession
-    work_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("component"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        pushed = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("component").alias("_c")
-        )
-        new = (
-            labels.join(pushed, "node", "left")
-            .select("node", F.least("component", F.coalesce("_c", "component")).alias("component"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("component", "_old"), "node").where(
-            F.col("component") != F.col("_old")
-        ).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
-
-
 MIN_SHARED_DESCRIPTION_CHARS = 200
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancy_analytics.functions import company_key, percentage
-from vacancy_analytics.operators.joins import broadcast_if_small
 from vacancy_analytics.operators.postings import distinct_postings
 
 
@@ -34,7 +33,7 @@ def register_keys(register: DataFrame) -> DataFrame:
 
 def match_flags(postings: DataFrame, keys: DataFrame) -> DataFrame:
     """Adds ``_matched``: whether the posting's company key is a register key."""
-    k = broadcast_if_small(keys.select(F.col("_key").alias("_rkey"), F.lit(True).alias("_hit")))
+    k = keys.select(F.col("_key").alias("_rkey"), F.lit(True).alias("_hit"))
     withkey = postings.withColumn("_ckey", company_key("company"))
     j = withkey.join(k, (F.col("_ckey") == F.col("_rkey")) & (F.col("_ckey") != ""), "left")
     return j.withColumn("_matched", F.coalesce(F.col("_hit"), F.lit(False))).drop("_rkey", "_hit")
@@ -53,6 +52,41 @@ def flag_register_matches(raw: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def sponsor_status_when_scraped(raw: DataFrame, register: DataFrame) -> DataFrame:
+    """Per posting: was its employer on the register published last before it was scraped, and is it now?
+
+    Each employer key meets the register as one row that lists its snapshots.
+    """
+    dates = register.agg(F.collect_set("snapshot_date")).scalar()
+    listed = (
+        register.select(company_key("organisation").alias("_key"), "snapshot_date")
+        .where("_key <> ''")
+        .groupBy("_key")
+        .agg(F.collect_set("snapshot_date").alias("_listed"))
+    )
+    postings = distinct_postings(raw, "company", "scraped_at").withColumn("_key", company_key("company"))
+    before = F.array_max(F.filter("_dates", lambda d: d <= F.to_date("scraped_at")))
+    known = postings.join(listed, "_key", "left").withColumn("_dates", dates).withColumn("snapshot_date", before)
+    on = lambda date: F.coalesce(F.array_contains("_listed", date), F.lit(False))
+    return known.select(
+        "id",
+        "snapshot_date",
+        F.when(F.col("snapshot_date").isNotNull(), on(F.col("snapshot_date"))).alias("licensed_then"),
+        on(F.array_max("_dates")).alias("licensed_now"),
+    )
+
+
+SPONSOR_STATUS_WHEN_SCRAPED_SQL = """
+WITH r AS (SELECT DISTINCT snapshot_date AS d, trim(lower(organisation), ' ') AS k FROM sponsor_register),
+p AS (SELECT DISTINCT id, coalesce(trim(lower(company), ' '), '') AS k, CAST(scraped_at AS DATE) AS day FROM raw_jobs WHERE id IS NOT NULL),
+s AS (SELECT p.*, (SELECT max(d) FROM r WHERE d <= p.day) AS snapshot_date FROM p)
+SELECT id, snapshot_date,
+       CASE WHEN snapshot_date IS NOT NULL THEN k <> '' AND EXISTS (SELECT 1 FROM r WHERE r.k = s.k AND r.d = s.snapshot_date) END AS licensed_then,
+       k <> '' AND EXISTS (SELECT 1 FROM r WHERE r.k = s.k AND r.d = (SELECT max(d) FROM r)) AS licensed_now
+FROM s
+"""
+
+
 _CURRENT_KEYS_SQL = """
 cur AS (SELECT * FROM sponsor_register WHERE snapshot_date = (SELECT max(snapshot_date) FROM sponsor_register)),
 k AS (SELECT DISTINCT trim(lower(organisation), ' ') AS key FROM cur WHERE trim(lower(organisation), ' ') <> '')"""
@@ -143,23 +177,14 @@ def postings_by_sponsor_route(raw: DataFrame, register: DataFrame) -> DataFrame:
     postings = distinct_postings(raw, "company").select("id", company_key("company").alias("_pkey")).where(
         F.col("_pkey") != ""
     )
-    matched = postings.join(routes, F.col("_pkey") == F.col("_key"), "inner").select("route", "id", "_key")
-    by_posting = (
-        matched.select("route", "id").distinct().groupBy(F.col("route").alias("_rp")).agg(F.count(F.lit(1)).alias("postings"))
-    )
-    by_employer = (
-        matched.select("route", "_key").distinct().groupBy(F.col("route").alias("_re")).agg(F.count(F.lit(1)).alias("employers"))
-    )
-    all_routes = routes.select("route").distinct()
-    return (
-        all_routes.join(by_posting, F.col("route").eqNullSafe(F.col("_rp")), "left")
-        .join(by_employer, F.col("route").eqNullSafe(F.col("_re")), "left")
-        .select(
-            "route",
-            F.coalesce(F.col("postings"), F.lit(0)).cast("long").alias("postings"),
-            F.coalesce(F.col("employers"), F.lit(0)).cast("long").alias("employers"),
-        )
+    # Counted by employer first, so a busy employer is one row when it meets its routes.
+    volumes = postings.groupBy("_pkey").agg(F.count(F.lit(1)).alias("n"))
+    found = (
+        routes.join(volumes, F.col("_pkey") == F.col("_key"), "left")
+        .groupBy("route")
+        .agg(F.sum("n").alias("postings"), F.count("n").alias("employers"))
     )
+    return found.select("route", F.coalesce("postings", F.lit(0)).cast("long").alias("postings"), "employers")
 
 
 POSTINGS_BY_SPONSOR_ROUTE_SQL = """
@@ -184,7 +209,7 @@ def employer_volume(raw: DataFrame, register: DataFrame) -> DataFrame:
         F.max("scraped_at").alias("last_seen"),
         F.count_distinct("location").alias("locations"),
     )
-    keys = broadcast_if_small(register_keys(current_register(register)).withColumn("_hit", F.lit(True)))
+    keys = register_keys(current_register(register)).withColumn("_hit", F.lit(True))
     j = stats.join(keys, F.col("company_key") == F.col("_key"), "left")
     return j.select(
         "company_key", "postings", "first_seen", "last_seen", "locations",
@@ -205,10 +230,9 @@ FROM p GROUP BY company_key
 
 def top_hiring_employers(raw: DataFrame, n: int = 20, days: int = 90) -> DataFrame:
     """The ``n`` employers with most postings in the latest ``days`` days, with their share."""
-    postings = distinct_postings(raw, "company", "scraped_at")
-    latest = postings.agg(F.max("scraped_at")).scalar()
-    window = postings.where(F.col("scraped_at") > latest - F.expr(f"INTERVAL {days} DAYS"))
-    window = window.select(company_key("company").alias("company_key"))
+    latest = raw.where("id IS NOT NULL").agg(F.max("scraped_at")).scalar()
+    recent = raw.where(F.col("scraped_at") > latest - F.expr(f"INTERVAL {days} DAYS"))
+    window = distinct_postings(recent, "company").select(company_key("company").alias("company_key"))
     total = window.agg(F.count(F.lit(1))).scalar()
     top = (
         window.where(F.col("company_key") != "")
@@ -272,5 +296,5 @@ def legal_form_register_matches(raw: DataFrame, register: DataFrame) -> DataFram
     postings = distinct_postings(raw, "company")
     unmatched = match_flags(postings, exact).where(~F.col("_matched")).select("id", "company")
     probes = unmatched.withColumn("_l", loose_company_key("company")).where(F.col("_l") != "")
-    j = probes.join(broadcast_if_small(by_loose), F.col("_l") == F.col("_loose"), "inner")
+    j = probes.join(by_loose, F.col("_l") == F.col("_loose"), "inner")
     return j.select("id", "company", "organisation_key")

@@ -123,6 +123,11 @@ def register_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return sponsors.register_coverage(_t(spark, data_dir, "raw_jobs"), _t(spark, data_dir, "sponsor_register"))
 
 
+def sponsor_status_when_scraped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting: was its employer a licensed sponsor when it was scraped, and is it one now?"""
+    return sponsors.sponsor_status_when_scraped(_t(spark, data_dir, "raw_jobs"), _t(spark, data_dir, "sponsor_register"))
+
+
 def register_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employers added to or removed from the register between its two newest snapshots."""
     return sponsors.register_changes(_t(spark, data_dir, "sponsor_register"))

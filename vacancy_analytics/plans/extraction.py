@@ -8,12 +8,14 @@ with a live model, no call is ever repeated by a second action).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancy_analytics import schemas
 from vacancy_analytics.operators import extraction as X
+from vacancy_analytics.operators.model import call_model, recorded_answers
 from vacancy_analytics.operators.postings import pending_postings as pending_ids
 from vacancy_analytics.plans.store import Warehouse
 from vacancy_analytics.session import new_run_dir
@@ -132,8 +134,6 @@ def run_model_extraction(
     The replies are written before anything reads them, so each pending
     posting is sent once per run whatever happens downstream.
     """
-    from vacancy_analytics.operators.model import call_model
-
     spark = wh.spark
     pending = X.pending_postings(wh.stored_postings(), wh.extractions())
     call_model(pending, client_factory, attempt, partitions).write.mode("errorifexists").parquet(
@@ -141,3 +141,32 @@ def run_model_extraction(
     )
     replies = spark.read.schema(schemas.MODEL_REPLIES).parquet(f"{run_dir}/replies")
     return run_extraction(wh, replies, run_ts, run_dir)
+
+
+def run_in_rounds(
+    wh: Warehouse, ask: Callable[[DataFrame, int], DataFrame], run_ts: dt.datetime, run_dir: str, runs: int
+) -> DataFrame:
+    """Send every pending posting to the model once in each of ``runs`` runs; returns every call made.
+
+    ``ask`` turns pending postings and the number of the run into replies, such
+    as ``call_model`` with a client.  Each run's replies are landed before they
+    are parsed, so reading them again repeats no call; accepted ones are stored,
+    and only postings without one are sent again.
+    """
+    for attempt in range(1, runs + 1):
+        pending = X.pending_postings(wh.stored_postings(), wh.extractions())
+        ask(pending, attempt).write.parquet(f"{run_dir}/replies/{attempt}")
+        replies = wh.spark.read.schema(schemas.MODEL_REPLIES).parquet(f"{run_dir}/replies/{attempt}")
+        run_extraction(wh, replies, run_ts, f"{run_dir}/runs/{attempt}")
+    parsed = wh.spark.read.parquet(*(f"{run_dir}/runs/{n}/parsed" for n in range(1, runs + 1)))
+    return parsed.select("raw_job_id", "attempt", "reply", "error", (F.col("outcome") == "accepted").alias("accepted"))
+
+
+def model_extraction_run(
+    spark: SparkSession, data_dir: str, runs: int = 3, run_ts: dt.datetime = DEFAULT_RUN_TS
+) -> DataFrame:
+    """Extract pending postings with the recorded answers of a model client, trying failures again in later runs."""
+    run_dir = new_run_dir(spark, "model-extraction")
+    wh = Warehouse(spark, f"{run_dir}/warehouse", base=data_dir)
+    recorded = read_table(spark, data_dir, "recorded_replies")
+    return run_in_rounds(wh, lambda pending, attempt: recorded_answers(pending, recorded, attempt), run_ts, run_dir, runs)

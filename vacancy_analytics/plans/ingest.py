@@ -13,11 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancy_analytics.functions import POSTING_URL_PREFIX
+from vacancy_analytics.functions.dates import timestamp_literal
 from vacancy_analytics.operators import ingest as I
 from vacancy_analytics.plans.store import Warehouse
 from vacancy_analytics.session import new_run_dir
 from vacancy_analytics.sources.landed import read_job_details, read_search_responses
-from vacancy_analytics.sources.tables import table_path
+from vacancy_analytics.sources.tables import read_table, table_path
 
 DEFAULT_RUN_TS = dt.datetime(2026, 12, 30, 14, 0, 0)
 
@@ -43,6 +44,20 @@ def run_ingest(
     return staged.select(*I.NEW_POSTING_COLUMNS), spark.read.parquet(summary_path)
 
 
+def insert_postings(wh: Warehouse, batch: DataFrame, run_ts: dt.datetime, run_dir: str) -> DataFrame:
+    """Append the postings of ``batch``, from any source, whose URL is not stored yet; returns the new rows.
+
+    Fields are stored as given, under new ids.  Inserting a batch again adds only its rows without a URL.
+    """
+    stored = wh.stored_postings()
+    fresh = I.not_yet_stored(batch.select(*I.NEW_POSTING_COLUMNS), stored)
+    rows = I.with_unused_ids(fresh, stored).withColumn("scraped_at", timestamp_literal(run_ts))
+    rows.select(*I.NEW_POSTING_COLUMNS).write.parquet(f"{run_dir}/inserted")
+    inserted = wh.spark.read.parquet(f"{run_dir}/inserted")
+    wh.append_postings(inserted)
+    return inserted
+
+
 def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
         read_search_responses(spark, table_path(data_dir, "search_responses")),
@@ -66,3 +81,11 @@ def ingest_summary(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEF
     responses, details = _landed(spark, data_dir)
     _, summary = run_ingest(wh, responses, details, run_ts, run_dir)
     return summary
+
+
+def new_sponsor_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly listed jobs of licensed sponsors, or that mention sponsorship, from a data folder's landed responses."""
+    responses, details = _landed(spark, data_dir)
+    return I.new_sponsor_jobs(
+        responses, details, read_table(spark, data_dir, "raw_jobs"), read_table(spark, data_dir, "sponsor_register")
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancy_analytics.functions.ordering import sort_columns
@@ -99,3 +99,40 @@ def rebuild_marts(spark: SparkSession, data_dir: str, store: str | None = None)
         for name, df in published.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+#: What identifies a row of each named model.
+MODEL_KEYS = {
+    "skill_demand": ["skill"],
+    "job_volume": ["date"],
+    "salary_bands": ["seniority", "location"],
+    "sponsor_jobs": ["url"],
+    "salary_by_seniority": ["seniority"],
+}
+
+SALARY_BY_SENIORITY_VIEW = """
+CREATE OR REPLACE TEMPORARY VIEW salary_by_seniority AS
+SELECT seniority, CAST(round(avg(avg_salary)) AS BIGINT) AS avg_salary FROM salary_bands GROUP BY seniority
+"""
+
+
+def key_faults(model: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Rows of a model, those with a null in ``keys``, and the keys that several rows share."""
+    missing = reduce(Column.__or__, (F.col(k).isNull() for k in keys))
+    groups = model.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    totals = groups.agg(F.sum("n"), F.sum(F.when(missing, F.col("n"))), F.count_if(~missing & (F.col("n") > 1)))
+    counts = totals.toDF("row_count", "null_keys", "repeated_keys")
+    return counts.select(F.lit(name).alias("model"), *(F.coalesce(c, F.lit(0)).alias(c) for c in counts.columns))
+
+
+def build_and_test_models(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Rebuild the marts, name them for SQL, build the view on top of them, and report every model's key faults.
+
+    The names are the session's; each build points them at the marts it published.
+    """
+    store = store or default_store(spark)
+    publish_marts(spark, read_table(spark, data_dir, "raw_jobs"), read_table(spark, data_dir, "processed_jobs"), store)
+    for name, mart in read_marts(spark, store).items():
+        mart.createOrReplaceTempView(name)
+    spark.sql(SALARY_BY_SENIORITY_VIEW)
+    return reduce(DataFrame.unionByName, (key_faults(spark.table(name), name, keys) for name, keys in MODEL_KEYS.items()))

@@ -35,7 +35,7 @@ from vacancy_analytics.sources.sinks import (
     publish,
     read_published,
 )
-from vacancy_analytics.sources.tables import read_paths, table_path
+from vacancy_analytics.sources.tables import table_path
 
 
 @dataclass
@@ -69,12 +69,12 @@ class Warehouse:
         return [d for d in list_dirs(self.spark, self.path("raw_jobs")) if d.startswith("batch=")]
 
     def _read_batches(self, batches: list[str]) -> list[DataFrame]:
-        cols = schemas.RAW_JOBS.fieldNames()
-        return [
-            self.spark.read.schema(schemas.RAW_JOBS).parquet(f"{self.path('raw_jobs')}/{b}").select(*cols)
-            for b in batches
-            if has_data_files(self.spark, f"{self.path('raw_jobs')}/{b}")
-        ]
+        """One scan over any number of append folders."""
+        if not batches:
+            return []
+        root = self.path("raw_jobs")
+        reader = self.spark.read.schema(schemas.RAW_JOBS).option("basePath", root)
+        return [reader.parquet(*(f"{root}/{b}" for b in batches)).select(*schemas.RAW_JOBS.fieldNames())]
 
     def stored_postings(self) -> DataFrame:
         """Postings as stored, with the flag they were written with.

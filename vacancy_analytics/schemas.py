@@ -56,6 +56,9 @@ MODEL_REPLIES = _struct(
     ("raw_job_id", _L), ("attempt", _I), ("requested_at", _TS), ("reply", _S), ("error", _S),
 )
 
+# Answers of a recorded model client, by how often a posting was sent.
+RECORDED_REPLIES = _struct(("raw_job_id", _L), ("attempt", _I), ("reply", _S), ("error", _S))
+
 # Rejected or failed model replies, kept for inspection and retry.
 EXTRACTION_REJECTS = _struct(
     ("raw_job_id", _L), ("attempt", _I), ("reply", _S), ("error", _S), ("requested_at", _TS),
@@ -77,4 +80,5 @@ TABLES = {
     "search_responses": SEARCH_RESPONSES,
     "job_details": JOB_DETAILS,
     "model_replies": MODEL_REPLIES,
+    "recorded_replies": RECORDED_REPLIES,
 }

@@ -24,12 +24,6 @@ from vacancy_analytics.streaming.common import file_stream, publish_with_epoch,
 SEEN_POSTINGS = T.StructType([schemas.RAW_JOBS[c] for c in ("id", "scraped_at", "on_sponsor_register")])
 
 
-def new_rows(df: DataFrame, earlier: DataFrame, key: str = "id") -> DataFrame:
-    """Rows of ``df`` whose ``key`` no earlier batch holds, one per key."""
-    fresh = df.where(F.col(key).isNotNull()).dropDuplicates([key])
-    return fresh.join(earlier.select(F.col(key).alias("_seen")), F.col(key) == F.col("_seen"), "left_anti")
-
-
 def upsert_groups(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """``stored`` with the rows of ``updates`` replacing those of equal keys (NULL-safe)."""
     u = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
