@@ -124,8 +124,8 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Ids of each text, and where each piece begins and ends in its UTF-8 bytes."""
-        for text, ids in zip(texts, self.model.encode(texts, num_threads=1)):
-            ids = np.array(ids, np.int32)
+        for text in texts:
+            ids = np.array(self.model.encode(text), np.int32)
             normal, source = self.normalise(text.encode())
             ends = np.cumsum(self.sizes[ids])
             if len(normal) != (ends[-1] if len(ids) else 0):
@@ -171,7 +171,9 @@ def decode_pieces(ids: Column | str, path: str) -> Column:
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         model = codec(path).model
-        return pa.array([model.decode(x.as_py() or []) for x in lists], pa.string())
+        # Whole lists are converted at once, which is far quicker than number by number.
+        plain = (x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else [] for x in lists)
+        return pa.array([model.decode(ids) for ids in plain], pa.string())
 
     return decoded(ids)
 
