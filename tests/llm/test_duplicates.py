@@ -135,3 +135,27 @@ def test_empty_tables(spark):
 def test_sha256_is_of_the_normalised_text(spark):
     docs = spark.createDataFrame([("ÀB c",)], "text string").select(exact_dedup.sha256_hex(exact_dedup.normalised("text")))
     assert docs.first()[0] == hashlib.sha256("Àb c".encode()).hexdigest()
+
+
+def test_copies_are_found_though_scans_are_split_anew(spark, tmp_path, monkeypatch):
+    """An executor lost or won between two scans changes how files are split."""
+    rows = [(i, f"text {i % 7}") for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(6).write.parquet(str(tmp_path / "documents.parquet"))
+    fold = exact_dedup._fold_into_state
+
+    def fold_then_split(entries, folder):
+        state = fold(entries, folder)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2500")
+        return state
+
+    monkeypatch.setattr(exact_dedup, "_fold_into_state", fold_then_split)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        found = {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in exact_dedup.document_copies(spark, str(tmp_path)).collect()}
+    finally:
+        for key in ("maxPartitionBytes", "openCostInBytes", "minPartitionNum"):
+            spark.conf.unset(f"spark.sql.files.{key}")
+    groups = {k: [i for i, text in rows if text == f"text {k}"] for k in range(7)}
+    assert found == {i: (max(own), len(own)) for own in groups.values() for i in own}

@@ -1,8 +1,8 @@
 """Exact deduplication of documents by streaming them into keyed state.
 
 The state keeps one entry for each distinct text, for good: its digest, how
-many documents had it, and which of them stays (its id, and as locator the
-number of its row, by which the text can be read again).  It lives in RocksDB on the executors' disks
+many documents had it, and which of them stays (its id and a locator, by which
+the text can be read again).  It lives in RocksDB on the executors' disks
 and is saved to the work folder after every micro-batch.  Digests that were met more than once are
 then checked against the full texts, so that two texts which only share a digest are never merged.
 
@@ -64,12 +64,14 @@ def _fold_into_state(entries: DataFrame, folder: str) -> DataFrame:
 
 
 def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256_hex) -> DataFrame:
-    """Which document of each group of equal texts stays, for every row of ``numbered`` documents.
+    """Which document of each group of equal texts stays, for every row of ``docs``.
 
-    Returns the row number, ``doc_id``, ``keep_id``, ``group_size``, ``kept``
+    ``docs`` has a locator for each row: a unique value that is the same in every
+    scan, such as the number that ``numbered`` documents have.
+    Returns the locator, ``doc_id``, ``keep_id``, ``group_size``, ``kept``
     and ``digest``.  Texts are equal when they are identical after lower-casing
     A-Z; null counts as empty.  The greatest ``doc_id`` stays (null ids come
-    last), and of rows that repeat it the one with the greatest number, so
+    last), and of rows that repeat it the one with the greatest locator, so
     exactly one row of each group stays.
     """
     spark = docs.sparkSession
@@ -79,8 +81,8 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256_hex
     arrived = spark.read.schema(entries.schema).parquet(f"{folder}/arriving")
     seen = arrived.join(state, "digest").select(ROW, "doc_id", "digest", "size", "last")
 
-    # Only the texts behind digests that were met again are read a second time.  They are found by row
-    # number, which no group of copies shares, and fold to one least and one greatest text in every task.
+    # Only the texts behind digests that were met again are read a second time.  They are found by
+    # locator, which no group of copies shares, and fold to one least and one greatest text in every task.
     texts = docs.select(ROW, normalised("text").alias("full"))
     again = texts.join(seen.where("size > 1").select(ROW, "digest"), ROW)
     spans = again.groupBy("digest").agg(F.min("full").alias("least"), F.max("full").alias("greatest"))
@@ -108,8 +110,7 @@ def keep_one_copy(docs: DataFrame) -> DataFrame:
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stored document, which copy of its text stays."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(
-        F.monotonically_increasing_id().alias(ROW), "doc_id", "text"
-    )
-    found = find_copies(docs)
+    # A file and the row's place in it stay the same however a later scan is split over executors.
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias(ROW)
+    found = find_copies(spark.read.parquet(f"{data_dir}/documents.parquet").select(place, "doc_id", "text"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
