@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from tests.conftest import assert_same
 
 from vacancy_analytics import schemas
@@ -30,29 +32,41 @@ def _split(spark, data_dir, name, folder, parts=3):
     return folder
 
 
-def test_stream_postings_equals_batch(spark, data_dir, duck, tmp_path):
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_stream_postings_equals_batch(spark, data_dir, duck, tmp_path, max_files):
     landing = _split(spark, data_dir, "search_responses", str(tmp_path / "landing"))
+    details = _split(spark, data_dir, "job_details", str(tmp_path / "details"), parts=2)
     wh = Warehouse(spark, str(tmp_path / "wh"), base=data_dir)
-    details = os.path.join(data_dir, "job_details.parquet")
-    postings.stream_postings_into(wh, landing, details, str(tmp_path / "ck"))
+    postings.stream_postings_into(wh, landing, details, str(tmp_path / "ck"), max_files=max_files)
     got = spark.read.parquet(wh.path("raw_jobs"))
     assert got.select("url").distinct().count() == got.count()
     want = duck.execute(f"SELECT count(*) FROM ({I.INGEST_POSTINGS_SQL})").fetchone()[0]
     assert got.count() == want
+    if max_files is None:  # one micro-batch: the first hit by fetch time wins, whatever file it is in
+        columns = "url, title, company, location, salary_raw, description, source"
+        assert_same(got.select(*columns.split(", ")), duck, f"SELECT {columns} FROM ({I.INGEST_POSTINGS_SQL})")
     # A restart from the checkpoint with nothing new stores nothing.
-    postings.stream_postings_into(wh, landing, details, str(tmp_path / "ck"))
+    postings.stream_postings_into(wh, landing, details, str(tmp_path / "ck"), max_files=max_files)
     assert spark.read.parquet(wh.path("raw_jobs")).count() == want
 
 
+def test_a_new_checkpoint_never_mixes_with_old_batches(spark, data_dir, tmp_path):
+    landing = _split(spark, data_dir, "processed_jobs", str(tmp_path / "landing"), parts=1)
+    root = str(tmp_path / "counts")
+    counters.stream_skill_demand_into(spark, landing, root, str(tmp_path / "ck"))
+    before = sorted(map(tuple, counters.live_skill_demand(spark, root).collect()), key=repr)
+    with pytest.raises(ValueError, match="no progress to resume"):
+        counters.stream_skill_demand_into(spark, landing, root, str(tmp_path / "another"))
+    assert sorted(map(tuple, counters.live_skill_demand(spark, root).collect()), key=repr) == before
+
+
 def test_stream_job_volume_equals_mart(spark, data_dir, duck, tmp_path):
     landing = _split(spark, data_dir, "raw_jobs", str(tmp_path / "landing"), parts=4)
     root = str(tmp_path / "state")
     counters.stream_job_volume_into(spark, landing, root, str(tmp_path / "ck"))
     _replay_last_batch(str(tmp_path / "ck"))
     counters.stream_job_volume_into(spark, landing, root, str(tmp_path / "ck"))
-    from vacancy_analytics.sources.sinks import read_published
-
-    assert_same(read_published(spark, f"{root}/mart", "job_volume"), duck, marts.JOB_VOLUME_SQL)
+    assert_same(counters.live_job_volume(spark, root), duck, marts.JOB_VOLUME_SQL)
 
 
 def test_stream_skill_demand_equals_mart(spark, data_dir, duck, tmp_path):
@@ -61,9 +75,7 @@ def test_stream_skill_demand_equals_mart(spark, data_dir, duck, tmp_path):
     counters.stream_skill_demand_into(spark, landing, root, str(tmp_path / "ck"))
     _replay_last_batch(str(tmp_path / "ck"))
     counters.stream_skill_demand_into(spark, landing, root, str(tmp_path / "ck"))
-    from vacancy_analytics.sources.sinks import read_published
-
-    got = counters.skill_demand_from_counts(read_published(spark, f"{root}/counts", "skill_counts"))
+    got = counters.live_skill_demand(spark, root)
     assert_same(got, duck, marts.SKILL_DEMAND_SQL)
 
 
@@ -133,8 +145,6 @@ def test_continuous_trigger_runs_until_stopped(spark, data_dir, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    from vacancy_analytics.sources.sinks import read_published
-
-    total = read_published(spark, f"{root}/counts", "skill_counts").groupBy().sum("job_count").first()[0]
+    total = counters.live_skill_demand(spark, root).groupBy().sum("job_count").first()[0]
     want = read_table(spark, data_dir, "processed_jobs").selectExpr("explode(skills)").count()
     assert total == want

@@ -62,6 +62,22 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session for streams whose state grows with the data: RocksDB keeps it on disk, not on the heap.
+
+    It is a session of its own, so the setting doesn't leak into the caller's.
+    """
+    session = spark.newSession()
+    for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        session.conf.set(key, spark.conf.get(key))
+    store = "spark.sql.streaming.stateStore"
+    session.conf.set(f"{store}.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    session.conf.set(f"{store}.rocksdb.changelogCheckpointing.enabled", "true")
+    # Reserving disk space ahead takes megabytes for each partition, however little state it holds.
+    session.conf.set(f"{store}.rocksdb.allowFAllocate", "false")
+    return session
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet under the work folder and read back.
 

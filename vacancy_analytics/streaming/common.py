@@ -1,4 +1,8 @@
-"""Shared pieces of the streaming jobs."""
+"""Shared pieces of the streaming jobs.
+
+Each micro-batch writes its rows to a folder of its own below the stream's
+output, so a batch that runs again replaces what it wrote before.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +10,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from vacancy_analytics.sources.sinks import has_data_files, publish, read_published
+from vacancy_analytics.sources.sinks import has_data_files
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -23,6 +28,7 @@ def start_stream(
     stream: DataFrame,
     batch_fn: Callable[[DataFrame, int], None],
     checkpoint: str,
+    output: str | None = None,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery | None:
@@ -31,7 +37,17 @@ def start_stream(
     With ``every`` unset, everything available now is processed and the call
     returns when done (a scheduled catch-up run).  With ``every`` (such as
     ``"1 minute"``) the query keeps running on that trigger and is returned.
+
+    ``output`` is the folder whose batches this stream numbers.  A new checkpoint
+    would number them from zero again and mix with those already there, so that
+    is refused.
     """
+    spark = stream.sparkSession
+    if output and has_data_files(spark, output) and not has_data_files(spark, f"{checkpoint}/offsets"):
+        raise ValueError(
+            f"{output} holds batches of a stream, but {checkpoint} has no progress to resume; "
+            "use the checkpoint they were written with, or a new output folder"
+        )
     writer = (
         stream.writeStream.outputMode(output_mode).foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
     )
@@ -41,39 +57,18 @@ def start_stream(
     return writer.trigger(processingTime=every).start()
 
 
-def run_until_caught_up(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now in micro-batches, then stop (resumable from ``checkpoint``)."""
-    start_stream(stream, batch_fn, checkpoint)
-
-
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``root/batch_id=N``, replacing any earlier attempt."""
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
-def earlier_batches(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
-    """Rows written by micro-batches before ``batch_id`` (empty when there are none)."""
-    if not has_data_files(spark, root):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(root)
-    return df.where(F.col("batch_id") < batch_id).select(*schema.fieldNames())
-
-
-def all_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    if not has_data_files(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(root).select(*schema.fieldNames())
-
-
-def published_epoch(spark: SparkSession, root: str, name: str) -> int:
-    """The batch id recorded with the newest published counters, or -1."""
-    df = read_published(spark, root, f"{name}_epoch")
-    if df is None:
-        return -1
-    return int(df.first()["epoch"])
+def all_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Rows of all micro-batches with their ``batch_id`` (empty when there are none)."""
+    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(root) if has_data_files(spark, root) else spark.createDataFrame([], schema)
 
 
-def publish_with_epoch(spark: SparkSession, root: str, name: str, table: DataFrame, batch_id: int) -> None:
-    """Publish ``table`` and the batch id that produced it in one version."""
-    epoch = spark.range(1).select(F.lit(batch_id).cast("long").alias("epoch"))
-    publish(spark, root, {name: table, f"{name}_epoch": epoch})
+def latest_groups(spark: SparkSession, root: str, schema: T.StructType, key: str) -> DataFrame:
+    """Each ``key`` with its columns as the last micro-batch that changed it wrote them."""
+    newest = F.max_by(F.struct(*schema.fieldNames()), "batch_id").alias("newest")
+    return all_batches(spark, root, schema).groupBy(F.col(key).alias("_key")).agg(newest).select("newest.*")

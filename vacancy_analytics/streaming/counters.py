@@ -3,9 +3,9 @@
 Both are stateful Structured Streaming queries: repeated ids are dropped by
 streaming deduplication and counts are kept by a streaming aggregation, so a
 micro-batch costs work in proportion to its own rows, not to the history.
-The state is checkpointed; use the RocksDB state store provider when the
-number of distinct ids is large.  Each micro-batch publishes the groups it
-changed together with its batch id, so a replayed batch is not applied twice.
+The state holds every id seen, on the executors' disks, and is checkpointed.
+Each micro-batch writes only the groups that it changed; readers take the last
+counts of each group.
 """
 
 from __future__ import annotations
@@ -17,62 +17,31 @@ from pyspark.sql import types as T
 from vacancy_analytics import schemas
 from vacancy_analytics.functions.ordering import sort_columns
 from vacancy_analytics.operators import marts
-from vacancy_analytics.session import new_run_dir
-from vacancy_analytics.sources.sinks import read_published
-from vacancy_analytics.streaming.common import file_stream, publish_with_epoch, published_epoch, start_stream
+from vacancy_analytics.session import new_run_dir, stateful_session
+from vacancy_analytics.streaming.common import file_stream, latest_groups, start_stream, write_batch
 
-SEEN_POSTINGS = T.StructType([schemas.RAW_JOBS[c] for c in ("id", "scraped_at", "on_sponsor_register")])
+JOB_VOLUME = T.StructType().add("date", "date").add("jobs_posted", "long").add("sponsoring_jobs", "long").add("non_sponsoring_jobs", "long")
+SKILL_COUNTS = T.StructType().add("skill", "string").add("job_count", "long")
 
 
-def upsert_groups(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """``stored`` with the rows of ``updates`` replacing those of equal keys (NULL-safe)."""
-    u = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_u_{k}"))
-        cond = c if cond is None else cond & c
-    return stored.join(u, cond, "left_anti").unionByName(updates.select(*stored.columns))
-
-
-def _publish_updates(spark: SparkSession, root: str, name: str, empty: DataFrame, keys: list[str]):
-    """A foreachBatch function merging each batch's updated groups into a published table."""
-
-    def batch(updates: DataFrame, batch_id: int) -> None:
-        if published_epoch(spark, root, name) >= batch_id:
-            # Already published by an earlier attempt of this batch: run the batch so
-            # the stream's state commits, but publish nothing twice.
-            updates.write.format("noop").mode("overwrite").save()
-            return
-        stored = read_published(spark, root, name)
-        if stored is None:
-            stored = empty
-        publish_with_epoch(spark, root, name, upsert_groups(stored, updates, keys), batch_id)
-
-    return batch
-
-
-def run_updates(stream: DataFrame, batch_fn, checkpoint: str, every: str | None = None):
-    """Run a streaming aggregation in update mode, handing each batch's changed groups on.
-
-    Catches up and returns when ``every`` is unset; otherwise returns the running query.
-    """
-    return start_stream(stream, batch_fn, checkpoint, every, output_mode="update")
+def _keep_current(counts: DataFrame, root: str, checkpoint: str, every: str | None):
+    """Write the groups that each micro-batch changes below ``root``."""
+    return start_stream(counts, lambda changed, batch: write_batch(changed, root, batch), checkpoint, root, every, "update")
 
 
 def stream_job_volume_into(
     spark: SparkSession, postings_path: str, root: str, checkpoint: str, max_files=1, every: str | None = None
 ):
-    """Keep the job-volume mart under ``root`` current while postings stream in.
+    """Keep the job-volume counts under ``root`` current while postings stream in (read by ``live_job_volume``).
 
     The stream drops repeated posting ids (state keyed by id, kept for all
     history because a replayed file may arrive at any time) and keeps running
-    per-date counts; each micro-batch hands the dates it changed to the
-    published mart, replacing those dates' rows.
+    counts for each date.
     """
     flag = F.col("on_sponsor_register")
     counts = (
-        file_stream(spark, postings_path, schemas.RAW_JOBS, max_files)
-        .select(*SEEN_POSTINGS.fieldNames())
+        file_stream(stateful_session(spark), postings_path, schemas.RAW_JOBS, max_files)
+        .select("id", "scraped_at", "on_sponsor_register")
         .where(F.col("id").isNotNull())
         .dropDuplicates(["id"])
         .groupBy(F.to_date("scraped_at").alias("date"))
@@ -82,31 +51,31 @@ def stream_job_volume_into(
             F.count_if(~flag).alias("non_sponsoring_jobs"),
         )
     )
-    empty = spark.createDataFrame([], "date date, jobs_posted bigint, sponsoring_jobs bigint, non_sponsoring_jobs bigint")
-    return run_updates(counts, _publish_updates(spark, f"{root}/mart", "job_volume", empty, ["date"]), checkpoint, every)
+    return _keep_current(counts, root, checkpoint, every)
+
+
+def live_job_volume(spark: SparkSession, root: str) -> DataFrame:
+    """The job-volume mart as the stream left it."""
+    return latest_groups(spark, root, JOB_VOLUME, "date")
 
 
 def stream_job_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's postings into a live job-volume mart and return it."""
     run = new_run_dir(spark, "stream-job-volume")
-    stream_job_volume_into(spark, f"{data_dir.rstrip('/')}/raw_jobs*.parquet", run, f"{run}/checkpoint")
-    return read_published(spark, f"{run}/mart", "job_volume").orderBy(F.col("date").desc_nulls_first())
-
-
-SKILL_COUNTS = T.StructType([T.StructField("skill", T.StringType()), T.StructField("job_count", T.LongType())])
+    stream_job_volume_into(spark, f"{data_dir.rstrip('/')}/raw_jobs*.parquet", f"{run}/counts", f"{run}/checkpoint")
+    return live_job_volume(spark, f"{run}/counts").orderBy(F.col("date").desc_nulls_first())
 
 
 def stream_skill_demand_into(
     spark: SparkSession, extractions_path: str, root: str, checkpoint: str, max_files=1, every: str | None = None
 ):
-    """Keep per-skill mention counts under ``root`` current while extractions stream in.
+    """Keep per-skill mention counts under ``root`` current while extractions stream in (read by ``live_skill_demand``).
 
     Replayed extractions (same id) are dropped by the stream's id state;
-    mentions are counted per skill in the stream's aggregation state, and each
-    micro-batch replaces the published counts of the skills it changed.
+    mentions are counted per skill in the stream's aggregation state.
     """
     counts = (
-        file_stream(spark, extractions_path, schemas.PROCESSED_JOBS, max_files)
+        file_stream(stateful_session(spark), extractions_path, schemas.PROCESSED_JOBS, max_files)
         .select("id", "skills")
         .where(F.col("id").isNotNull())
         .dropDuplicates(["id"])
@@ -114,18 +83,17 @@ def stream_skill_demand_into(
         .groupBy("skill")
         .agg(F.count(F.lit(1)).alias("job_count"))
     )
-    empty = spark.createDataFrame([], SKILL_COUNTS)
-    return run_updates(counts, _publish_updates(spark, f"{root}/counts", "skill_counts", empty, ["skill"]), checkpoint, every)
+    return _keep_current(counts, root, checkpoint, every)
 
 
-def skill_demand_from_counts(counts: DataFrame) -> DataFrame:
-    """The skill-demand mart from per-skill counts."""
+def live_skill_demand(spark: SparkSession, root: str) -> DataFrame:
+    """The skill-demand mart from the counts as the stream left them."""
+    counts = latest_groups(spark, root, SKILL_COUNTS, "skill")
     return marts.with_share(counts, "job_count").select("skill", "job_count", "percentage")
 
 
 def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's extractions into live skill counts; returns the skill-demand view."""
     run = new_run_dir(spark, "stream-skill-demand")
-    stream_skill_demand_into(spark, f"{data_dir.rstrip('/')}/processed_jobs*.parquet", run, f"{run}/checkpoint")
-    counts = read_published(spark, f"{run}/counts", "skill_counts")
-    return skill_demand_from_counts(counts).orderBy(*sort_columns(marts.SKILL_DEMAND_ORDER))
+    stream_skill_demand_into(spark, f"{data_dir.rstrip('/')}/processed_jobs*.parquet", f"{run}/counts", f"{run}/checkpoint")
+    return live_skill_demand(spark, f"{run}/counts").orderBy(*sort_columns(marts.SKILL_DEMAND_ORDER))

@@ -19,13 +19,7 @@ from vacancy_analytics.operators import extraction as X
 from vacancy_analytics.operators.postings import pending_postings
 from vacancy_analytics.session import new_run_dir
 from vacancy_analytics.sources.tables import read_table
-from vacancy_analytics.streaming.common import (
-    all_batches,
-    file_stream,
-    run_until_caught_up,
-    write_batch,
-)
-
+from vacancy_analytics.streaming.common import all_batches, file_stream, start_stream, write_batch
 
 #: Stored rows of a micro-batch: extractions with the attempt they come from.
 CANDIDATES = T.StructType([*schemas.PROCESSED_JOBS.fields, T.StructField("attempt", T.IntegerType())])
@@ -56,7 +50,7 @@ def stream_extractions_into(
         write_batch(X.rejects_of(parsed), rej_root, batch_id)
         parsed.unpersist()
 
-    run_until_caught_up(file_stream(spark, replies_path, schemas.MODEL_REPLIES, max_files), batch, checkpoint)
+    start_stream(file_stream(spark, replies_path, schemas.MODEL_REPLIES, max_files), batch, checkpoint, ex_root)
 
 
 def streamed_extractions(spark: SparkSession, root: str) -> DataFrame:

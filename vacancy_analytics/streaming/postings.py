@@ -1,10 +1,10 @@
-"""Streaming ingest: postings from search-response files as they land.
+"""Streaming ingest: postings from search responses and job details as they land.
 
 Each micro-batch applies the batch ingest rules against everything stored so
 far (the base table and all earlier appends), so a URL stored before, or by
 an earlier micro-batch, is never stored again, and a replayed batch finds its
-URLs already stored.  Details are read from their landing folder in every
-micro-batch, so details that landed before their search response are used.
+URLs already stored.  Details are a stream of their own, which runs first: each
+landed file is read once and its successful fetches are kept in the store.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ from vacancy_analytics.functions import POSTING_URL_PREFIX
 from vacancy_analytics.operators import ingest as I
 from vacancy_analytics.plans.store import Warehouse
 from vacancy_analytics.session import new_run_dir
-from vacancy_analytics.sources.landed import read_job_details
-from vacancy_analytics.streaming.common import file_stream, run_until_caught_up
+from vacancy_analytics.streaming.common import all_batches, file_stream, start_stream, write_batch
 
 
 def stream_postings_into(
@@ -27,22 +26,31 @@ def stream_postings_into(
     details_path: str,
     checkpoint: str,
     prefix: str = POSTING_URL_PREFIX,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> None:
-    """Run the ingest stream until it has caught up with the landed responses."""
+    """Run the ingest streams until they have caught up with the landed details and responses.
+
+    A micro-batch takes its hits and details in the order they were fetched.  By
+    default it covers all that has landed, in whatever order files came;
+    ``max_files`` bounds it, and then older files go first.
+    """
     spark = wh.spark
+    details_root = wh.path("job_details")
+
+    def keep_details(df: DataFrame, batch_id: int) -> None:
+        write_batch(df.where("status = 200"), details_root, batch_id)
 
-    def batch(df: DataFrame, batch_id: int) -> None:
+    def ingest(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         latest = df.agg(F.max("fetched_at").alias("t")).first()["t"]
         if latest is not None:
-            details = read_job_details(spark, details_path)
+            details = all_batches(spark, details_root, schemas.JOB_DETAILS)
             new = I.ingest_postings(df, details, wh.stored_postings(), latest, prefix)
             wh.append_postings(new.select(*schemas.NEW_POSTING_COLUMNS))
         df.unpersist()
 
-    stream = file_stream(spark, responses_path, schemas.SEARCH_RESPONSES, max_files)
-    run_until_caught_up(stream, batch, checkpoint)
+    start_stream(file_stream(spark, details_path, schemas.JOB_DETAILS, max_files), keep_details, f"{checkpoint}/details", details_root)
+    start_stream(file_stream(spark, responses_path, schemas.SEARCH_RESPONSES, max_files), ingest, f"{checkpoint}/responses")
 
 
 def stream_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +60,7 @@ def stream_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     stream_postings_into(
         wh,
         f"{data_dir.rstrip('/')}/search_responses*.parquet",
-        f"{data_dir.rstrip('/')}/job_details.parquet",
+        f"{data_dir.rstrip('/')}/job_details*.parquet",
         f"{run}/checkpoint",
     )
     return spark.read.schema(schemas.RAW_JOBS).parquet(wh.path("raw_jobs")).select(*schemas.NEW_POSTING_COLUMNS)

@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 
 from vacancy_analytics import schemas
 from vacancy_analytics.operators.sponsors import current_register, match_flags, register_keys
-from vacancy_analytics.session import new_run_dir
+from vacancy_analytics.session import new_run_dir, stateful_session
 from vacancy_analytics.sources.tables import read_table
-from vacancy_analytics.streaming.common import all_batches, earlier_batches, file_stream, run_until_caught_up, write_batch
+from vacancy_analytics.streaming.common import all_batches, file_stream, start_stream, write_batch
 
 FLAGS = T.StructType(
     [
@@ -42,7 +42,7 @@ def stream_register_flags_into(
     """Run the flagging stream; ``read_register`` returns the register as currently published."""
 
     def batch(fresh: DataFrame, batch_id: int) -> None:
-        earlier = earlier_batches(spark, root, batch_id, FLAGS)
+        earlier = all_batches(spark, root, FLAGS).where(F.col("batch_id") < batch_id)
         register = current_register(read_register())
         newest = register.agg(F.max("snapshot_date").alias("d")).first()["d"]
         keys = register_keys(register)
@@ -63,12 +63,12 @@ def stream_register_flags_into(
     # Streaming deduplication hands every posting id to exactly one micro-batch
     # (a replayed batch gets the same ids again), so no batch re-reads history.
     new_ids = (
-        file_stream(spark, postings_path, schemas.RAW_JOBS, max_files)
+        file_stream(stateful_session(spark), postings_path, schemas.RAW_JOBS, max_files)
         .select("id", "company", "on_sponsor_register")
         .where(F.col("id").isNotNull())
         .dropDuplicates(["id"])
     )
-    run_until_caught_up(new_ids, batch, checkpoint)
+    start_stream(new_ids, batch, checkpoint, root)
 
 
 def flags_of(spark: SparkSession, root: str) -> DataFrame:
