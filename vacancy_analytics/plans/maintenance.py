@@ -41,8 +41,13 @@ def merge_job_volume(stored: DataFrame, postings: DataFrame, batch: DataFrame) -
 
     ``postings`` is the postings store including the batch.  Dates the batch
     does not touch keep their stored counts; touched dates are replaced by a
-    recount, so merging the same batch twice gives the same table.
+    recount, so merging the same batch twice gives the same table.  Only
+    postings between the batch's first and last date are read again.
     """
+    first, last = batch.agg(F.min("scraped_at"), F.date_add(F.max("scraped_at"), 1)).first()
+    if first is None:
+        return stored
+    postings = postings.where((F.col("scraped_at") >= F.lit(first.date())) & (F.col("scraped_at") < F.lit(last)))
     touched = batch.select(F.to_date("scraped_at").alias("date")).where(F.col("date").isNotNull()).distinct()
     fresh = postings.withColumn("_d", F.to_date("scraped_at")).join(
         touched.withColumnRenamed("date", "_d"), "_d", "left_semi"
