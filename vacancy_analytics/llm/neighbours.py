@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Rows of a block of queries and of candidates, which bound what a task holds, and rows multiplied at once.
@@ -123,11 +123,11 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, query_rows: i
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 
     found = rows.groupBy("q", "c", "length").applyInArrow(search, "query_id long, vec_id long, score double")
-    # Heaps of all tiles meet natively: each adds at most k rows for a query.
+    # Heaps of all tiles meet here: each adds at most k rows for a query.
     merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    best = merged.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))).alias("all"))
-    ranked = best.select("query_id", F.posexplode(F.slice("all", 1, k)).alias("pos", "hit"))
-    return ranked.select("query_id", (F.col("pos") + 1).alias("rank"), F.col("hit.vec_id").alias("vec_id"), (-F.col("hit.far")).alias("score"))
+    # Spark keeps only the first k rows of each query before it shuffles, however many tiles there are.
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
