@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancy_analytics.llm.texts import ROW, chosen, numbered
-from vacancy_analytics.session import new_run_dir, staged
+from vacancy_analytics.session import new_run_dir, staged, stateful_session
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def normalised(text: Column | str) -> Column:
@@ -43,15 +42,7 @@ def _fold_into_state(entries: DataFrame, folder: str) -> DataFrame:
     spark = entries.sparkSession
     arriving, totals = f"{folder}/arriving", f"{folder}/totals"
     entries.write.mode("append").parquet(arriving)
-    # A session of its own, so that the state settings don't leak into the caller's.
-    session = spark.newSession()
-    for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
-        session.conf.set(key, spark.conf.get(key))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-    session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-    # Reserving disk space ahead takes megabytes for each partition, however little state it holds.
-    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
-    stream = session.readStream.schema(entries.schema).parquet(arriving)
+    stream = stateful_session(spark).readStream.schema(entries.schema).parquet(arriving)
     state = stream.groupBy("digest").agg(F.count(F.lit(1)).alias("size"), F.max(F.struct("doc_id", ROW)).alias("last"))
 
     def save(changed: DataFrame, batch: int) -> None:
