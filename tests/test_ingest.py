@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tests.conftest import assert_same
 
 from vacancy_analytics import schemas

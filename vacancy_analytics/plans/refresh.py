@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vacancy_analytics.functions.dates import timestamp_literal
 from vacancy_analytics.functions import POSTING_URL_PREFIX
