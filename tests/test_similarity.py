@@ -1,6 +1,7 @@
 import itertools
 import re
 
+import pytest
 from tests.conftest import assert_same, duck_for
 
 from vacancy_analytics.operators import similarity
@@ -29,11 +30,17 @@ def brute_force_pairs(rows, floor):
     return out
 
 
-def test_near_duplicates_recall_and_precision(spark, data_dir):
+@pytest.fixture(scope="module")
+def similar_pairs(spark, data_dir):
     raw = read_table(spark, data_dir, "raw_jobs")
     rows = {r["id"]: r["description"] for r in raw.select("id", "description").collect()}
-    truth = brute_force_pairs(rows.items(), 0.7)
-    got = {(r["id_a"], r["id_b"]): r["similarity"] for r in similarity.near_duplicate_descriptions(raw).collect()}
+    return brute_force_pairs(rows.items(), 0.7)
+
+
+@pytest.mark.parametrize("block_rows", [similarity.PAIR_BLOCK_ROWS, 2])
+def test_near_duplicates_recall_and_precision(spark, data_dir, similar_pairs, block_rows):
+    raw, truth = read_table(spark, data_dir, "raw_jobs"), similar_pairs
+    got = {(r["id_a"], r["id_b"]): r["similarity"] for r in similarity.near_duplicate_descriptions(raw, block_rows=block_rows).collect()}
     assert len(got) == len(set(got))
     strong = {p for p, j in truth.items() if j >= 0.8}
     assert strong, "the data should hold near copies"
@@ -42,6 +49,20 @@ def test_near_duplicates_recall_and_precision(spark, data_dir):
         assert pair in truth and abs(truth[pair] - sim) < 1e-9
 
 
+def test_pairs_of_a_large_group_meet_once_in_tiles(spark):
+    rows = spark.createDataFrame([("one", i) for i in range(50)] + [("two", 1), ("three", 7), ("three", 8)], "g string, n long")
+    got = [(r["a"]["n"], r["b"]["n"]) for r in similarity.pairs_within(rows, "g", "n", block_rows=6).collect()]
+    assert sorted(got) == sorted([*itertools.combinations(range(50), 2), (7, 8)])
+
+
+def test_word_hashes_follow_unicode_words(spark):
+    # Made-up texts: the same words in other case and with other separators, and texts too short to compare.
+    texts = ["Ünïcode WORDS, 42 times_over!", "ünïcode words 42 times over", "only four words here", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, t string").select("n", similarity.word_hashes("t").alias("w")).orderBy("n").collect()
+    assert rows[0]["w"] == rows[1]["w"] and len(rows[0]["w"]) == 5
+    assert [r["w"] and len(r["w"]) for r in rows[2:]] == [4, [], None]
+
+
 def test_employer_clusters_match_brute_force(spark, data_dir):
     raw = read_table(spark, data_dir, "raw_jobs")
     rows = raw.select("id", "company", "description").distinct().collect()

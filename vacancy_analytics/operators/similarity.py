@@ -2,16 +2,15 @@
 
 Near duplicates use MinHash with banded locality-sensitive hashing:
 
-1. words are maximal runs of Unicode letters or digits, lower-cased; a
-   description's shingles are its distinct 5-word sequences, hashed in a
-   vectorised Pandas UDF;
-2. postings with exactly the same shingle set are grouped first, so copies of
-   one description are hashed, bucketed and verified once;
-3. each distinct set gets a MinHash signature (a vectorised Pandas UDF, one
-   NumPy pass per description) that is cut into bands; sets sharing a band
-   are candidates;
-4. every candidate pair is verified with its exact Jaccard index, so no
-   returned pair is below the threshold.
+1. words are maximal runs of Unicode letters or digits, lower-cased and hashed;
+   a description's shingles are its distinct 5-word sequences;
+2. each description is reduced to a sketch: the digest of its shingle set, the
+   set's size, and a MinHash signature cut into bands.  Only sketches are kept
+   until candidates are known, and copies of one description share one sketch;
+3. sets that share a band and are alike in size are candidates;
+4. the shingles of candidates alone are worked out again, and every candidate
+   pair is verified with its exact Jaccard index, so no returned pair is below
+   the threshold.
 
 With 20 bands of 5 rows a pair of similarity 0.8 is a candidate with
 probability 1 - (1 - 0.8^5)^20 > 0.999.
@@ -19,144 +18,133 @@ probability 1 - (1 - 0.8^5)^20 > 0.999.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vacancy_analytics.functions import company_key
 from vacancy_analytics.operators.components import connected_components
 from vacancy_analytics.operators.postings import distinct_postings
-from vacancy_analytics.session import work_dir
+from vacancy_analytics.session import staged
 
 SHINGLE_WORDS = 5
 BANDS = 20
 ROWS_PER_BAND = 5
-SIGNATURE_SIZE = BANDS * ROWS_PER_BAND
-
-# Fixed multipliers and offsets of the MinHash family (odd 64-bit constants from a seeded generator).
-_RNG = np.random.default_rng(20240601)
-_A = (_RNG.integers(1, 2**63 - 1, SIGNATURE_SIZE, dtype=np.int64).astype(np.uint64) << np.uint64(1)) | np.uint64(1)
-_B = _RNG.integers(0, 2**63 - 1, SIGNATURE_SIZE, dtype=np.int64).astype(np.uint64)
+#: Rows of one group that meet in one task; a larger group's pairs are dealt out as tiles.
+PAIR_BLOCK_ROWS = 4_096
 
+SKETCH = T.StructType().add("set_key", "binary").add("size", "integer").add("bands", T.ArrayType(T.LongType()))
 
-_WORD_RE = None
-# Odd multiplier that folds five word hashes into one shingle hash (mod 2**64).
+# Multipliers and offsets of the MinHash family (odd and any 64-bit numbers from a seeded generator).
+_RNG = np.random.default_rng(20240601)
+_A = _RNG.integers(0, 2**64 - 1, BANDS * ROWS_PER_BAND, dtype=np.uint64) | np.uint64(1)
+_B = _RNG.integers(0, 2**64 - 1, BANDS * ROWS_PER_BAND, dtype=np.uint64)
+# Odd multiplier that folds word hashes into one shingle hash (mod 2**64).
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _words(text: str) -> list[str]:
-    import re
+def word_hashes(text: Column | str) -> Column:
+    """Array with the hash of each word of ``text``, in order."""
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)), lambda word: F.xxhash64(word))
 
-    global _WORD_RE
-    if _WORD_RE is None:
-        # Runs of Unicode letters or digits (``\w`` without the underscore).
-        _WORD_RE = re.compile(r"[^\W_]+")
-    return _WORD_RE.findall(text.lower())
 
+def _shingles(words: np.ndarray) -> np.ndarray:
+    """Sorted distinct hashes of the 5-word sequences in a text's word hashes."""
+    count = max(len(words) - SHINGLE_WORDS + 1, 0)
+    folded = np.zeros(count, np.uint64)
+    for first in range(SHINGLE_WORDS):
+        folded = folded * _FOLD + words[first : first + count]
+    return np.unique(folded)
 
-def _word_hashes(words: list[str]) -> np.ndarray:
-    import xxhash
 
-    return np.fromiter((xxhash.xxh64_intdigest(w) for w in words), dtype=np.uint64, count=len(words))
+def _each(lists: pa.Array) -> list[np.ndarray]:
+    """The shingles of each row of an Arrow array of word hashes."""
+    flat, ends = lists.values.to_numpy(zero_copy_only=False).view(np.uint64), lists.offsets.to_numpy()
+    return [_shingles(flat[a:b]) for a, b in zip(ends, ends[1:])]
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def shingle_hashes(texts: pd.Series) -> pd.Series:
-    """Sorted distinct hashes of each text's 5-word sequences (empty below five words).
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def shingle_hashes(words: pa.Array) -> pa.Array:
+    """Distinct shingle hashes of each row of word hashes."""
+    return pa.array([s.view(np.int64) for s in _each(words)], pa.list_(pa.int64()))
 
-    Words are hashed once each; a shingle's hash folds its five word hashes,
-    so the work per description is linear in its length and vectorised.
-    """
-    out = []
-    k = SHINGLE_WORDS
-    with np.errstate(over="ignore"):
-        for text in texts:
-            words = _words(text) if isinstance(text, str) else []
-            if len(words) < k:
-                out.append(np.empty(0, dtype=np.int64))
-                continue
-            w = _word_hashes(words)
-            n = len(w) - k + 1
-            h = np.zeros(n, dtype=np.uint64)
-            for j in range(k):
-                h = h * _FOLD + w[j : j + n]
-            out.append(np.unique(h).astype(np.int64))
-    return pd.Series(out)
-
-
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def minhash_signature(shingles: pd.Series) -> pd.Series:
-    """MinHash signature of each shingle set: for every hash of the family, the least value."""
-    out = []
-    with np.errstate(over="ignore"):
-        for arr in shingles:
-            h = np.asarray(arr, dtype=np.int64).astype(np.uint64)
-            mixed = _A[:, None] * h[None, :] + _B[:, None]
-            out.append(mixed.min(axis=1).astype(np.int64))
-    return pd.Series(out)
+
+@F.arrow_udf(SKETCH)
+def sketch(words: pa.Array) -> pa.Array:
+    """Digest and size of each row's shingle set, and a hash of each band of its MinHash signature."""
+    keys, sizes, bands = [], [], []
+    for shingles in _each(words):
+        keys.append(blake2b(shingles, digest_size=16).digest())
+        sizes.append(len(shingles))
+        least = np.full(len(_A), 2**64 - 1, np.uint64)
+        for part in np.array_split(shingles, len(shingles) // 4_096 + 1):
+            least = np.minimum(least, (_A[:, None] * part + _B[:, None]).min(axis=1, initial=2**64 - 1))
+        folded = np.arange(BANDS, dtype=np.uint64)
+        for row in least.reshape(BANDS, ROWS_PER_BAND).T:
+            folded = (folded ^ row) * _FOLD
+            folded ^= folded >> np.uint64(32)
+        bands.append(folded.view(np.int64))
+    columns = [pa.array(keys, pa.binary()), pa.array(sizes, pa.int32()), pa.array(bands, pa.list_(pa.int64()))]
+    return pa.StructArray.from_arrays(columns, ["set_key", "size", "bands"])
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """Spread CPU-heavy rows over at least one partition per core (AQE sizes by bytes only)."""
-    spark = df.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n, "id")
+    """``df`` over at least one partition per core: a table of few files would leave cores idle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
-def shingle_sets(raw: DataFrame) -> DataFrame:
-    """``(id, sh, set_key)`` for postings with at least five words; ``set_key`` names the exact set."""
-    docs = distinct_postings(raw.where(F.col("description").isNotNull()), "description")
-    sets = _spread(docs).select("id", shingle_hashes("description").alias("sh")).where(F.size("sh") > 0)
-    key = F.concat_ws(":", F.size("sh").cast("string"), F.xxhash64("sh").cast("string"), F.xxhash64(F.lit(1), "sh").cast("string"))
-    return sets.withColumn("set_key", key)
+def pairs_within(rows: DataFrame, group: str, item: str, block_rows: int = PAIR_BLOCK_ROWS) -> DataFrame:
+    """Every pair of rows of one ``group`` as structs ``a`` and ``b`` with ``a.item < b.item``.
+
+    A group of more than ``block_rows`` rows is cut into blocks, and each two
+    blocks meet in a task of their own, so no task holds a whole large group.
+    """
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    dealt = rows.join(sizes.select(group, F.ceil(F.col("_rows") / block_rows).cast("int").alias("_blocks")), group)
+    own = F.pmod(F.xxhash64(item), F.col("_blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    row = F.struct(*[c for c in rows.columns if c != group])
+    a = dealt.select(group, own.alias("_row"), every.alias("_column"), row.alias("a"))
+    b = dealt.select(group, every.alias("_row"), own.alias("_column"), row.alias("b"))
+    return a.join(b, [group, "_row", "_column"]).where(F.col(f"a.{item}") < F.col(f"b.{item}")).select("a", "b")
 
 
-def near_duplicate_descriptions(raw: DataFrame, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_descriptions(raw: DataFrame, threshold: float = 0.8, block_rows: int = PAIR_BLOCK_ROWS) -> DataFrame:
     """Pairs ``id_a < id_b`` whose descriptions' shingle sets have Jaccard index >= ``threshold``."""
-    work_dir(raw.sparkSession)
-    sets = shingle_sets(raw).checkpoint()
-    members = sets.select("set_key", "id")
-    distinct_sets = sets.groupBy("set_key").agg(F.first("sh").alias("sh"))
-    signed = (
-        distinct_sets.repartition(max(1, sets.rdd.getNumPartitions()), "set_key")
-        .select("set_key", minhash_signature("sh").alias("sig"))
-        .checkpoint()
-    )
-    bands = signed.select(
-        "set_key",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(BANDS - 1)),
-                lambda b: F.xxhash64(F.slice("sig", b * ROWS_PER_BAND + 1, ROWS_PER_BAND)),
-            )
-        ).alias("band", "bucket"),
-    )
-    a = bands.select(F.col("set_key").alias("ka"), "band", "bucket")
-    b = bands.select(F.col("set_key").alias("kb"), "band", "bucket")
-    candidates = a.join(b, ["band", "bucket"]).where(F.col("ka") < F.col("kb")).select("ka", "kb").distinct()
-    sa = distinct_sets.select(F.col("set_key").alias("ka"), F.col("sh").alias("sa"))
-    sb = distinct_sets.select(F.col("set_key").alias("kb"), F.col("sh").alias("sb"))
-    inter = F.size(F.array_intersect("sa", "sb"))
+    described = raw.select("id", "description").where("id IS NOT NULL AND description IS NOT NULL")
+    sketched = _spread(described).select("id", sketch(word_hashes("description")).alias("s"))
+    # Filtered only once written: a filter on a sketch before that would have it worked out twice.
+    sketches = staged(sketched, "description-sketches").where("s.size > 0").select("id", "s.*")
+    members = sketches.select("set_key", "id").distinct()
+
+    banded = sketches.select("set_key", "size", F.explode("bands").alias("band")).distinct()
+    alike = F.least("a.size", "b.size") >= threshold * F.greatest("a.size", "b.size")  # or the index cannot reach it
+    met = pairs_within(banded, "band", "set_key", block_rows).where(alike)
+    candidates = staged(met.select(F.col("a.set_key").alias("ka"), F.col("b.set_key").alias("kb")).distinct(), "description-candidates")
+
+    wanted = candidates.select(F.explode(F.array("ka", "kb")).alias("set_key")).distinct()
+    heads = members.groupBy("set_key").agg(F.min("id").alias("id")).join(wanted, "set_key", "left_semi")
+    texts = described.join(heads, "id").dropDuplicates(["id"])
+    sets = staged(_spread(texts).select("set_key", shingle_hashes(word_hashes("description")).alias("sh")), "description-shingles")
+    shared = F.size(F.array_intersect("sa", "sb"))
     scored = (
-        candidates.join(sa, "ka")
-        .join(sb, "kb")
-        .select("ka", "kb", (inter / (F.size("sa") + F.size("sb") - inter)).alias("similarity"))
+        candidates.join(sets.select(F.col("set_key").alias("ka"), F.col("sh").alias("sa")), "ka")
+        .join(sets.select(F.col("set_key").alias("kb"), F.col("sh").alias("sb")), "kb")
+        .select("ka", "kb", (shared / (F.size("sa") + F.size("sb") - shared)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
-    ma = members.select(F.col("set_key").alias("ka"), F.col("id").alias("ia"))
-    mb = members.select(F.col("set_key").alias("kb"), F.col("id").alias("ib"))
-    across = scored.join(ma, "ka").join(mb, "kb").select(
-        F.least("ia", "ib").alias("id_a"), F.greatest("ia", "ib").alias("id_b"), "similarity"
-    )
-    within = (
-        members.alias("x")
-        .join(members.alias("y"), "set_key")
-        .where(F.col("x.id") < F.col("y.id"))
-        .select(F.col("x.id").alias("id_a"), F.col("y.id").alias("id_b"), F.lit(1.0).alias("similarity"))
+    across = (
+        scored.join(members.select(F.col("set_key").alias("ka"), F.col("id").alias("ia")), "ka")
+        .join(members.select(F.col("set_key").alias("kb"), F.col("id").alias("ib")), "kb")
+        .select(F.least("ia", "ib").alias("id_a"), F.greatest("ia", "ib").alias("id_b"), "similarity")
     )
-    return across.unionByName(within)
+    within = pairs_within(members, "set_key", "id", block_rows)
+    return across.unionByName(within.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), F.lit(1.0).alias("similarity")))
 
 
 MIN_SHARED_DESCRIPTION_CHARS = 200
