@@ -60,21 +60,23 @@ def test_a_new_checkpoint_never_mixes_with_old_batches(spark, data_dir, tmp_path
     assert sorted(map(tuple, counters.live_skill_demand(spark, root).collect()), key=repr) == before
 
 
-def test_stream_job_volume_equals_mart(spark, data_dir, duck, tmp_path):
+@pytest.mark.parametrize("merge_every", [counters.MERGE_EVERY, 2])
+def test_stream_job_volume_equals_mart(spark, data_dir, duck, tmp_path, merge_every):
     landing = _split(spark, data_dir, "raw_jobs", str(tmp_path / "landing"), parts=4)
     root = str(tmp_path / "state")
-    counters.stream_job_volume_into(spark, landing, root, str(tmp_path / "ck"))
+    counters.stream_job_volume_into(spark, landing, root, str(tmp_path / "ck"), merge_every=merge_every)
     _replay_last_batch(str(tmp_path / "ck"))
-    counters.stream_job_volume_into(spark, landing, root, str(tmp_path / "ck"))
+    counters.stream_job_volume_into(spark, landing, root, str(tmp_path / "ck"), merge_every=merge_every)
     assert_same(counters.live_job_volume(spark, root), duck, marts.JOB_VOLUME_SQL)
 
 
-def test_stream_skill_demand_equals_mart(spark, data_dir, duck, tmp_path):
+@pytest.mark.parametrize("merge_every", [counters.MERGE_EVERY, 2])
+def test_stream_skill_demand_equals_mart(spark, data_dir, duck, tmp_path, merge_every):
     landing = _split(spark, data_dir, "processed_jobs", str(tmp_path / "landing"), parts=3)
     root = str(tmp_path / "state")
-    counters.stream_skill_demand_into(spark, landing, root, str(tmp_path / "ck"))
+    counters.stream_skill_demand_into(spark, landing, root, str(tmp_path / "ck"), merge_every=merge_every)
     _replay_last_batch(str(tmp_path / "ck"))
-    counters.stream_skill_demand_into(spark, landing, root, str(tmp_path / "ck"))
+    counters.stream_skill_demand_into(spark, landing, root, str(tmp_path / "ck"), merge_every=merge_every)
     got = counters.live_skill_demand(spark, root)
     assert_same(got, duck, marts.SKILL_DEMAND_SQL)
 

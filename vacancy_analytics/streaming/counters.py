@@ -4,8 +4,8 @@ Both are stateful Structured Streaming queries: repeated ids are dropped by
 streaming deduplication and counts are kept by a streaming aggregation, so a
 micro-batch costs work in proportion to its own rows, not to the history.
 The state holds every id seen, on the executors' disks, and is checkpointed.
-Each micro-batch writes only the groups that it changed; readers take the last
-counts of each group.
+Each micro-batch writes only the groups that it changed, and now and then one
+writes all groups; readers take the last counts of each group since then.
 """
 
 from __future__ import annotations
@@ -18,19 +18,26 @@ from vacancy_analytics import schemas
 from vacancy_analytics.functions.ordering import sort_columns
 from vacancy_analytics.operators import marts
 from vacancy_analytics.session import new_run_dir, stateful_session
-from vacancy_analytics.streaming.common import file_stream, latest_groups, start_stream, write_batch
+from vacancy_analytics.streaming.common import file_stream, latest_groups, start_stream, write_changes
 
 JOB_VOLUME = T.StructType().add("date", "date").add("jobs_posted", "long").add("sponsoring_jobs", "long").add("non_sponsoring_jobs", "long")
 SKILL_COUNTS = T.StructType().add("skill", "string").add("job_count", "long")
+#: Micro-batches after which all groups are written anew.  A stream keeps the number it began with.
+MERGE_EVERY = 100
 
 
-def _keep_current(counts: DataFrame, root: str, checkpoint: str, every: str | None):
+def _keep_current(counts: DataFrame, schema: T.StructType, key: str, root: str, checkpoint: str, every: str | None, merge_every: int):
     """Write the groups that each micro-batch changes below ``root``."""
-    return start_stream(counts, lambda changed, batch: write_batch(changed, root, batch), checkpoint, root, every, "update")
+
+    def save(changed: DataFrame, batch: int) -> None:
+        write_changes(changed, root, batch, schema, key, merge_every)
+
+    return start_stream(counts, save, checkpoint, root, every, "update")
 
 
 def stream_job_volume_into(
-    spark: SparkSession, postings_path: str, root: str, checkpoint: str, max_files=1, every: str | None = None
+    spark: SparkSession, postings_path: str, root: str, checkpoint: str, max_files=1, every: str | None = None,
+    merge_every: int = MERGE_EVERY,
 ):
     """Keep the job-volume counts under ``root`` current while postings stream in (read by ``live_job_volume``).
 
@@ -51,7 +58,7 @@ def stream_job_volume_into(
             F.count_if(~flag).alias("non_sponsoring_jobs"),
         )
     )
-    return _keep_current(counts, root, checkpoint, every)
+    return _keep_current(counts, JOB_VOLUME, "date", root, checkpoint, every, merge_every)
 
 
 def live_job_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +74,8 @@ def stream_job_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_skill_demand_into(
-    spark: SparkSession, extractions_path: str, root: str, checkpoint: str, max_files=1, every: str | None = None
+    spark: SparkSession, extractions_path: str, root: str, checkpoint: str, max_files=1, every: str | None = None,
+    merge_every: int = MERGE_EVERY,
 ):
     """Keep per-skill mention counts under ``root`` current while extractions stream in (read by ``live_skill_demand``).
 
@@ -83,7 +91,7 @@ def stream_skill_demand_into(
         .groupBy("skill")
         .agg(F.count(F.lit(1)).alias("job_count"))
     )
-    return _keep_current(counts, root, checkpoint, every)
+    return _keep_current(counts, SKILL_COUNTS, "skill", root, checkpoint, every, merge_every)
 
 
 def live_skill_demand(spark: SparkSession, root: str) -> DataFrame:
