@@ -50,11 +50,12 @@ def groups_by_brute_force(prints, distance):
 
 
 @pytest.mark.parametrize("digest", [exact_dedup.sha256_hex, lambda text: F.length(text).cast("string")])
-def test_equal_texts_are_found_whatever_the_digest(spark, digest):
-    """A digest that many different texts share gives the same groups as a strong one."""
+@pytest.mark.parametrize("common_share", [exact_dedup.COMMON_SHARE, 8, 1])
+def test_equal_texts_are_found_whatever_the_digest(spark, digest, common_share):
+    """A digest that many different texts share gives the same groups as a strong one, and common groups the same as others."""
     docs = numbered(spark.createDataFrame(made_up_rows(), "doc_id long, text string"))
     texts = {r[ROW]: r["text"] for r in docs.collect()}
-    found = exact_dedup.find_copies(docs, digest).collect()
+    found = exact_dedup.find_copies(docs, digest, common_share).collect()
     assert len(found) == len(texts)
     members = {}
     for r in found:

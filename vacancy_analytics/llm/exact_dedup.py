@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from vacancy_analytics.llm.texts import ROW, chosen, numbered
 from vacancy_analytics.session import new_run_dir, staged, stateful_session
 
+#: A group with more than one in this many rows is common; so there are fewer common groups than this.
+COMMON_SHARE = 10_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -34,7 +36,7 @@ def sha256_hex(text: Column) -> Column:
 
 
 def _fold_into_state(entries: DataFrame, folder: str) -> DataFrame:
-    """``(digest, size, last)`` of all ``entries``, folded into RocksDB state as a stream.
+    """``(digest, size, last)`` as each micro-batch left them, with all ``entries`` folded into RocksDB state as a stream.
 
     ``last`` is the greatest ``(doc_id, row)``.  State never expires, and a
     stream that is started again on the same ``folder`` goes on from there.
@@ -50,11 +52,25 @@ def _fold_into_state(entries: DataFrame, folder: str) -> DataFrame:
 
     query = state.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", f"{folder}/state")
     query.trigger(availableNow=True).start().awaitTermination()
-    saved = spark.read.schema(state.schema).parquet(totals)
-    return saved.groupBy("digest").agg(F.max("size").alias("size"), F.max("last").alias("last"))
+    return spark.read.schema(state.schema).parquet(totals)
 
 
-def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256_hex) -> DataFrame:
+def _with_state(arrived: DataFrame, saved: DataFrame, common_share: int) -> DataFrame:
+    """``arrived`` entries with their digest's newest ``size`` and ``last``.
+
+    The rows of common groups stay where they are and get theirs by broadcast, so that
+    no task gathers a group; fewer than ``common_share`` groups can be that large.
+    """
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("digest").agg(F.max("size").alias("size"), F.max("last").alias("last"))
+
+    common = newest(saved.where(F.col("size") > arrived.count() / common_share))
+    others = arrived.join(F.broadcast(common.select("digest")), "digest", "left_anti")
+    return arrived.join(F.broadcast(common), "digest").unionByName(others.join(newest(saved), "digest"))
+
+
+def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256_hex, common_share: int = COMMON_SHARE) -> DataFrame:
     """Which document of each group of equal texts stays, for every row of ``docs``.
 
     ``docs`` has a locator for each row: a unique value that is the same in every
@@ -68,9 +84,9 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256_hex
     spark = docs.sparkSession
     folder = new_run_dir(spark, "exact-dedup")
     entries = docs.select(ROW, "doc_id", digest(normalised("text")).alias("digest"))
-    state = _fold_into_state(entries, folder)
+    saved = _fold_into_state(entries, folder)
     arrived = spark.read.schema(entries.schema).parquet(f"{folder}/arriving")
-    seen = arrived.join(state, "digest").select(ROW, "doc_id", "digest", "size", "last")
+    seen = _with_state(arrived, saved, common_share).select(ROW, "doc_id", "digest", "size", "last")
 
     # Only the texts behind digests that were met again are read a second time.  They are found by
     # locator, which no group of copies shares, and fold to one least and one greatest text in every task.
