@@ -73,6 +73,17 @@ def test_context_changes_what_a_term_weighs():
     assert model.clauses("a patio without words") == 0
 
 
+def test_terms_behind_elided_words_count():
+    """French sentences made up to hold insults and threats behind an apostrophe."""
+    model = toxicity.ToxicityModel({"idiot": 3.0, "égorger": 2.0, "crétin": 1.0})
+    assert model.clauses("Espèce d'idiot") == model.clauses("Espèce de idiot") == 3.0
+    assert model.clauses("Je vais t'égorger") == pytest.approx(2.0 * np.exp(0.8))
+    assert model.clauses("Il va n'égorger personne") == model.clauses("Il va ne égorger personne")
+    assert model.clauses("L'idiot et crétin") == model.clauses("Le idiot et crétin") == 4.0
+    learned = toxicity.ToxicityModel({"idiot": 3.0, "d'idi*": 2.0})
+    assert learned.clauses("Espèce d'idiot") == 3.0
+
+
 def test_composition_equals_running_one_machine_after_the_other():
     parts = (toxicity.NEGATION, toxicity.REPORTED, toxicity.AIMED, toxicity.SEVERITY)
     rng = np.random.default_rng(2)

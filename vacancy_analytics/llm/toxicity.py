@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import deque
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -38,8 +39,8 @@ LEAST_DOCS, BEGINNINGS = 3, range(4, 8)
 _INSULTS = "idiot idiots moron morons imbecile stupid dumbass bastard idiote crétin connard imbécile dummkopf arschloch vollidiot idiota imbécil estúpido".split()
 _THREATS = "murder strangle massacre égorger étrangler umbringen erwürgen matarte matarlos".split()
 _CUES = {
-    "target": "you your you're he she they them tu toi vous ton votre il elle ils du dich dir ihr euch er sie tú usted ustedes ellos él ella".split(),
-    "negation": "not no never isn't aren't don't without ne pas jamais sans nicht kein keine nie ohne nunca sin".split(),
+    "target": "you your you're he she they them tu t' toi vous ton votre il elle ils du dich dir ihr euch er sie tú usted ustedes ellos él ella".split(),
+    "negation": "not no never isn't aren't don't without ne n' pas jamais sans nicht kein keine nie ohne nunca sin".split(),
     "report": "said says wrote called quoted claimed dit écrit appelé sagte schrieb nannte dijo escribió llamó".split(),
 }
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
@@ -157,9 +158,21 @@ class ToxicityModel:
         for clause, starts in by_clause.items():
             a = cuts[clause - 1] + 1 if clause else 0
             b = cuts[clause] if clause < len(cuts) else len(text)
-            words = _WORD.finditer(text, a, b)
-            symbols = [found[m.start()][1] if m.start() in found else _cues().get(m[0], "word") for m in words]
-            total += sum(found[s][0] * w for s, w in zip(sorted(starts), grammar().weigh(symbols)))
+            symbols, strengths, inside = [], [], deque(sorted(starts))
+            for word in _WORD.finditer(text, a, b):
+                # An elided word is written with the next one ("t'égorger"), so a term may begin inside.
+                here = []
+                while inside and inside[0] < word.end():
+                    here.append(inside.popleft())
+                if not here:
+                    symbols.append(_cues().get(word[0], "word"))
+                    continue
+                term = max(here, key=found.__getitem__)
+                if term > word.start():
+                    symbols.append(_cues().get(text[word.start() : term], "word"))
+                symbols.append(found[term][1])
+                strengths.append(found[term][0])
+            total += sum(s * w for s, w in zip(strengths, grammar().weigh(symbols), strict=True))
         return total
 
     def score(self, text: str | None) -> float:
