@@ -85,3 +85,19 @@ def test_fewer_candidates_than_asked_for(spark):
     got = neighbours.nearest(table.where("vec_id = 50"), table)
     assert sorted((r["rank"], r["vec_id"]) for r in got.collect()) == [(1, 1), (2, 2)]
     assert neighbours.nearest(table.limit(0), table).count() == 0
+
+
+@pytest.mark.parametrize("step", [4, 1_024])
+def test_an_id_with_several_vectors_takes_one_place(monkeypatch, step):
+    monkeypatch.setattr(neighbours, "STEP", step)
+    rng = np.random.default_rng(3)
+    ids = rng.permutation(np.concatenate([np.arange(1, 40), np.full(30, 7), np.full(9, 8)]))
+    vectors, queries = rng.normal(size=(len(ids), 8)), rng.normal(size=(6, 8))
+    vectors[ids == 7] = queries[0] + rng.normal(size=(31, 8)) / 10  # all nearer to the first query than the rest
+    got = sorted(neighbours.best_of_tile(np.arange(100, 106), queries, ids, vectors, 5))
+    want = []
+    for query, a in zip(range(100, 106), queries):
+        cosines = vectors @ a / np.linalg.norm(vectors, axis=1) / np.linalg.norm(a)
+        best = sorted(((cosines[ids == i].max(), i) for i in set(ids)), reverse=True)[:5]
+        want += [(query, i, pytest.approx(score)) for score, i in best]
+    assert got == sorted(want, key=lambda r: r[:2])

@@ -49,8 +49,21 @@ def exact_cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
 
 
+def best_of_each_id(query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """Places of the best ``score`` of each pair of query and id."""
+    order = np.lexsort((-score, ids, query))
+    first = np.ones(len(order), bool)
+    first[1:] = (np.diff(query[order]) != 0) | (np.diff(ids[order]) != 0)
+    return order[first]
+
+
 def best_of_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[int, int, float]]:
-    """``(query, candidate, cosine)`` of each query's ``k`` nearest candidates; ties go to the smaller id."""
+    """``(query, candidate, cosine)`` of each query's ``k`` nearest candidates; ties go to the smaller id.
+
+    An id with several vectors is one candidate, as near as the nearest of them.
+    """
+    by_id = np.argsort(ids, kind="stable")
+    ids, vectors = ids[by_id], vectors[by_id]
     heaps: list[list[tuple[float, int]]] = [[] for _ in query_ids]
     small, large = Rounded(queries), Rounded(vectors)
     floor = np.full(len(query_ids), -np.inf)  # the worst cosine in a full heap
@@ -58,9 +71,12 @@ def best_of_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
         rows = slice(first, first + STEP)
         near, off = small.cosines(large, rows)
         others = query_ids[:, None] != ids[None, rows]
+        starts = np.flatnonzero(np.diff(ids[rows], prepend=ids[first] - 1))
         sure = np.where(others, near - off, -np.inf)
+        if len(starts) < sure.shape[1]:
+            sure = np.maximum.reduceat(sure, starts, axis=1)
         if sure.shape[1] > k:
-            # The k-th largest cosine that is certain within this step rules out whatever cannot reach it.
+            # The k-th largest cosine of different ids that is certain within this step rules out whatever cannot reach it.
             floor_here = np.maximum(floor, np.partition(sure, -k, axis=1)[:, -k])
         else:
             floor_here = floor
@@ -68,11 +84,18 @@ def best_of_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
         for part in range(0, len(at), 65_536):
             q, c = at[part : part + 65_536], first + column[part : part + 65_536]
             score = exact_cosines(queries[q], vectors[c])
+            best = best_of_each_id(q, ids[c], score)
+            q, c, score = q[best], c[best], score[best]
             order = np.lexsort((ids[c], -score, q))
             rank = np.arange(len(order)) - np.searchsorted(q[order], q[order])
             for i in order[rank < k]:
                 heap, entry = heaps[q[i]], (score[i], -ids[c[i]])
-                if len(heap) < k:
+                # Vectors of one id follow each other, but may be spread over steps and parts.
+                held = next((n for n, (_, other) in enumerate(heap) if other == entry[1]), None)
+                if held is not None:
+                    heap[held] = max(heap[held], entry)
+                    heapq.heapify(heap)
+                elif len(heap) < k:
                     heapq.heappush(heap, entry)
                 else:
                     heapq.heappushpop(heap, entry)
@@ -88,7 +111,8 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, query_rows: i
     Both tables have ``vec_id`` and ``embedding``.  A query's own id is no candidate
     for it; ties go to the smaller id.  Rows whose id is null or whose vector is null, empty,
     zero, or holds a null or non-finite number take no part, nor do candidates of
-    another length than the query.  Rows that repeat an id and vector count once.
+    another length than the query.  Rows that repeat an id and vector count once,
+    and an id with several vectors is as near as the nearest of them.
     Other columns are ignored.
     """
 
