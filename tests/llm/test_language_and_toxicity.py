@@ -109,3 +109,19 @@ def test_toxicity_of_odd_rows(spark):
         scores = [r[0] for r in docs.select(toxicity.toxicity("text", model)).collect()]
         assert scores[0] == scores[1] < 0.5 < scores[2] <= 1
         assert sorted(r["doc_id"] for r in toxicity.drop_toxic(docs, model).collect()) == [1, 2]
+
+
+def test_only_copies_count_as_one_text(spark):
+    """Texts made up to be short, with "zorgle" as their insult."""
+    texts = [(f"zorgle {chr(97 + i % 26)}{chr(97 + i // 26)}", 1) for i in range(40)] + [(f"pleasant {chr(97 + i % 26)}{chr(97 + i // 26)}", 0) for i in range(200)]
+    texts += [("blimped all over again", 1)] * 40
+    rows = spark.createDataFrame([(i, *r) for i, r in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(rows, rows.select("doc_id", "toxic"))
+    assert model.clauses("zorgle") > 0 == model.clauses("blimped")
+
+
+def test_texts_that_share_a_passage_are_not_copies():
+    passage = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(40))
+    texts = [f"{passage} " + " ".join(f"{chr(97 + n % 26)}{chr(97 + i % 26)}{chr(97 + i // 26)}x" for i in range(80)) for n in range(26)]
+    assert len({tuple(toxicity.outline(t)) for t in texts}) > 20
+    assert toxicity.outline(texts[0]) == toxicity.outline(texts[0].upper())

@@ -21,7 +21,7 @@ from collections import deque
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
-from zlib import crc32
+from hashlib import blake2b
 
 import ahocorasick
 import numpy as np
@@ -183,6 +183,18 @@ def _beginnings(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in BEGINNINGS if n <= len(word))]
 
 
+def outline(text: str) -> list[int]:
+    """The least of the word triples' hashes, by three independent hashes.
+
+    Two texts agree in all three with the cube of the share of triples that they
+    have in common.  A text without triples is hashed whole.
+    """
+    words = _WORD.findall(text.lower())
+    triples = {*map(" ".join, zip(words, words[1:], words[2:]))} or {text}
+    hashes = b"".join(blake2b(t.encode("utf-8", "surrogatepass"), digest_size=24).digest() for t in triples)
+    return np.frombuffer(hashes, np.int64).reshape(-1, 3).min(axis=0).tolist()
+
+
 def choose_terms(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
     """Terms whose documents are toxic more often than chance explains, with their log odds.
 
@@ -240,13 +252,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
         words = ({*_WORD.findall((t.as_py() or "").lower())} for t in texts)
         return pa.array([sorted({b for w in own for b in _beginnings(w)}) for own in words], pa.list_(pa.string()))
 
-    @F.arrow_udf("long")
-    def outline(texts: pa.Array) -> pa.Array:
-        words = (_WORD.findall((t.as_py() or "").lower()) for t in texts)
-        return pa.array([min(map(crc32, map(str.encode, map(" ".join, zip(w, w[1:], w[2:])))), default=-1) for w in words], pa.int64())
+    @F.arrow_udf("array<long>")
+    def outlines(texts: pa.Array) -> pa.Array:
+        return pa.array([outline(t.as_py() or "") for t in texts], pa.list_(pa.int64()))
 
-    # Exact and near copies of one text, which mostly share the least hash of their word triples, are one piece of evidence.
-    told = sample.groupBy(outline("text").alias("outline")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
+    # Copies of one text, and most near copies, are one piece of evidence for each label they have.
+    told = sample.groupBy(outlines("text").alias("outline"), "toxic").agg(F.first("text").alias("text"))
     sizes = {r["toxic"]: r["count"] for r in told.groupBy("toxic").count().collect()}
     met = told.select(F.explode(candidates("text")).alias("term"), F.col("toxic").cast("int").alias("toxic"))
     counted = met.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
