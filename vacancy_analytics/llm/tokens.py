@@ -24,6 +24,8 @@ BATCH_BYTES = 1 << 20
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Such words never reach over a space that follows a letter, so a text may be parted before it.
 _SAFE_CUT = re.compile(r"(?<=[A-Za-z]) ")
+# The word pattern tries every length of a run of white space, and gives up on runs of about a million characters.
+_LONG_BLANK = re.compile(r"(?<!\s)\s{100000}")
 
 
 def vocabulary_path(name: str) -> str:
@@ -67,15 +69,25 @@ def encoder(path: str) -> tuple[Callable[[list[str]], list[np.ndarray]], bool]:
     if path.endswith(".model"):
         pieces = sentencepiece.SentencePieceProcessor(model_file=path)
         return lambda texts: [np.array(ids, np.uint32) for ids in pieces.encode(texts, num_threads=1)], False
-    with open(path, encoding="utf-8") as file:
-        fast = _byte_level(json.load(file))
-    if fast:
-        return lambda texts: [fast.encode_to_numpy(t, allowed_special="all") for t in texts], True
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
     plain = tokenizers.Tokenizer.from_file(path)
     plain.no_truncation()
     plain.no_padding()
-    return lambda texts: [np.array(e.ids, np.uint32) for e in plain.encode_batch_fast(texts, add_special_tokens=False)], False
+
+    def by_library(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in plain.encode_batch_fast(texts, add_special_tokens=False)]
+
+    with open(path, encoding="utf-8") as file:
+        fast = _byte_level(json.load(file))
+    if not fast:
+        return by_library, False
+
+    def by_ranks(texts: list[str]) -> list[np.ndarray]:
+        if any(_LONG_BLANK.search(t) for t in texts):
+            return [by_library([t])[0] if _LONG_BLANK.search(t) else by_ranks([t])[0] for t in texts]
+        return [np.array(ids, np.uint32) for ids in fast.encode_batch(texts, num_threads=1, allowed_special="all")]
+
+    return by_ranks, True
 
 
 def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
@@ -95,7 +107,7 @@ def encoded(texts: Iterator[str], path: str) -> Iterator[tuple[int, np.ndarray]]
         for part in parts(text) if may_part else (text,):
             held.append(part)
             owners.append(i)
-            size += len(part)
+            size += len(part) if part.isascii() else len(part.encode())
             if size >= BATCH_BYTES:
                 yield from zip(owners, encode(held))
                 held, owners, size = [], [], 0
