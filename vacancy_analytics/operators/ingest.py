@@ -166,7 +166,7 @@ def new_sponsor_jobs(responses: DataFrame, details: DataFrame, stored: DataFrame
     winners = winning_hits(responses, stored, prefix)
     told = details.where("status = 200").join(winners.select("jobId"), "jobId", "left_semi")
     mentions = told.groupBy("jobId").agg(F.max(F.coalesce(F.col("jobDescription").rlike(VISA_MENTION), F.lit(False))).alias("_told"))
-    flagged = match_flags(winners.withColumn("company", F.col("employerName")), register_keys(current_register(register)))
+    flagged = match_flags(winners.withColumn("company", clean_text("employerName")), register_keys(current_register(register)))
     found = flagged.join(mentions, "jobId", "left").select(
         "url",
         clean_text("jobTitle").alias("title"),
