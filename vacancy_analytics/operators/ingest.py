@@ -13,14 +13,17 @@ Rules of one run:
 The first hit per URL is a ``min_by`` aggregate, which combines map-side, so
 a URL listed under many keywords or days never gathers in one task.  Stored
 URLs are found by joining the store's URL column with the candidate URLs;
-adaptive execution picks the join from their sizes at run time.
+adaptive execution picks the join from their sizes at run time.  For a small
+batch the scan itself looks for its URLs, so that files and row groups whose
+Bloom filters rule them out are never read.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancy_analytics.functions.dates import timestamp_literal
@@ -47,10 +50,25 @@ def candidate_hits(responses: DataFrame, prefix: str = POSTING_URL_PREFIX) -> Da
     return search_hits(responses).where(F.col("jobId").isNotNull()).withColumn("url", posting_url("jobId", prefix))
 
 
+#: Rows of a batch up to which its URLs are written into the scan of the store.
+LOOKUP_URLS = 100
+
+
+def is_one_of(column: str, values: list[str]) -> Column:
+    """Whether ``column`` has one of ``values``, as single comparisons: only these reach a file's Bloom filters in any number."""
+    tests = [F.col(column) == v for v in values] or [F.lit(False)]
+    while len(tests) > 1:  # in pairs, so that the expression stays flat
+        tests = [reduce(Column.__or__, tests[i : i + 2]) for i in range(0, len(tests), 2)]
+    return tests[0]
+
+
 def stored_urls_among(stored: DataFrame, urls: DataFrame) -> DataFrame:
     """The URLs of ``urls`` (column ``url``) already present in ``stored``."""
     wanted = urls.select(F.col("url").alias("_u")).distinct()
     s = stored.select(F.col("url").alias("_s")).where(F.col("_s").isNotNull())
+    few = urls.select("url").limit(LOOKUP_URLS + 1).collect()
+    if len(few) <= LOOKUP_URLS:
+        s = s.where(is_one_of("_s", sorted({r["url"] for r in few} - {None})))
     return s.join(wanted, F.col("_s") == F.col("_u"), "inner").select(F.col("_u").alias("url")).distinct()
 
 
@@ -150,8 +168,8 @@ def with_unused_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
     rows = staged(rows.withColumn("_row", F.monotonically_increasing_id()), "new-ids")
     for draw in count():
         drawn = rows.withColumn("id", F.xxhash64(F.lit("posting"), F.lit(draw), "_row"))
-        taken = drawn.select("id").unionByName(stored.select("id").distinct()).groupBy("id").count().where("count > 1")
-        if drawn.join(taken, "id", "left_semi").isEmpty():
+        repeated = drawn.groupBy("id").count().where("count > 1")
+        if repeated.isEmpty() and drawn.join(stored.select("id"), "id", "left_semi").isEmpty():
             return drawn.drop("_row")
 
 

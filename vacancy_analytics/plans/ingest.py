@@ -2,7 +2,7 @@
 
 The run's new postings are staged in the run folder first; the per-keyword
 summary is counted from the staged batch, which is then appended to the
-postings store partitioned by scrape date.  Rerunning a day with the same
+postings store.  Rerunning a day with the same
 inputs stores nothing new, because every URL it would add is already stored.
 """
 

@@ -6,7 +6,8 @@ Each stored table is the union of its base copy and the files appended under
 the root, so jobs never rewrite data they read:
 
 * ``raw_jobs/``           postings, appended one ``batch=<time-ordered name>`` folder per
-                          append, each partitioned by ``scraped_date``
+                          append, in few files that each cover some months and have
+                          Bloom filters on ``url``
 * ``raw_jobs_compacted/`` published compacted copies of all postings; each version
                           records the last append batch it covers, and readers add
                           only the batches appended after it
@@ -161,12 +162,19 @@ class Warehouse:
         return self._read("sponsor_register", schemas.SPONSOR_REGISTER)
 
     def append_postings(self, postings: DataFrame) -> None:
+        """Store new postings.
+
+        Rows are dealt out by month: small months share a file and large ones are
+        split, so the number of files follows the amount of data, not the dates.
+        Within a file they lie in the order of ``scraped_at``, by which scans skip row groups.
+        """
         cols = schemas.RAW_JOBS.fieldNames()
         out = postings.select(
             *[F.col(c) if c in postings.columns else F.lit(None).cast(schemas.RAW_JOBS[c].dataType).alias(c) for c in cols]
-        ).withColumn("scraped_date", F.to_date("scraped_at"))
+        )
+        by_month = out.withColumn("_month", F.trunc("scraped_at", "month")).hint("rebalance", "_month").sortWithinPartitions("scraped_at")
         batch = new_version_name().replace("v=", "batch=", 1)
-        append(out, f"{self.path('raw_jobs')}/{batch}", ["scraped_date"])
+        append(by_month.drop("_month"), f"{self.path('raw_jobs')}/{batch}", looked_up_by="url")
 
     def append_extractions(self, rows: DataFrame) -> None:
         append(rows.select(*schemas.PROCESSED_JOBS.fieldNames()), self.path("processed_jobs"))

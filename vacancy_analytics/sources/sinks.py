@@ -92,11 +92,14 @@ def read_published(spark: SparkSession, root: str, name: str, schema=None) -> Da
     return reader.parquet(f"{version}/{name}")
 
 
-def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to an append-only Parquet store."""
+def append(df: DataFrame, path: str, looked_up_by: str | None = None) -> None:
+    """Append rows to an append-only Parquet store.
+
+    The column ``looked_up_by`` gets Bloom filters, sized by the values that each row group has.
+    """
     writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    if looked_up_by:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{looked_up_by}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
     writer.parquet(path)
 
 
