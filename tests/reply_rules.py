@@ -32,9 +32,7 @@ def _number(v):
     else:
         raise Reject
     r = int(d.quantize(Decimal(1), rounding=ROUND_HALF_UP))
-    if not INT_MIN <= r <= INT_MAX:
-        raise Reject
-    return r
+    return r if INT_MIN <= r <= INT_MAX else None
 
 
 def _label(v):

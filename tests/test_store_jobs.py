@@ -1,8 +1,8 @@
 """Jobs that append to the store: model runs, inserts, merges and replies that land in any order."""
 
 import datetime as dt
-import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, duck_for
@@ -95,6 +95,19 @@ def test_new_sponsor_jobs_are_new_and_flagged(spark, data_dir):
 def test_models_can_be_read_by_name(spark, small_dir, tmp_path):
     report = {r["model"]: r for r in mart_jobs.build_and_test_models(spark, small_dir, str(tmp_path)).collect()}
     assert list(report) == list(mart_jobs.MODEL_KEYS)
-    assert report["salary_by_seniority"]["row_count"] == spark.sql("SELECT DISTINCT seniority FROM salary_bands").count()
+    other = spark.newSession()
+    assert report["salary_by_seniority"]["row_count"] == other.sql("SELECT DISTINCT seniority FROM analytics.salary_bands").count()
     assert report["job_volume"]["repeated_keys"] == 0
-    assert os.listdir(tmp_path)
+
+
+def test_a_failed_rebuild_leaves_the_named_marts(spark, small_dir, odd_dir, tmp_path, monkeypatch):
+    mart_jobs.build_and_test_models(spark, small_dir, str(tmp_path), "kept")
+    before = sorted(map(str, spark.table("kept.job_volume").collect()))
+    with monkeypatch.context() as broken:
+        broken.setattr(mart_jobs.marts, "job_volume", lambda raw: raw.select(F.raise_error(F.lit("made up")).alias("date")))
+        with pytest.raises(Exception, match="made up"):
+            mart_jobs.build_and_test_models(spark, odd_dir, str(tmp_path), "kept")
+    assert before == sorted(map(str, spark.newSession().table("kept.job_volume").collect()))
+    mart_jobs.build_and_test_models(spark, odd_dir, str(tmp_path), "kept")
+    after = sorted(map(str, spark.newSession().table("kept.job_volume").collect()))
+    assert after == sorted(map(str, marts.job_volume(read_table(spark, odd_dir, "raw_jobs")).collect())) != before

@@ -1,10 +1,11 @@
 """Streams over landed files equal the batch results; restarts and replays change nothing."""
 
+import datetime as dt
 import os
 
 import pytest
 
-from tests.conftest import assert_same
+from tests.conftest import assert_same, duck_for
 
 from vacancy_analytics import schemas
 from vacancy_analytics.operators import extraction as X
@@ -12,7 +13,7 @@ from vacancy_analytics.operators import ingest as I
 from vacancy_analytics.operators import marts, sponsors
 from vacancy_analytics.plans.store import Warehouse
 from vacancy_analytics.sources.tables import read_table
-from vacancy_analytics.streaming import counters, extractions, postings, register_flags
+from vacancy_analytics.streaming import counters, extractions, late_details, postings, register_flags
 
 
 def _replay_last_batch(checkpoint):
@@ -150,3 +151,40 @@ def test_continuous_trigger_runs_until_stopped(spark, data_dir, tmp_path):
     total = counters.live_skill_demand(spark, root).groupBy().sum("job_count").first()[0]
     want = read_table(spark, data_dir, "processed_jobs").selectExpr("explode(skills)").count()
     assert total == want
+
+
+def test_bands_do_not_depend_on_what_arrives_first(spark, odd_dir, tmp_path):
+    """Extractions land before their postings, files land twice, and the stream starts again in between."""
+    postings, extractions = str(tmp_path / "postings"), str(tmp_path / "extractions")
+    raw, processed = read_table(spark, odd_dir, "raw_jobs"), read_table(spark, odd_dir, "processed_jobs")
+    processed.coalesce(1).write.parquet(f"{extractions}/part=0")
+    raw.where("id % 2 = 0").coalesce(1).write.parquet(f"{postings}/part=0")
+    for part in (1, 2):
+        counters.stream_salary_bands_into(spark, f"{postings}/*", f"{extractions}/*", str(tmp_path / "sums"), str(tmp_path / "ck"), merge_every=2)
+        raw.where("id % 3 > 0 OR id % 2 = 1").coalesce(1).write.parquet(f"{postings}/part={part}")
+        processed.where("id % 2 = 0").coalesce(1).write.parquet(f"{extractions}/part={part}")
+    counters.stream_salary_bands_into(spark, f"{postings}/*", f"{extractions}/*", str(tmp_path / "sums"), str(tmp_path / "ck"), merge_every=2)
+    assert_same(counters.live_salary_bands(spark, str(tmp_path / "sums")), duck_for(odd_dir), marts.SALARY_BANDS_SQL)
+
+
+def test_late_details_reach_their_posting_once(spark, tmp_path):
+    """Made-up hits and details, by the day on which they land; the stream starts again after each day."""
+    day = lambda n, hour=12: dt.datetime(2026, 1, 1 + n, hour)
+    hit = lambda job: (job, f"job {job}", "firm", None, None, None, None)
+    hits = {0: [1, 2, 3, 4], 1: [2, 5], 5: [1, 6]}
+    details = {0: [(4, "early", 1)], 2: [(1, "in time", 13), (1, "at once, but greater", 13), (9, "no hit", 13)], 4: [(2, "too late", 13), (5, "just in time", 12)], 6: [(3, "much too late", 1)]}
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    run = lambda: late_details.stream_late_details_into(wh, f"{tmp_path}/hits/*", f"{tmp_path}/details/*", str(tmp_path / "waiting"), str(tmp_path / "ck"))
+    for n in range(7):
+        rows = [(n, "k", "UK", 200, day(n), [hit(j) for j in hits.get(n, [])])]
+        spark.createDataFrame(rows, schemas.SEARCH_RESPONSES).coalesce(1).write.parquet(f"{tmp_path}/hits/day={n}")
+        told = [(job, 200, day(n, hour), text) for job, text, hour in details.get(n, [])] + [(3, 200, day(n), "\0"), (3, 404, day(n), None)]
+        spark.createDataFrame(told, schemas.JOB_DETAILS).coalesce(1).write.parquet(f"{tmp_path}/details/day={n}")
+        if n in (0, 2, 6):
+            run()
+    before = wh.stored_postings().count()
+    late_details.store_waiting(wh, str(tmp_path / "waiting"))
+    late_details.store_waiting(wh, str(tmp_path / "waiting"))
+    got = sorted((int(r["url"].rsplit("/")[-1]), r["scraped_at"], r["description"]) for r in wh.stored_postings().collect())
+    assert got == [(1, day(0), "at once, but greater"), (2, day(0), ""), (3, day(0), ""), (4, day(0), "early"), (5, day(1), "just in time"), (6, day(5), "")]
+    assert before == 5

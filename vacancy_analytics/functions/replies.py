@@ -113,7 +113,8 @@ def parse_stages(df: DataFrame, reply: str = "reply", error: str = "error") -> D
         )
         d, num, zero = F.col(f"_d_{name}"), F.col(f"_n_{name}"), F.col(f"_z_{name}")
         rounded = F.round(d, 0).try_cast("int")
-        oks.append(_absent(v) | zero | (num & rounded.isNotNull()))
+        # A number that no int can hold is a valid answer without a usable value.
+        oks.append(_absent(v) | num)
         cols[name] = F.when(_absent(v) | zero, F.lit(None).cast("int")).otherwise(rounded)
 
     # labels

@@ -102,27 +102,31 @@ def earliest_details(details: DataFrame) -> DataFrame:
     )
 
 
-def postings_from_hits(winners: DataFrame, details: DataFrame, run_ts) -> DataFrame:
-    """New posting rows from winning hits and their details."""
-    # Only the texts of jobs that won are aggregated and moved.
-    wanted = details.join(winners.select("jobId"), "jobId", "left_semi")
-    j = winners.join(earliest_details(wanted), F.col("jobId") == F.col("_jid"), "left")
-    ts = timestamp_literal(run_ts)
-    return j.select(
+def posting_rows(hits: DataFrame, text: Column | str, scraped_at: Column) -> DataFrame:
+    """New posting rows, with the keyword that found each, from one hit for each URL and the job's full ``text``."""
+    return hits.select(
         F.xxhash64(F.col("url")).alias("id"),
         clean_text("jobTitle").alias("title"),
         clean_text("employerName").alias("company"),
         clean_text("locationName").alias("location"),
         salary_text("minimumSalary", "maximumSalary").alias("salary_raw"),
-        truncate_text(clean_text("_desc"), STORED_DESCRIPTION_CHARS).alias("description"),
-        F.to_date(ts).alias("date_posted"),
+        truncate_text(clean_text(text), STORED_DESCRIPTION_CHARS).alias("description"),
+        F.to_date(scraped_at).alias("date_posted"),
         F.lit(SOURCE_NAME).alias("source"),
         "url",
-        ts.alias("scraped_at"),
+        scraped_at.alias("scraped_at"),
         "keyword",
     )
 
 
+def postings_from_hits(winners: DataFrame, details: DataFrame, run_ts) -> DataFrame:
+    """New posting rows from winning hits and their details."""
+    # Only the texts of jobs that won are aggregated and moved.
+    wanted = details.join(winners.select("jobId"), "jobId", "left_semi")
+    j = winners.join(earliest_details(wanted), F.col("jobId") == F.col("_jid"), "left")
+    return posting_rows(j, "_desc", timestamp_literal(run_ts))
+
+
 def ingest_postings(
     responses: DataFrame, details: DataFrame, stored: DataFrame, run_ts, prefix: str = POSTING_URL_PREFIX
 ) -> DataFrame:

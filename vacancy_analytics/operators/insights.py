@@ -348,6 +348,40 @@ SELECT date, CAST(n AS BIGINT) AS jobs_posted, CAST(s AS BIGINT) AS jobs_7d, CAS
 """
 
 
+def unusual_posting_days(raw: DataFrame, weeks: int = 12, times: int = 5) -> DataFrame:
+    """Days with far more or far fewer postings than the same weekday had in the ``weeks`` weeks before.
+
+    A day is unusual when it differs from the median of those days by more than
+    ``times`` their median absolute deviation, or ``times`` one posting if that is greater.  Days
+    without postings count as 0; the first ``weeks`` weeks are not judged.
+    """
+    daily = daily_postings(raw)
+    calendar = daily.agg(F.min("date").alias("a"), F.max("date").alias("b")).select(F.explode(F.sequence("a", "b")).alias("date"))
+    counts = calendar.join(daily, "date", "left").select("date", F.coalesce("jobs_posted", F.lit(0)).cast("long").alias("jobs_posted"))
+    same_weekday = Window.partitionBy(F.dayofweek("date")).orderBy("date").rowsBetween(-weeks, -1)
+    median = lambda values: (F.get(F.array_sort(values), F.lit((weeks - 1) // 2)) + F.get(F.array_sort(values), F.lit(weeks // 2))) / F.lit(2.0)
+    judged = counts.withColumn("_past", F.collect_list("jobs_posted").over(same_weekday)).where(F.size("_past") == weeks)
+    judged = judged.withColumn("expected", median(F.col("_past")))
+    judged = judged.withColumn("spread", median(F.transform("_past", lambda n: F.abs(n - F.col("expected")))))
+    unusual = judged.where(F.abs(F.col("jobs_posted") - F.col("expected")) > times * F.greatest("spread", F.lit(1.0)))
+    return unusual.select(
+        "date", "jobs_posted", "expected", "spread", F.when(F.col("jobs_posted") > F.col("expected"), "high").otherwise("low").alias("kind")
+    )
+
+
+UNUSUAL_POSTING_DAYS_SQL = """
+WITH d AS (SELECT CAST(scraped_at AS DATE) AS date, count(DISTINCT id) AS n FROM raw_jobs
+           WHERE id IS NOT NULL AND scraped_at IS NOT NULL GROUP BY 1),
+c AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM d),
+j AS (SELECT c.date, coalesce(d.n, 0) AS n FROM c LEFT JOIN d USING (date)),
+p AS (SELECT a.date, a.n, b.n AS past FROM j a JOIN j b ON b.date < a.date AND a.date - b.date <= 84 AND (a.date - b.date) % 7 = 0),
+e AS (SELECT date, n, median(past) AS expected, list(past) AS pasts FROM p GROUP BY date, n HAVING count(*) = 12),
+s AS (SELECT date, n, expected, median(abs(past - expected)) AS spread FROM (SELECT *, unnest(pasts) AS past FROM e) GROUP BY date, n, expected)
+SELECT date, n AS jobs_posted, expected, spread, CASE WHEN n > expected THEN 'high' ELSE 'low' END AS kind
+FROM s WHERE abs(n - expected) > 5 * greatest(spread, 1)
+"""
+
+
 def extraction_latency(raw: DataFrame, processed: DataFrame) -> DataFrame:
     """Seconds from scrape to extraction per scrape date: count, median, 95th percentile, max."""
     pairs = extraction_pairs(raw, processed, ["scraped_at"], ["processed_at"])

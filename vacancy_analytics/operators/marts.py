@@ -7,7 +7,7 @@ own names and serve as executable specifications in the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancy_analytics.functions import mean_rounded, midpoint, percentage
@@ -49,37 +49,48 @@ ORDER BY job_count DESC, skill NULLS FIRST
 """
 
 
-def salary_bands(raw: DataFrame, processed: DataFrame) -> DataFrame:
-    """Mean salary bounds and integer midpoint per seniority and location.
-
-    Only extractions with both bounds and a seniority other than NULL or
-    ``unknown`` count; the midpoint of each pair is truncated before averaging.
-    """
-    eligible = (
+def salary_eligible() -> Column:
+    """Whether an extraction counts for the salary bands."""
+    return (
         F.col("salary_min").isNotNull()
         & F.col("salary_max").isNotNull()
         & F.col("seniority").isNotNull()
         & (F.col("seniority") != "unknown")
     )
-    pairs = extraction_pairs(
-        raw, processed, ["location"], ["seniority", "salary_min", "salary_max"], eligible
-    )
-    g = pairs.groupBy("seniority", "location").agg(
-        F.sum(F.col("salary_min").cast("long")).alias("_lo"),
-        F.sum(F.col("salary_max").cast("long")).alias("_hi"),
-        F.sum(midpoint("salary_min", "salary_max")).alias("_mid"),
+
+
+def band_sums(pairs: DataFrame) -> DataFrame:
+    """Sums and number of pairs per seniority and location; sums of separate pairs add up."""
+    return pairs.groupBy("seniority", "location").agg(
+        F.sum(F.col("salary_min").cast("long")).alias("sum_min"),
+        F.sum(F.col("salary_max").cast("long")).alias("sum_max"),
+        F.sum(midpoint("salary_min", "salary_max")).alias("sum_mid"),
         F.count(F.lit(1)).alias("job_count"),
     )
-    return g.select(
+
+
+def band_means(sums: DataFrame) -> DataFrame:
+    """The salary-bands mart from its sums."""
+    return sums.select(
         "seniority",
         "location",
-        mean_rounded("_lo", "job_count").alias("avg_salary_min"),
-        mean_rounded("_hi", "job_count").alias("avg_salary_max"),
-        mean_rounded("_mid", "job_count").alias("avg_salary"),
+        mean_rounded("sum_min", "job_count").alias("avg_salary_min"),
+        mean_rounded("sum_max", "job_count").alias("avg_salary_max"),
+        mean_rounded("sum_mid", "job_count").alias("avg_salary"),
         "job_count",
     )
 
 
+def salary_bands(raw: DataFrame, processed: DataFrame) -> DataFrame:
+    """Mean salary bounds and integer midpoint per seniority and location.
+
+    Only extractions with both bounds and a seniority other than NULL or
+    ``unknown`` count; the midpoint of each pair is truncated before averaging.
+    """
+    pairs = extraction_pairs(raw, processed, ["location"], ["seniority", "salary_min", "salary_max"], salary_eligible())
+    return band_means(band_sums(pairs))
+
+
 SALARY_BANDS_ORDER = ("avg_salary desc", "seniority", "location")
 
 _RND = "CASE WHEN {s} >= 0 THEN (2 * {s} + {n}) // (2 * {n}) ELSE -((-2 * {s} + {n}) // (2 * {n})) END"

@@ -10,7 +10,7 @@ broadcast only behind a check of its estimated size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancy_analytics.functions import company_key, percentage
@@ -87,6 +87,55 @@ FROM s
 """
 
 
+def licence_periods(register: DataFrame) -> DataFrame:
+    """Unbroken periods in which each organisation was listed, over all snapshots of ``register``.
+
+    ``removed_on`` is the first snapshot without the organisation, NULL while it
+    is still listed.  A snapshot has a number by its date, so consecutive
+    listings of an organisation keep the same distance to their own count.
+    """
+    listed = register.select(company_key("organisation").alias("organisation_key"), "snapshot_date").where("organisation_key <> ''").distinct()
+    dates = register.agg(F.sort_array(F.collect_set("snapshot_date"))).scalar()
+    numbered = listed.withColumn("_dates", dates).withColumn("_n", F.array_position("_dates", F.col("snapshot_date")))
+    own = F.row_number().over(Window.partitionBy("organisation_key").orderBy("snapshot_date"))
+    periods = numbered.withColumn("_run", F.col("_n") - own).groupBy("organisation_key", "_run").agg(
+        F.min("snapshot_date").alias("listed_from"),
+        F.get(F.first("_dates"), F.max("_n").cast("int")).alias("removed_on"),
+        F.count(F.lit(1)).cast("int").alias("snapshots"),
+    )
+    return periods.drop("_run")
+
+
+def _without_one(text: Column, first: Column) -> Column:
+    """All texts that ``text`` becomes when one character is taken out, from the ``first`` on."""
+    return F.transform(F.sequence(first, F.greatest(first, F.length(text))), lambda i: F.concat(F.substring(text, 1, i - 1), F.substring(text, i + 1, F.length(text))))
+
+
+def _shortened(key: Column) -> Column:
+    """Hashes of ``key`` and of what is left of it without any one or two characters."""
+    once = _without_one(key, F.lit(1))
+    twice = F.flatten(F.transform(once, lambda text, i: _without_one(text, i + 1)))
+    return F.array_distinct(F.transform(F.flatten(F.array(F.array(key), once, twice)), lambda text: F.xxhash64(text)))
+
+
+def misspelt_matches(employers: DataFrame, register: DataFrame, min_length: int = 8) -> DataFrame:
+    """Employers (``employer_key``) that are not on ``register`` but one or two typing errors away from an organisation that is.
+
+    Two keys at most two characters apart have a text in common once up to two
+    characters are taken out of each.  Keys therefore meet by the hashes of such
+    texts, which common words like "services limited" do not share, and only keys that meet are compared.
+    Keys of fewer than ``min_length`` characters are left out, as nearly anything is close to them.
+    """
+    organisations = register_keys(register).select(F.col("_key").alias("organisation_key"))
+    others = employers.select("employer_key").distinct().join(organisations, F.col("employer_key") == F.col("organisation_key"), "left_anti")
+
+    def by_hash(keys: DataFrame, name: str) -> DataFrame:
+        return keys.where(F.length(name) >= min_length).select(name, F.explode(_shortened(F.col(name))).alias("_text"))
+
+    met = by_hash(others, "employer_key").join(by_hash(organisations, "organisation_key"), "_text").drop("_text").distinct()
+    return met.withColumn("distance", F.levenshtein("employer_key", "organisation_key", 2)).where("distance BETWEEN 1 AND 2")
+
+
 _CURRENT_KEYS_SQL = """
 cur AS (SELECT * FROM sponsor_register WHERE snapshot_date = (SELECT max(snapshot_date) FROM sponsor_register)),
 k AS (SELECT DISTINCT trim(lower(organisation), ' ') AS key FROM cur WHERE trim(lower(organisation), ' ') <> '')"""

@@ -265,3 +265,8 @@ def legal_form_register_matches(spark: SparkSession, data_dir: str) -> DataFrame
 def salary_band_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean midpoint per seniority-location band and its change since the month before."""
     return insights.salary_band_drift(_t(spark, data_dir, "raw_jobs"), _t(spark, data_dir, "processed_jobs"))
+
+
+def unusual_posting_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with far more or far fewer postings than their weekday usually brings."""
+    return insights.unusual_posting_days(_t(spark, data_dir, "raw_jobs"))

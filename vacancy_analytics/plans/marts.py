@@ -18,7 +18,7 @@ from vacancy_analytics.functions.ordering import sort_columns
 
 from vacancy_analytics.operators import marts
 from vacancy_analytics.session import work_dir
-from vacancy_analytics.sources.sinks import publish, read_published
+from vacancy_analytics.sources.sinks import latest_version, publish, read_published
 from vacancy_analytics.sources.tables import read_table
 
 MART_ORDERS = {
@@ -111,11 +111,27 @@ MODEL_KEYS = {
 }
 
 SALARY_BY_SENIORITY_VIEW = """
-CREATE OR REPLACE TEMPORARY VIEW salary_by_seniority AS
-SELECT seniority, CAST(round(avg(avg_salary)) AS BIGINT) AS avg_salary FROM salary_bands GROUP BY seniority
+CREATE OR REPLACE VIEW {database}.salary_by_seniority AS
+SELECT seniority, CAST(round(avg(avg_salary)) AS BIGINT) AS avg_salary FROM {database}.salary_bands GROUP BY seniority
 """
 
 
+def name_marts(spark: SparkSession, store: str, database: str) -> None:
+    """Let the catalog's mart tables point at the newest complete marts under ``store``.
+
+    A table that exists is pointed at the new files in one step, so every session
+    with this catalog reads either the old mart or the new one.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    version = latest_version(spark, f"{store}/all")
+    for name in MART_ORDERS:
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{version}/{name}'")
+            spark.catalog.refreshTable(f"{database}.{name}")
+        else:
+            spark.catalog.createTable(f"{database}.{name}", f"{version}/{name}", "parquet")
+
+
 def key_faults(model: DataFrame, name: str, keys: list[str]) -> DataFrame:
     """Rows of a model, those with a null in ``keys``, and the keys that several rows share."""
     missing = reduce(Column.__or__, (F.col(k).isNull() for k in keys))
@@ -125,14 +141,11 @@ def key_faults(model: DataFrame, name: str, keys: list[str]) -> DataFrame:
     return counts.select(F.lit(name).alias("model"), *(F.coalesce(c, F.lit(0)).alias(c) for c in counts.columns))
 
 
-def build_and_test_models(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Rebuild the marts, name them for SQL, build the view on top of them, and report every model's key faults.
-
-    The names are the session's; each build points them at the marts it published.
-    """
+def build_and_test_models(spark: SparkSession, data_dir: str, store: str | None = None, database: str = "analytics") -> DataFrame:
+    """Rebuild the marts as tables of ``database``, build the view on top of them, and report every model's key faults."""
     store = store or default_store(spark)
     publish_marts(spark, read_table(spark, data_dir, "raw_jobs"), read_table(spark, data_dir, "processed_jobs"), store)
-    for name, mart in read_marts(spark, store).items():
-        mart.createOrReplaceTempView(name)
-    spark.sql(SALARY_BY_SENIORITY_VIEW)
-    return reduce(DataFrame.unionByName, (key_faults(spark.table(name), name, keys) for name, keys in MODEL_KEYS.items()))
+    name_marts(spark, store, database)
+    spark.sql(SALARY_BY_SENIORITY_VIEW.format(database=database))
+    models = ((name, spark.table(f"{database}.{name}"), keys) for name, keys in MODEL_KEYS.items())
+    return reduce(DataFrame.unionByName, (key_faults(model, name, keys) for name, model, keys in models))

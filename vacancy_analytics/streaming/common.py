@@ -68,15 +68,24 @@ def all_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(root) if has_data_files(spark, root) else spark.createDataFrame([], schema)
 
 
-def _newest(rows: DataFrame, schema: T.StructType, key: str) -> DataFrame:
+def newest(rows: DataFrame, schema: T.StructType, key: str) -> DataFrame:
     """Each ``key`` with its columns as the last micro-batch that changed it wrote them."""
     newest = F.max_by(F.struct(*schema.fieldNames()), "batch_id").alias("newest")
     return rows.groupBy(F.col(key).alias("_key")).agg(newest).select("newest.*")
 
 
-def write_changes(changed: DataFrame, root: str, batch_id: int, schema: T.StructType, key: str, merge_every: int) -> None:
+def added_up(rows: DataFrame, schema: T.StructType, key: str) -> DataFrame:
+    """Each ``key`` with the sums of its other columns, for micro-batches that write what they add."""
+    return rows.groupBy(key).agg(*(F.sum(c).alias(c) for c in schema.fieldNames() if c != key))
+
+
+def write_changes(
+    changed: DataFrame, root: str, batch_id: int, schema: T.StructType, key: str, merge_every: int, merged: Callable = newest
+) -> None:
     """Write the groups that one micro-batch changed; every ``merge_every``-th one writes all groups.
 
+    ``merged`` makes one row of what several micro-batches wrote for a group.
+
     Batches lie in spans of ``merge_every``, each with a folder of its own that
     begins with all groups so far.  Readers therefore need the last span only,
     however long the stream has run, and earlier ones may be expired.
@@ -84,7 +93,7 @@ def write_changes(changed: DataFrame, root: str, batch_id: int, schema: T.Struct
     span = batch_id - batch_id % merge_every
     if batch_id == span > 0:
         earlier = all_batches(changed.sparkSession, _span_folder(root, span - merge_every), schema)
-        changed = _newest(earlier.unionByName(changed.withColumn("batch_id", F.lit(batch_id).cast("long"))), schema, key)
+        changed = merged(earlier.unionByName(changed.withColumn("batch_id", F.lit(batch_id).cast("long"))), schema, key)
     write_batch(changed, _span_folder(root, span), batch_id)
     if batch_id == span:
         touch_marker(changed.sparkSession, f"{_span_folder(root, span)}/batch_id={span}/{COMPLETE_MARKER}")
@@ -94,8 +103,8 @@ def _span_folder(root: str, first: int) -> str:
     return f"{root}/from-{first:012d}"
 
 
-def latest_groups(spark: SparkSession, root: str, schema: T.StructType, key: str) -> DataFrame:
+def latest_groups(spark: SparkSession, root: str, schema: T.StructType, key: str, merged: Callable = newest) -> DataFrame:
     """All groups that ``write_changes`` wrote below ``root``, as they are now."""
     firsts = (int(name.removeprefix("from-")) for name in reversed(list_dirs(spark, root)))
     whole = (n for n in firsts if path_exists(spark, f"{_span_folder(root, n)}/batch_id={n}/{COMPLETE_MARKER}"))
-    return _newest(all_batches(spark, _span_folder(root, next(whole, 0)), schema), schema, key)
+    return merged(all_batches(spark, _span_folder(root, next(whole, 0)), schema), schema, key)

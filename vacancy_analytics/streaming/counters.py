@@ -1,6 +1,6 @@
-"""Live counters over streams: postings per date and skill mentions.
+"""Live marts over streams: postings per date, skill mentions and salary bands.
 
-Both are stateful Structured Streaming queries: repeated ids are dropped by
+All are stateful Structured Streaming queries: repeated ids are dropped by
 streaming deduplication and counts are kept by a streaming aggregation, so a
 micro-batch costs work in proportion to its own rows, not to the history.
 The state holds every id seen, on the executors' disks, and is checkpointed.
@@ -18,9 +18,11 @@ from vacancy_analytics import schemas
 from vacancy_analytics.functions.ordering import sort_columns
 from vacancy_analytics.operators import marts
 from vacancy_analytics.session import new_run_dir, stateful_session
-from vacancy_analytics.streaming.common import file_stream, latest_groups, start_stream, write_changes
+from vacancy_analytics.streaming.common import added_up, file_stream, latest_groups, start_stream, write_changes
 
 JOB_VOLUME = T.StructType().add("date", "date").add("jobs_posted", "long").add("sponsoring_jobs", "long").add("non_sponsoring_jobs", "long")
+BAND = T.StructType().add("seniority", "string").add("location", "string")
+BAND_SUMS = T.StructType().add("band", BAND).add("sum_min", "long").add("sum_max", "long").add("sum_mid", "long").add("job_count", "long")
 SKILL_COUNTS = T.StructType().add("skill", "string").add("job_count", "long")
 #: Micro-batches after which all groups are written anew.  A stream keeps the number it began with.
 MERGE_EVERY = 100
@@ -105,3 +107,42 @@ def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-skill-demand")
     stream_skill_demand_into(spark, f"{data_dir.rstrip('/')}/processed_jobs*.parquet", f"{run}/counts", f"{run}/checkpoint")
     return live_skill_demand(spark, f"{run}/counts").orderBy(*sort_columns(marts.SKILL_DEMAND_ORDER))
+
+
+def stream_salary_bands_into(
+    spark: SparkSession, postings_path: str, extractions_path: str, root: str, checkpoint: str, max_files=1, every: str | None = None,
+    merge_every: int = MERGE_EVERY,
+):
+    """Keep the sums of the salary bands under ``root`` current while postings and extractions stream in.
+
+    The two streams are joined as they come: each new posting meets the
+    extractions known so far and each new extraction the postings, however far
+    apart they arrive, so each pair is seen once and its salaries are added to
+    its band.  State holds the few columns that this needs, for all history.
+    """
+    session = stateful_session(spark)
+    postings = file_stream(session, postings_path, schemas.RAW_JOBS, max_files).where("id IS NOT NULL").select("id", "location")
+    extractions = file_stream(session, extractions_path, schemas.PROCESSED_JOBS, max_files).where(marts.salary_eligible())
+    extractions = extractions.select(F.col("id").alias("extraction_id"), "raw_job_id", "seniority", "salary_min", "salary_max")
+    pairs = extractions.where("raw_job_id IS NOT NULL").dropDuplicates(["extraction_id"]).join(
+        postings.dropDuplicates(["id"]), F.col("raw_job_id") == F.col("id")
+    )
+
+    def save(new: DataFrame, batch: int) -> None:
+        added = marts.band_sums(new).withColumn("band", F.struct("seniority", "location")).select(*BAND_SUMS.fieldNames())
+        write_changes(added, root, batch, BAND_SUMS, "band", merge_every, added_up)
+
+    return start_stream(pairs, save, checkpoint, root, every)
+
+
+def live_salary_bands(spark: SparkSession, root: str) -> DataFrame:
+    """The salary-bands mart from the sums as the stream left them."""
+    return marts.band_means(latest_groups(spark, root, BAND_SUMS, "band", added_up).select("band.*", *BAND_SUMS.fieldNames()[1:]))
+
+
+def stream_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream a data folder's postings and extractions into live salary bands; returns the mart."""
+    run = new_run_dir(spark, "stream-salary-bands")
+    folder = data_dir.rstrip("/")
+    stream_salary_bands_into(spark, f"{folder}/raw_jobs*.parquet", f"{folder}/processed_jobs*.parquet", f"{run}/sums", f"{run}/checkpoint")
+    return live_salary_bands(spark, f"{run}/sums").orderBy(*sort_columns(marts.SALARY_BANDS_ORDER))
