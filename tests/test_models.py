@@ -4,7 +4,9 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from vacancy_analytics.operators import models
+from vacancy_analytics.operators import models, skills
+from vacancy_analytics.operators.rules import extract_with_rules
+from vacancy_analytics.plans import analytics
 from vacancy_analytics.sources.tables import read_table
 
 
@@ -60,3 +62,19 @@ def test_salary_mdape(spark, data_dir):
     out = models.salary_estimate_model(raw, processed)
     assert out.where(F.col("estimated_salary") <= 0).count() == 0
     assert out.select("id").distinct().count() == out.count()
+
+
+def test_skills_beat_the_rules(spark, data_dir):
+    raw, processed = read_table(spark, data_dir, "raw_jobs"), read_table(spark, data_dir, "processed_jobs")
+    train, test = _split(skills.labelled_postings(raw, processed))
+    named = {r["id"]: set(r["skills"]) for r in skills.name_skills(test, skills.learn_skill_phrases(train)).collect()}
+    ruled = {r["raw_job_id"]: set(r["skills"]) for r in extract_with_rules(test.withColumn("salary_raw", F.lit(""))).collect()}
+    truth = {r["id"]: set(r["skills"]) for r in test.collect()}
+
+    def f1(found):
+        both = sum(len(found[i] & truth[i]) for i in truth)
+        return 2 * both / sum(len(found[i]) + len(truth[i]) for i in truth)
+
+    assert f1(named) >= 0.9 and f1(named) > f1(ruled), (f1(named), f1(ruled))
+    out = analytics.skill_model(spark, data_dir)
+    assert out.where("skills IS NULL").isEmpty() and out.count() == out.select("id").distinct().count() > 0

@@ -94,11 +94,12 @@ def winning_hits(responses: DataFrame, stored: DataFrame, prefix: str = POSTING_
 
 
 def earliest_details(details: DataFrame) -> DataFrame:
-    """Per job id, the text of its earliest-fetched status-200 detail."""
+    """Per job id, the text of its earliest-fetched status-200 detail; of several at once the greatest text."""
+    earlier = F.expr("timestampdiff(MICROSECOND, fetched_at, TIMESTAMP_NTZ '2200-01-01 00:00:00')")
     return (
         details.where((F.col("status") == 200) & F.col("jobId").isNotNull())
         .groupBy(F.col("jobId").alias("_jid"))
-        .agg(F.min_by("jobDescription", "fetched_at").alias("_desc"))
+        .agg(F.max_by("jobDescription", F.struct(earlier, "jobDescription")).alias("_desc"))
     )
 
 

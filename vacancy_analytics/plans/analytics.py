@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancy_analytics.functions import POSTING_URL_PREFIX
-from vacancy_analytics.operators import insights, quality, search, sponsors
+from vacancy_analytics.operators import insights, quality, search, skills, sponsors
+from vacancy_analytics.operators.postings import pending_postings
 from vacancy_analytics.sources.tables import read_table
 
 
@@ -248,6 +249,13 @@ def visa_mention_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.visa_mention_model(_t(spark, data_dir, "raw_jobs"), _t(spark, data_dir, "processed_jobs"))
 
 
+def skill_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skills that postings not yet extracted ask for, learned from past extractions."""
+    raw, processed = _t(spark, data_dir, "raw_jobs"), _t(spark, data_dir, "processed_jobs")
+    phrases = skills.learn_skill_phrases(skills.labelled_postings(raw, processed))
+    return skills.name_skills(pending_postings(raw, processed, "title", "description"), phrases)
+
+
 def salary_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated salary of extracted postings that state none."""
     from vacancy_analytics.operators import models
