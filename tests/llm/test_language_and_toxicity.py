@@ -84,11 +84,28 @@ def test_terms_behind_elided_words_count():
     assert learned.clauses("Espèce d'idiot") == 3.0
 
 
+def test_threats_are_made_of_their_parts():
+    """Sentences made up to threaten, or to use the same words without a threat."""
+    model = toxicity.ToxicityModel({"idiot": 3.0})
+    for threat in ("I will hurt you", "We’re going to burn them all.", "Ich werde dich töten", "Je vais te frapper, toi", "they should hang her"):
+        assert model.clauses(threat) > 3.0, threat
+    for clean in ("They will beat the eggs.", "Burn the candle, you will see.", "You hurt them", "He will come. Hang you coat here", "to kill time"):
+        assert model.clauses(clean) == 0, clean
+    assert 0 < model.clauses("I will not hurt you") < model.clauses("I will hurt you")
+    assert toxicity.harm_strengths([("beat", 1, 900), ("stab", 9, 1)], 50, 5000).keys() == {*toxicity._HARMS} - {"beat"}
+
+
+def test_curly_apostrophes_read_as_straight_ones():
+    model = toxicity.ToxicityModel({"idiot": 3.0})
+    for text in ("He isn't an idiot", "Espèce d'idiot", "You're an idiot"):
+        assert model.clauses(text) == model.clauses(text.replace("'", "’")) > 0
+
+
 def test_composition_equals_running_one_machine_after_the_other():
-    parts = (toxicity.NEGATION, toxicity.REPORTED, toxicity.AIMED, toxicity.SEVERITY)
+    parts = (toxicity.THREATENING, toxicity.NEGATION, toxicity.REPORTED, toxicity.AIMED, toxicity.SEVERITY)
     rng = np.random.default_rng(2)
     for _ in range(200):
-        symbols = list(rng.choice(["word", "insult", "threat", "target", "negation", "report"], 12))
+        symbols = list(rng.choice(["word", "insult", "threat", "target", "negation", "report", "intent", "harm"], 12))
         passed, weights = symbols, np.zeros(12)
         for part in parts:
             state, out = "start", []
@@ -97,7 +114,7 @@ def test_composition_equals_running_one_machine_after_the_other():
                 out.append(symbol)
                 weights[i] += weight
             passed = out
-        terms = [np.exp(weights[i]) for i, s in enumerate(symbols) if s in ("insult", "threat")]
+        terms = [np.exp(weights[i]) if s in ("insult", "threat", "excused") else 0 for i, s in enumerate(passed)]
         assert np.allclose(toxicity.grammar().weigh(symbols), terms)
 
 

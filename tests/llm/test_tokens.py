@@ -122,6 +122,29 @@ def test_normalisation_equals_the_library(rule, squeeze):
         assert len(source) == len(normal) + 1 and (np.diff(source) >= 0).all()
 
 
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf"])
+def test_ids_of_a_model_with_a_character_map_equal_the_library(rule, tmp_path):
+    proto = sentencepiece_model_pb2.ModelProto()
+    proto.ParseFromString(sentencepiece.SentencePieceProcessor(model_file=MODEL).serialized_model_proto())
+    rules = sentencepiece_model_pb2.ModelProto()
+    rules.ParseFromString(sentencepiece.SentencePieceNormalizer(rule_name=rule).serialized_model_proto())
+    proto.normalizer_spec.CopyFrom(rules.normalizer_spec)
+    path = tmp_path / "mapped.model"
+    path.write_bytes(proto.SerializeToString())
+    library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    texts = [t or "" for t in made_up_texts()] + ["ＡＢ ①  ﬁ カﾞ é ", "　 ½ Ⅷ ㈱"]
+    for text, (ids, starts, ends) in zip(texts, pieces.PieceCodec(str(path)).encode(texts)):
+        assert ids.tolist() == library.encode(text)
+        assert (starts[1:] == ends[:-1]).all() and (starts <= ends).all()
+
+
+def test_long_runs_of_white_space():
+    library = tokenizers.Tokenizer.from_file(JSON)
+    for text in (" " * 3_000_000, "\n" * 1_200_000 + "a b", "ab " + " \n\t" * 500_000 + "x" + " " * 150_000 + "y"):
+        got = np.concatenate([ids for _, ids in tokens.encoded(iter([text]), JSON)])
+        assert got.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_spans_point_at_what_was_replaced():
     library = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc", add_dummy_prefix=False)
     proto = sentencepiece_model_pb2.ModelProto()

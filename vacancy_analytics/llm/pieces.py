@@ -1,7 +1,8 @@
 """SentencePiece encoding that says which bytes of the text each piece stands for, and decoding.
 
-A model first normalises a text: at each place it replaces the longest prefix
-that its compiled character map knows, or copies one character.  Recording
+A text is normalised first: at each place the longest prefix that the model's
+compiled character map knows is replaced, or one character is copied.  The model's own
+library then cuts the normalised text into pieces and changes nothing more in it.  Recording
 where every normalised byte came from lets each piece, whose bytes lie one
 behind the other in the normalised text, be projected to a span of the text's
 own UTF-8 bytes.
@@ -25,7 +26,7 @@ from vacancy_analytics.llm.tokens import vocabulary_path
 #: The character that stands for a space inside pieces.
 SPACE = "▁".encode()
 #: Tokens that leave a task together.
-BATCH_TOKENS = 500_000
+BATCH_TOKENS = 200_000
 
 
 class CharacterMap:
@@ -119,14 +120,18 @@ class PieceCodec:
         if not proto.trainer_spec.byte_fallback:
             raise ValueError("spans need a model with byte fallback, whose pieces cover every byte")
         self.normalise = Normaliser(proto.normalizer_spec)
+        proto.normalizer_spec.CopyFrom(
+            sentencepiece_model_pb2.NormalizerSpec(name="identity", add_dummy_prefix=False, remove_extra_whitespaces=False, escape_whitespaces=False)
+        )
+        self.cut = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
         byte = sentencepiece_model_pb2.ModelProto.SentencePiece.BYTE
         self.sizes = np.array([1 if p.type == byte else len(p.piece.encode()) for p in proto.pieces])
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Ids of each text, and where each piece begins and ends in its UTF-8 bytes."""
         for text in texts:
-            ids = np.array(self.model.encode(text), np.int32)
             normal, source = self.normalise(text.encode())
+            ids = np.array(self.cut.encode(normal), np.int32)
             ends = np.cumsum(self.sizes[ids])
             if len(normal) != (ends[-1] if len(ids) else 0):
                 raise ValueError("the pieces do not cover the normalised text")
@@ -179,7 +184,7 @@ def decode_pieces(ids: Column | str, path: str) -> Column:
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Digests of the stored documents' piece ids and of the texts decoded from them."""
+    """Digests of the stored documents' piece ids, of where the pieces begin, and of the texts decoded from them."""
     path = vocabulary_path("piece_bpe_32k.model")
     pieces = encode_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), path)
     return pieces.select(
@@ -187,4 +192,5 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2(decode_pieces("ids", path), 256).alias("decoded_sha256"),
+        F.sha2(F.array_join("starts", ","), 256).alias("starts_sha256"),
     )

@@ -1,9 +1,9 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Four small transducers read a clause's words as symbols: one for negation
+Five small transducers read a clause's words as symbols: one makes threats of
+their parts, an intention, a violent word and a person ("will ... hurt you"), one is for negation
 ("not an idiot"), one for reported speech ("they said ..."), one for whom a
-term is aimed at ("you idiot"), and one that scores what is left as insult or
-threat.  Each passes symbols on to the next, marked by what it has seen, and
+term is aimed at ("you idiot"), and one weighs insults and threats.  Each passes symbols on to the next, marked by what it has seen, and
 they are composed into a single machine that is run once over each clause with
 a match.  A clause's score is the strength of its terms times the weight that
 the machine gives them in their context; a text's score sums its clauses.
@@ -38,8 +38,11 @@ LEAST_DOCS, BEGINNINGS = 3, range(4, 8)
 
 _INSULTS = "idiot idiots moron morons imbecile stupid dumbass bastard idiote crétin connard imbécile dummkopf arschloch vollidiot idiota imbécil estúpido".split()
 _THREATS = "murder strangle massacre égorger étrangler umbringen erwürgen matarte matarlos".split()
+# Violent words that only threaten together with an intention and a person.
+_HARMS = "kill hurt stab shoot beat burn hang tuer frapper brûler poignarder töten schlagen verbrennen erschießen matar golpear quemar apuñalar".split()
 _CUES = {
-    "target": "you your you're he she they them tu t' toi vous ton votre il elle ils du dich dir ihr euch er sie tú usted ustedes ellos él ella".split(),
+    "intent": "will i'll we'll going gonna shall should vais va allons devrait werde werden sollte voy vamos debería".split(),
+    "target": "you your you're he him she her they them tu te t' toi vous ton votre il elle ils du dich dir ihr euch er sie tú usted ustedes ellos él ella".split(),
     "negation": "not no never isn't aren't don't without ne n' pas jamais sans nicht kein keine nie ohne nunca sin".split(),
     "report": "said says wrote called quoted claimed dit écrit appelé sagte schrieb nannte dijo escribió llamó".split(),
 }
@@ -78,16 +81,22 @@ class Composed:
         return self.known[state, symbol]
 
     def weigh(self, symbols: Iterable[str]) -> list[float]:
-        """Weight (as a factor) of each term in ``symbols``, one clause's words."""
+        """How much each of ``symbols``, one clause's words, counts: a factor for what comes out as a term, else 0."""
         state, found = ("start",) * len(self.parts), []
         for symbol in symbols:
             state, out, weight = self.step(state, symbol)
-            if out in ("insult", "threat", "excused"):
-                found.append(float(np.exp(weight)))
+            found.append(float(np.exp(weight)) if out in ("insult", "threat", "excused") else 0.0)
         return found
 
 
 _TERMS = ("insult", "threat")
+#: An intention, then a violent word and whom it is for, in either order and at most one word apart.
+THREATENING = Transducer(
+    {("start", "intent"): ("meant", "word", 0.0)}
+    | {("meant", "harm"): ("harm", "word", 0.0), ("harm", "target"): ("start", "threat", 0.4), ("harm1", "target"): ("start", "threat", 0.4)}
+    | {("meant", "target"): ("whom", "target", 0.0), ("whom", "harm"): ("start", "threat", 0.0), ("whom1", "harm"): ("start", "threat", 0.0)},
+    {"harm": "harm1", "harm1": "meant", "whom": "whom1", "whom1": "meant"},
+)
 #: A negation reaches over the next three words.
 NEGATION = Transducer(
     {(s, "negation"): ("near3", "word", 0.0) for s in ("start", "near1", "near2", "near3")}
@@ -103,7 +112,7 @@ SEVERITY = Transducer({("start", "threat"): ("start", "threat", 0.4)})
 
 @lru_cache(maxsize=1)
 def grammar() -> Composed:
-    return Composed(NEGATION, REPORTED, AIMED, SEVERITY)
+    return Composed(THREATENING, NEGATION, REPORTED, AIMED, SEVERITY)
 
 
 @lru_cache(maxsize=1)
@@ -113,9 +122,10 @@ def _cues() -> dict[str, str]:
 
 @dataclass
 class ToxicityModel:
-    """Strength of each term (a trailing ``*`` marks a word's beginning), and the logistic curve over a text's sum."""
+    """Strength of each term (a trailing ``*`` marks a word's beginning) and of each part of a threat, and the logistic curve over a text's sum."""
 
     terms: dict[str, float]
+    harms: dict[str, float] = field(default_factory=lambda: dict.fromkeys(_HARMS, 3.0))
     slope: float = 1.0
     bias: float = -2.0
 
@@ -128,6 +138,8 @@ class ToxicityModel:
     def finder(self) -> ahocorasick.Automaton:
         if self._finder is None:
             self._finder = ahocorasick.Automaton()
+            for part, strength in self.harms.items():
+                self._finder.add_word(part, (len(part), True, strength, "harm"))
             for term, strength in self.terms.items():
                 plain = term.removesuffix("*")
                 whole = term == plain and self.terms.get(f"{plain}*") is None
@@ -138,7 +150,7 @@ class ToxicityModel:
     def matched(self, text: str) -> dict[int, tuple[float, str]]:
         """Strength and kind of the strongest term at each place of lower-cased ``text`` where a word with one begins."""
         found: dict[int, tuple[float, str]] = {}
-        for end, (size, whole, strength, kind) in self.finder().iter(text) if self.terms else ():
+        for end, (size, whole, strength, kind) in self.finder().iter(text) if self.terms or self.harms else ():
             start = end + 1 - size
             if start and text[start - 1].isalpha() or whole and text[end + 1 : end + 2].isalpha():
                 continue
@@ -147,7 +159,7 @@ class ToxicityModel:
 
     def clauses(self, text: str | None) -> float:
         """Sum over the clauses of ``text`` of what their terms weigh in context."""
-        text = (text or "").lower()
+        text = (text or "").lower().replace("’", "'")
         found = self.matched(text)
         if not found:
             return 0.0
@@ -158,20 +170,22 @@ class ToxicityModel:
         for clause, starts in by_clause.items():
             a = cuts[clause - 1] + 1 if clause else 0
             b = cuts[clause] if clause < len(cuts) else len(text)
-            symbols, strengths, inside = [], [], deque(sorted(starts))
+            # A threat comes out at its last word, so words after a violent one hold its strength.
+            symbols, strengths, harm, inside = [], [], 0.0, deque(sorted(starts))
             for word in _WORD.finditer(text, a, b):
                 # An elided word is written with the next one ("t'égorger"), so a term may begin inside.
                 here = []
                 while inside and inside[0] < word.end():
                     here.append(inside.popleft())
-                if not here:
-                    symbols.append(_cues().get(word[0], "word"))
-                    continue
-                term = max(here, key=found.__getitem__)
+                term = max(here, key=found.__getitem__, default=word.end())
                 if term > word.start():
                     symbols.append(_cues().get(text[word.start() : term], "word"))
-                symbols.append(found[term][1])
-                strengths.append(found[term][0])
+                    strengths.append(harm)
+                if here:
+                    strength, kind = found[term]
+                    symbols.append(kind)
+                    strengths.append(strength)
+                    harm = strength if kind == "harm" else harm
             total += sum(s * w for s, w in zip(strengths, grammar().weigh(symbols), strict=True))
         return total
 
@@ -223,6 +237,12 @@ def choose_terms(counts: list[tuple[str, int, int]], toxic: int, clean: int) ->
     return {t: s for t, s in terms.items() if s > 0}
 
 
+def harm_strengths(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
+    """Log odds of the parts of threats; those that clean documents use as often say nothing."""
+    known = {t: float(np.log((a + 2.5) / (toxic + 1)) - np.log((b + 0.5) / (clean + 1))) for t, a, b in counts if t in _HARMS}
+    return {t: s for t, s in (dict.fromkeys(_HARMS, 3.0) | known).items() if s > 0}
+
+
 def fit_curve(sums: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and bias of the logistic curve from sums to labels, held near (1, -2) where labels are few."""
     x = np.stack([np.log1p(sums), np.ones(len(sums))], axis=1)
@@ -249,7 +269,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
 
     @F.arrow_udf("array<string>")
     def candidates(texts: pa.Array) -> pa.Array:
-        words = ({*_WORD.findall((t.as_py() or "").lower())} for t in texts)
+        words = ({*_WORD.findall((t.as_py() or "").lower().replace("’", "'"))} for t in texts)
         return pa.array([sorted({b for w in own for b in _beginnings(w)}) for own in words], pa.list_(pa.string()))
 
     @F.arrow_udf("array<long>")
@@ -257,12 +277,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
         return pa.array([outline(t.as_py() or "") for t in texts], pa.list_(pa.int64()))
 
     # Copies of one text, and most near copies, are one piece of evidence for each label they have.
-    told = sample.groupBy(outlines("text").alias("outline"), "toxic").agg(F.first("text").alias("text"))
+    told = sample.groupBy(outlines("text").alias("outline"), "toxic").agg(F.min("text").alias("text"))
     sizes = {r["toxic"]: r["count"] for r in told.groupBy("toxic").count().collect()}
     met = told.select(F.explode(candidates("text")).alias("term"), F.col("toxic").cast("int").alias("toxic"))
     counted = met.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    worth = counted.where((F.col("toxic") >= LEAST_DOCS) & (F.col("toxic") > F.col("clean")) | F.col("term").isin(*_INSULTS, *_THREATS))
-    model = ToxicityModel(choose_terms([tuple(r) for r in worth.collect()], sizes.get(True, 0), sizes.get(False, 0)))
+    worth = counted.where((F.col("toxic") >= LEAST_DOCS) & (F.col("toxic") > F.col("clean")) | F.col("term").isin(*_INSULTS, *_THREATS, *_HARMS))
+    counts, toxic, clean = [tuple(r) for r in worth.collect()], sizes.get(True, 0), sizes.get(False, 0)
+    terms, harms = choose_terms(counts, toxic, clean), harm_strengths(counts, toxic, clean)
+    model = ToxicityModel(terms, {part: s for part, s in harms.items() if part not in terms})
 
     @F.arrow_udf("double")
     def sums(texts: pa.Array) -> pa.Array:
@@ -285,7 +307,7 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, at: float = 0.5) -> DataFrame:
-    """Rows of ``docs`` that score below ``at``."""
+    """Rows of ``docs`` that score below ``at``; null texts count as empty, and all columns stay as they are."""
     return docs.where(toxicity("text", model) < at)
 
 
