@@ -65,13 +65,13 @@ def test_reply_edge_cases(replies):
     assert got[11]["outcome"] == "client_error"
     assert got[13]["sponsors_visa"] is True and got[13]["contract_type"] == "Contract"
     assert (got[14]["outcome"], got[14]["sponsors_visa"]) == ("accepted", False)
-    assert got[15]["outcome"] == "bad_field"
+    assert (got[15]["outcome"], got[15]["salary_min"]) == ("accepted", None)  # a number, but more than an int holds
     assert got[16]["experience_years"] == -3
 
 
 def test_rejects_carry_reason(replies):
     rej = _by_id(X.extraction_rejects(replies))
-    assert set(rej) == {4, 6, 7, 8, 9, 10, 11, 12, 15, 17, 18}
+    assert set(rej) == {4, 6, 7, 8, 9, 10, 11, 12, 17, 18}
     assert rej[11]["error"].startswith("APITimeoutError")
     assert all(r["error"] for r in rej.values())
 
