@@ -160,3 +160,12 @@ def test_copies_are_found_though_scans_are_split_anew(spark, tmp_path, monkeypat
             spark.conf.unset(f"spark.sql.files.{key}")
     groups = {k: [i for i, text in rows if text == f"text {k}"] for k in range(7)}
     assert found == {i: (max(own), len(own)) for own in groups.values() for i in own}
+
+
+@pytest.mark.parametrize("keep", [exact_dedup.keep_one_copy, simhash.keep_one_of_each_group])
+def test_input_columns_come_back_whatever_their_names(spark, keep):
+    docs = spark.createDataFrame([(1, "some text", "a"), (2, "some text", "b"), (3, None, None)], f"doc_id long, text string, {ROW} string")
+    kept = keep(docs)
+    assert kept.columns == docs.columns
+    rows = {tuple(r) for r in kept.collect()}
+    assert len(rows) == 2 and (3, None, None) in rows and rows < {tuple(r) for r in docs.collect()}

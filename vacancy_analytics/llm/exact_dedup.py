@@ -16,11 +16,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancy_analytics.llm.texts import ROW, chosen, numbered
+from vacancy_analytics.llm.texts import COMMON_SHARE, ROW, chosen, join_groups, numbered
 from vacancy_analytics.session import new_run_dir, staged, stateful_session
 
-#: A group with more than one in this many rows is common; so there are fewer common groups than this.
-COMMON_SHARE = 10_000
+#: Texts of groups with more rows than this are compared in ``FOLDS`` parts before they meet.
+LARGE_GROUP, FOLDS = 100, 32
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -55,19 +55,27 @@ def _fold_into_state(entries: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(state.schema).parquet(totals)
 
 
-def _with_state(arrived: DataFrame, saved: DataFrame, common_share: int) -> DataFrame:
-    """``arrived`` entries with their digest's newest ``size`` and ``last``.
+def _clashing_digests(texts: DataFrame) -> DataFrame:
+    """The digests in ``texts`` (``digest``, ``size`` of its group, ``full`` text) that stand for more than one text.
 
-    The rows of common groups stay where they are and get theirs by broadcast, so that
-    no task gathers a group; fewer than ``common_share`` groups can be that large.
+    Each task folds a digest's texts to the least and the greatest.  Those of a
+    large group meet in ``FOLDS`` parts first, so that no task gathers one from every other.
     """
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("digest").agg(F.max("size").alias("size"), F.max("last").alias("last"))
-
-    common = newest(saved.where(F.col("size") > arrived.count() / common_share))
-    others = arrived.join(F.broadcast(common.select("digest")), "digest", "left_anti")
-    return arrived.join(F.broadcast(common), "digest").unionByName(others.join(newest(saved), "digest"))
+    large = F.col("size") > LARGE_GROUP
+    part = F.when(large, F.pmod(F.spark_partition_id(), F.lit(FOLDS))).otherwise(0)
+    parts = (
+        texts.withColumn("part", part)
+        .groupBy("digest", "part")
+        .agg(F.max("size").alias("size"), F.min("full").alias("least"), F.max("full").alias("greatest"))
+    )
+    ends = parts.select(
+        "digest",
+        (F.col("least") != F.col("greatest")).alias("differ"),
+        F.when(large, F.col("least")).alias("least"),
+        F.when(large, F.col("greatest")).alias("greatest"),
+    )
+    whole = ends.groupBy("digest").agg(F.max("differ").alias("differ"), F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+    return whole.where("differ OR least <> greatest").select("digest")
 
 
 def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256_hex, common_share: int = COMMON_SHARE) -> DataFrame:
@@ -86,14 +94,14 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256_hex
     entries = docs.select(ROW, "doc_id", digest(normalised("text")).alias("digest"))
     saved = _fold_into_state(entries, folder)
     arrived = spark.read.schema(entries.schema).parquet(f"{folder}/arriving")
-    seen = _with_state(arrived, saved, common_share).select(ROW, "doc_id", "digest", "size", "last")
+    newest = saved.groupBy("digest").agg(F.max("size").alias("size"), F.max("last").alias("last"))
+    seen = join_groups(arrived, newest, "digest", "size", common_share).select(ROW, "doc_id", "digest", "size", "last")
 
-    # Only the texts behind digests that were met again are read a second time.  They are found by
-    # locator, which no group of copies shares, and fold to one least and one greatest text in every task.
+    # Every text is read again, and those behind digests that were met more than once are found
+    # by locator, which no group of copies shares.
     texts = docs.select(ROW, normalised("text").alias("full"))
-    again = texts.join(seen.where("size > 1").select(ROW, "digest"), ROW)
-    spans = again.groupBy("digest").agg(F.min("full").alias("least"), F.max("full").alias("greatest"))
-    clashes = staged(spans.where("least <> greatest").select("digest"), "digest-clashes")
+    again = texts.join(seen.where("size > 1").select(ROW, "digest", "size"), ROW)
+    clashes = staged(_clashing_digests(again), "digest-clashes")
     if not clashes.isEmpty():
         apart = staged(seen.join(clashes, "digest").select(ROW, "doc_id", "digest").join(texts, ROW), "digest-clashes")
         groups = apart.groupBy("digest", "full").agg(F.count(F.lit(1)).alias("size"), F.max(F.struct("doc_id", ROW)).alias("last"))

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancy_analytics.llm.texts import ROW, chosen, numbered, word_blocks
+from vacancy_analytics.llm.texts import ROW, chosen, join_groups, numbered, word_blocks
 from vacancy_analytics.operators.components import connected_components
 from vacancy_analytics.session import staged
 
@@ -189,20 +189,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     often as they came in; other columns are ignored.
     """
     marked = staged(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")), "simhash")
-    heads = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("head"))
+    heads = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("members"))
     if max_distance == 0:
-        named = heads.select("fingerprint", F.col("head").alias("component_id"))
+        named = heads.select("fingerprint", "members", F.col("head").alias("component_id"))
     else:
         groups = connected_components(fingerprint_links(heads.select("fingerprint"), max_distance))
         placed = staged(
             heads.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-                "fingerprint", "head", F.coalesce("component", "fingerprint").alias("component")
+                "fingerprint", "members", "head", F.coalesce("component", "fingerprint").alias("component")
             ),
             "simhash-groups",
         )
         least = placed.groupBy("component").agg(F.min("head").alias("component_id"))
-        named = placed.join(least, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+        named = placed.join(least, "component").select("fingerprint", "members", "component_id")
+    return join_groups(marked, named, "fingerprint", "members").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:

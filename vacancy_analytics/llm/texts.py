@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from vacancy_analytics.session import staged
 
-#: Name of the row number that ``numbered`` adds; no input column may bear it.
+#: Name of the row number that ``numbered`` adds; an input column of that name is set aside until ``chosen``.
 ROW = "__row"
+_INPUT_ROW = "__row_of_input"
+#: A group with more than one in this many rows is common; so there are fewer common groups than this.
+COMMON_SHARE = 10_000
 _SPACE = re.compile(rb"[ \t-\r]")
 
 
@@ -38,9 +41,20 @@ def numbered(docs: DataFrame) -> DataFrame:
 
     Ids may be null or repeated; this number is neither.
     """
-    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    return staged(docs.withColumnRenamed(ROW, _INPUT_ROW).withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def chosen(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of ``numbered`` documents whose number is in ``rows``, without the number."""
-    return docs.join(rows.select(ROW), ROW, "left_semi").drop(ROW)
+    return docs.join(rows.select(ROW), ROW, "left_semi").drop(ROW).withColumnRenamed(_INPUT_ROW, ROW)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, members: str, common_share: int = COMMON_SHARE) -> DataFrame:
+    """``rows`` with the columns of their group; ``groups`` has one row for each ``key`` and its number of rows in ``members``.
+
+    The rows of common groups stay where they are and get theirs by broadcast, so that
+    no task gathers a group; fewer than ``common_share`` groups can be that large.
+    """
+    common = groups.where(F.col(members) > rows.count() / common_share)
+    others = rows.join(F.broadcast(common.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(common), key).unionByName(others.join(groups, key))

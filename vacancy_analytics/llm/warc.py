@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancy_analytics.llm.texts import ROW, numbered
-from vacancy_analytics.session import new_run_dir
+from vacancy_analytics.llm.texts import ROW, join_groups, numbered
+from vacancy_analytics.session import new_run_dir, staged
 
 #: Ends a record's headers, and the record itself.
 BLANK = "\r\n\r\n"
@@ -37,16 +37,16 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def resolve_revisits(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """``headers`` (row number, ``page_id``, ``digest``, ``size``) with ``original``: the row and page whose response stands for it.
+    """``headers`` (row number, ``page_id``, ``payload`` digest, ``size``) with ``original``: the row and page whose response stands for it.
 
     Among equal payloads of at least ``least_bytes`` bytes the greatest page id
     is the response (of repeated ids, the last row); smaller payloads all stand
     for themselves.
     """
     own = F.struct("page_id", ROW)
-    firsts = headers.where(F.col("size") >= least_bytes).groupBy("digest", "size").agg(F.max(own).alias("first"))
-    resolved = headers.join(firsts, ["digest", "size"], "left")
-    return resolved.select(ROW, "digest", "size", F.coalesce("first", own).alias("original"))
+    firsts = headers.groupBy("payload").agg(F.max(own).alias("first"), F.count(F.lit(1)).alias("members"))
+    original = F.when(F.col("size") >= least_bytes, F.col("first")).otherwise(own)
+    return join_groups(headers, firsts, "payload", "members").withColumn("original", original).drop("payload", "page_id", "first", "members")
 
 
 def _record_id(page_id: Column, row: Column) -> Column:
@@ -61,7 +61,9 @@ def write_archives(pages: DataFrame, folder: str, at: str, least_bytes: int = 0)
     percent-encoded.  Repeated rows get a record each; other columns are ignored.
     """
     pages = numbered(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")))
-    headers = pages.select(ROW, "page_id", base32_sha1(F.encode("html", "UTF-8")).alias("digest"), F.octet_length("html").alias("size"))
+    # Different payloads with one SHA-1 can be made on purpose, so equal ones are told by SHA-256.
+    payload, size = F.sha2("html", 256).alias("payload"), F.octet_length("html").alias("size")
+    headers = staged(pages.select(ROW, "page_id", payload, base32_sha1(F.encode("html", "UTF-8")).alias("digest"), size), "headers")
     resolved = resolve_revisits(headers, least_bytes)
     same = F.col("original")[ROW] == F.col(ROW)
     http = F.format_string("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" + BLANK, "size")
