@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancy_analytics.functions import POSTING_URL_PREFIX
 from vacancy_analytics.operators import insights, quality, search, skills, sponsors
+from vacancy_analytics.operators import similar_jobs as similar
 from vacancy_analytics.operators.postings import pending_postings
 from vacancy_analytics.sources.tables import read_table
 
@@ -278,3 +279,8 @@ def salary_band_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_posting_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days with far more or far fewer postings than their weekday usually brings."""
     return insights.unusual_posting_days(_t(spark, data_dir, "raw_jobs"))
+
+
+def similar_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each extracted posting, the five others whose skills are most like its own."""
+    return similar.similar_jobs(_t(spark, data_dir, "raw_jobs"), _t(spark, data_dir, "processed_jobs"))
