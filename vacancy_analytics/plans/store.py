@@ -7,7 +7,7 @@ the root, so jobs never rewrite data they read:
 
 * ``raw_jobs/``           postings, appended one ``batch=<time-ordered name>`` folder per
                           append, in few files that each cover some months and have
-                          Bloom filters on ``url``
+                          Bloom filters on ``url`` and ``id``
 * ``raw_jobs_compacted/`` published compacted copies of all postings; each version
                           records the last append batch it covers, and readers add
                           only the batches appended after it
@@ -17,6 +17,7 @@ the root, so jobs never rewrite data they read:
                           the posting flag is derived on read, never updated
 * ``register/``           published register snapshots (newest complete wins)
 * ``marts/``              published marts
+* ``posting_text_index/`` published parts of the index of titles and companies
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from vacancy_analytics.sources.sinks import (
     latest_version,
     list_dirs,
     new_version_name,
+    path_exists,
     publish,
     read_published,
 )
@@ -66,9 +68,19 @@ class Warehouse:
             out = out.unionByName(df)
         return out
 
-    def _append_batches(self) -> list[str]:
+    def all_batches(self) -> list[str]:
+        """Names of the append batches of postings, oldest first."""
         return [d for d in list_dirs(self.spark, self.path("raw_jobs")) if d.startswith("batch=")]
 
+    def finished_batches(self) -> list[str]:
+        """Those of ``all_batches`` that are no longer being written."""
+        return [b for b in self.all_batches() if path_exists(self.spark, f"{self.path('raw_jobs')}/{b}/_SUCCESS")]
+
+    def batches(self, names: list[str]) -> DataFrame:
+        """Postings of the given append batches."""
+        read = self._read_batches(names)
+        return read[0] if read else self.spark.createDataFrame([], schemas.RAW_JOBS)
+
     def _read_batches(self, batches: list[str]) -> list[DataFrame]:
         """One scan over any number of append folders."""
         if not batches:
@@ -85,7 +97,7 @@ class Warehouse:
         """
         cols = schemas.RAW_JOBS.fieldNames()
         compacted = latest_version(self.spark, self.path("raw_jobs_compacted"))
-        batches = self._append_batches()
+        batches = self.all_batches()
         if compacted is not None:
             upto = self.spark.read.parquet(f"{compacted}/coverage").first()["upto"]
             parts = [self.spark.read.schema(schemas.RAW_JOBS).parquet(f"{compacted}/raw_jobs").select(*cols)]
@@ -111,7 +123,7 @@ class Warehouse:
         """
         from vacancy_analytics.plans.maintenance import compact
 
-        batches = self._append_batches()
+        batches = self.all_batches()
         upto = batches[-1] if batches else ""
         parts = []
         current = latest_version(self.spark, self.path("raw_jobs_compacted"))
@@ -174,7 +186,7 @@ class Warehouse:
         )
         by_month = out.withColumn("_month", F.trunc("scraped_at", "month")).hint("rebalance", "_month").sortWithinPartitions("scraped_at")
         batch = new_version_name().replace("v=", "batch=", 1)
-        append(by_month.drop("_month"), f"{self.path('raw_jobs')}/{batch}", looked_up_by="url")
+        append(by_month.drop("_month"), f"{self.path('raw_jobs')}/{batch}", looked_up_by=("url", "id"))
 
     def append_extractions(self, rows: DataFrame) -> None:
         append(rows.select(*schemas.PROCESSED_JOBS.fieldNames()), self.path("processed_jobs"))

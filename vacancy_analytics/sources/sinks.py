@@ -83,6 +83,12 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """All complete version folders under ``root``, oldest first, for tables that are published in parts."""
+    versions = [f"{root.rstrip('/')}/{name}" for name in list_dirs(spark, root) if name.startswith("v=")]
+    return [v for v in versions if path_exists(spark, f"{v}/{COMPLETE_MARKER}")]
+
+
 def read_published(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
     """Table ``name`` of the newest complete version under ``root``, or None."""
     version = latest_version(spark, root)
@@ -92,14 +98,14 @@ def read_published(spark: SparkSession, root: str, name: str, schema=None) -> Da
     return reader.parquet(f"{version}/{name}")
 
 
-def append(df: DataFrame, path: str, looked_up_by: str | None = None) -> None:
+def append(df: DataFrame, path: str, looked_up_by: tuple[str, ...] = ()) -> None:
     """Append rows to an append-only Parquet store.
 
-    The column ``looked_up_by`` gets Bloom filters, sized by the values that each row group has.
+    The columns ``looked_up_by`` get Bloom filters, sized by the values that each row group has.
     """
-    writer = df.write.mode("append")
-    if looked_up_by:
-        writer = writer.option(f"parquet.bloom.filter.enabled#{looked_up_by}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+    writer = df.write.mode("append").option("parquet.bloom.filter.adaptive.enabled", "true")
+    for column in looked_up_by:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
     writer.parquet(path)
 
 
