@@ -60,3 +60,19 @@ def test_small_and_large_batches_find_the_same_urls(spark, small_dir, monkeypatc
     monkeypatch.setattr(ingest, "LOOKUP_URLS", 0)
     assert small == sorted(r["url"] for r in ingest.stored_urls_among(stored, batch).collect())
     assert ingest.stored_urls_among(stored, batch.limit(0)).isEmpty()
+
+
+def test_compaction_leaves_unfinished_appends_for_later(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.append_postings(made_up_postings(spark, 0, 10))
+    slow = Warehouse(spark, str(tmp_path / "elsewhere"))
+    slow.append_postings(made_up_postings(spark, 10, 10))
+    (batch,) = slow.all_batches()
+    unfinished = tmp_path / "raw_jobs" / batch
+    unfinished.mkdir()
+    wh.append_postings(made_up_postings(spark, 20, 10))
+    assert wh.compact_postings().count() == 20
+    for file in (tmp_path / "elsewhere" / "raw_jobs" / batch).iterdir():
+        file.rename(unfinished / file.name)
+    assert wh.stored_postings().count() == 30
+    assert wh.compact_postings().count() == 30 and len(wh._compacted()[1]) == 3

@@ -9,8 +9,8 @@ the root, so jobs never rewrite data they read:
                           append, in few files that each cover some months and have
                           Bloom filters on ``url`` and ``id``
 * ``raw_jobs_compacted/`` published compacted copies of all postings; each version
-                          records the last append batch it covers, and readers add
-                          only the batches appended after it
+                          records the append batches it covers, and readers add
+                          only the others
 * ``processed_jobs/``     extractions, appended
 * ``extraction_rejects/`` failed and rejected model replies, appended
 * ``sponsor_matches/``    ids of postings found on the register, appended;
@@ -23,6 +23,7 @@ the root, so jobs never rewrite data they read:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,21 +93,10 @@ class Warehouse:
     def stored_postings(self) -> DataFrame:
         """Postings as stored, with the flag they were written with.
 
-        The newest compacted copy (if any) plus the batches appended after it;
+        The newest compacted copy (if any) plus the batches that it doesn't cover;
         otherwise the base table plus every appended batch.
         """
-        cols = schemas.RAW_JOBS.fieldNames()
-        compacted = latest_version(self.spark, self.path("raw_jobs_compacted"))
-        batches = self.all_batches()
-        if compacted is not None:
-            upto = self.spark.read.parquet(f"{compacted}/coverage").first()["upto"]
-            parts = [self.spark.read.schema(schemas.RAW_JOBS).parquet(f"{compacted}/raw_jobs").select(*cols)]
-            parts += self._read_batches([b for b in batches if b > upto])
-        else:
-            parts = []
-            if self.base is not None:
-                parts.append(self.spark.read.schema(schemas.RAW_JOBS).parquet(table_path(self.base, "raw_jobs")).select(*cols))
-            parts += self._read_batches(batches)
+        parts = self._posting_parts(self.all_batches(), *self._compacted())
         if not parts:
             return self.spark.createDataFrame([], schemas.RAW_JOBS)
         out = parts[0]
@@ -114,31 +104,35 @@ class Warehouse:
             out = out.unionByName(df)
         return out
 
+    def _compacted(self) -> tuple[str | None, set[str]]:
+        """The newest compacted copy, if any, and the append batches that it covers."""
+        version = latest_version(self.spark, self.path("raw_jobs_compacted"))
+        if version is None:
+            return None, set()
+        return version, {r["batch"] for r in self.spark.read.parquet(f"{version}/coverage").collect()}
+
+    def _posting_parts(self, batches: list[str], compacted: str | None, covered: set[str]) -> list[DataFrame]:
+        """Scans that together give the postings of the compacted copy or base table, and of ``batches``."""
+        if compacted is not None:
+            first = [f"{compacted}/raw_jobs"]
+        else:
+            first = [table_path(self.base, "raw_jobs")] if self.base is not None else []
+        scans = [self.spark.read.schema(schemas.RAW_JOBS).parquet(path).select(*schemas.RAW_JOBS.fieldNames()) for path in first]
+        return scans + self._read_batches([b for b in batches if b not in covered])
+
     def compact_postings(self) -> DataFrame:
         """Publish a copy of all postings without repeated rows; returns the store as then read.
 
-        The copy covers the batches present when it starts; batches appended
-        while it runs stay visible because they sort after the recorded one.
-        Readers keep using the previous copy until the new one is complete.
+        The copy records which batches it covers.  Those that are still being
+        written when it starts, or come later, are read beside it.  Readers
+        keep using the previous copy until the new one is complete.
         """
         from vacancy_analytics.plans.maintenance import compact
 
-        batches = self.all_batches()
-        upto = batches[-1] if batches else ""
-        parts = []
-        current = latest_version(self.spark, self.path("raw_jobs_compacted"))
-        if current is not None:
-            prev = self.spark.read.parquet(f"{current}/coverage").first()["upto"]
-            parts.append(self.spark.read.schema(schemas.RAW_JOBS).parquet(f"{current}/raw_jobs"))
-            parts += self._read_batches([b for b in batches if b > prev])
-        else:
-            if self.base is not None:
-                parts.append(self.spark.read.schema(schemas.RAW_JOBS).parquet(table_path(self.base, "raw_jobs")))
-            parts += self._read_batches(batches)
-        everything = parts[0].select(*schemas.RAW_JOBS.fieldNames()) if parts else self.spark.createDataFrame([], schemas.RAW_JOBS)
-        for df in parts[1:]:
-            everything = everything.unionByName(df.select(*schemas.RAW_JOBS.fieldNames()))
-        coverage = self.spark.range(1).select(F.lit(upto).alias("upto"))
+        batches = self.finished_batches()
+        compacted, covered = self._compacted()
+        everything = reduce(DataFrame.unionByName, self._posting_parts(batches, compacted, covered), self.spark.createDataFrame([], schemas.RAW_JOBS))
+        coverage = self.spark.createDataFrame([(b,) for b in sorted(covered.union(batches))], "batch string").coalesce(1)
         publish(self.spark, self.path("raw_jobs_compacted"), {"raw_jobs": compact(everything), "coverage": coverage})
         return self.stored_postings()
 
