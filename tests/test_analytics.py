@@ -7,6 +7,7 @@ from vacancy_analytics.plans import analytics
 
 CASES = [
     ("skill_demand_by_seniority", insights.SKILL_DEMAND_BY_SENIORITY_SQL),
+    ("skill_share_levels", insights.SKILL_SHARE_LEVELS_SQL),
     ("monthly_skill_trend", insights.MONTHLY_SKILL_TREND_SQL),
     ("salary_by_skill", insights.SALARY_BY_SKILL_SQL),
     ("top_skills_by_location", insights.TOP_SKILLS_BY_LOCATION_SQL),

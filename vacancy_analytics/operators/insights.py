@@ -52,6 +52,36 @@ FROM c JOIN t ON c.seniority IS NOT DISTINCT FROM t.seniority
 """
 
 
+def skill_share_levels(raw: DataFrame, processed: DataFrame) -> DataFrame:
+    """Mentions of each skill, and its share, in each month and location, each month, each location, and overall.
+
+    All levels come from one pass over the mentions.  ``level`` names what a
+    row's share is within; columns that a level sums over are NULL, as is the
+    location of postings without one, so ``level`` tells the two apart.
+    """
+    pairs = extraction_pairs(raw, processed, ["scraped_at", "location"], ["skills"])
+    mentions = pairs.select(month_of("scraped_at").alias("month"), "location", F.explode("skills").alias("skill"))
+    levels = [["month", "location", "skill"], ["month", "skill"], ["location", "skill"], ["skill"]]
+    within = F.when(F.grouping("month") + F.grouping("location") == 2, "all")
+    within = within.when(F.grouping("location") == 1, "month").when(F.grouping("month") == 1, "location").otherwise("month and location")
+    counts = mentions.groupingSets(levels, "month", "location", "skill").agg(within.alias("level"), F.count(F.lit(1)).alias("mentions"))
+    return _share_within(counts.select("level", "month", "location", "skill", "mentions"), ["level", "month", "location"], "mentions", "share")
+
+
+SKILL_SHARE_LEVELS_SQL = """
+WITH p AS (SELECT DISTINCT id, CAST(date_trunc('month', scraped_at) AS DATE) AS month, location FROM raw_jobs WHERE id IS NOT NULL),
+m AS (SELECT p.month, p.location, unnest(x.skills) AS skill FROM processed_jobs x JOIN p ON x.raw_job_id = p.id),
+c AS (
+  SELECT 'month and location' AS level, month, location, skill, count(*) AS mentions FROM m GROUP BY month, location, skill
+  UNION ALL SELECT 'month', month, NULL, skill, count(*) FROM m GROUP BY month, skill
+  UNION ALL SELECT 'location', NULL, location, skill, count(*) FROM m GROUP BY location, skill
+  UNION ALL SELECT 'all', NULL, NULL, skill, count(*) FROM m GROUP BY skill),
+t AS (SELECT *, CAST(sum(mentions) OVER (PARTITION BY level, month, location) AS BIGINT) AS total FROM c)
+SELECT level, month, location, skill, mentions, CAST((20000 * mentions + total) // (2 * total) AS DOUBLE) / 100 AS share
+FROM t
+"""
+
+
 def monthly_skill_trend(raw: DataFrame, processed: DataFrame) -> DataFrame:
     """Monthly mentions per skill, share of the month, and change of share since the month before."""
     pairs = extraction_pairs(raw, processed, ["scraped_at"], ["skills"])

@@ -22,6 +22,11 @@ def skill_demand_by_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.skill_demand_by_seniority(_t(spark, data_dir, "processed_jobs"))
 
 
+def skill_share_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill mentions and shares by month and location, by each of them, and overall."""
+    return insights.skill_share_levels(_t(spark, data_dir, "raw_jobs"), _t(spark, data_dir, "processed_jobs"))
+
+
 def monthly_skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly skill mentions, share of the month and change since the month before."""
     return insights.monthly_skill_trend(_t(spark, data_dir, "raw_jobs"), _t(spark, data_dir, "processed_jobs"))
