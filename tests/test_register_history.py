@@ -52,6 +52,14 @@ def test_all_pairs_within_two_errors(spark):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_no_side_of_many_rows_is_broadcast(spark):
+    employers = spark.createDataFrame([("northern bakery ltd",)], "employer_key string")
+    found = sponsors.misspelt_matches(employers, spark.createDataFrame([("Northern Bakeries Ltd",), ("Northern Bakeri Ltd",)], "organisation string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_left" in plan
+    assert [tuple(r) for r in found.collect()] == [("northern bakery ltd", "northern bakeri ltd", 1)]
+
+
 def test_unusual_days(spark, odd_dir, data_dir):
     for folder in (odd_dir, data_dir):
         assert_same(analytics.unusual_posting_days(spark, folder), duck_for(folder), insights.UNUSUAL_POSTING_DAYS_SQL)

@@ -106,34 +106,39 @@ def licence_periods(register: DataFrame) -> DataFrame:
     return periods.drop("_run")
 
 
-def _without_one(text: Column, first: Column) -> Column:
-    """All texts that ``text`` becomes when one character is taken out, from the ``first`` on."""
-    return F.transform(F.sequence(first, F.greatest(first, F.length(text))), lambda i: F.concat(F.substring(text, 1, i - 1), F.substring(text, i + 1, F.length(text))))
+#: The characters of a key fall into this many groups, whatever their script.
+LETTER_GROUPS = 8
+#: Replacing a character touches the groups of the old and the new one, so two errors touch at most four.
+TOUCHED_GROUPS = 4
 
 
-def _shortened(key: Column) -> Column:
-    """Hashes of ``key`` and of what is left of it without any one or two characters."""
-    once = _without_one(key, F.lit(1))
-    twice = F.flatten(F.transform(once, lambda text, i: _without_one(text, i + 1)))
-    return F.array_distinct(F.transform(F.flatten(F.array(F.array(key), once, twice)), lambda text: F.xxhash64(text)))
+def _by_what_stays(keys: DataFrame, name: str) -> DataFrame:
+    """``keys`` once for each choice of groups that errors may touch, with the hash of the other groups' characters, in order."""
+    untouched = [groups for groups in range(1 << LETTER_GROUPS) if groups.bit_count() == LETTER_GROUPS - TOUCHED_GROUPS]
+    # Few bytes make many rows here, so the number of tasks is set instead of left to the size of the input.
+    keys = keys.repartition(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    letter = F.transform(F.split(name, ""), lambda c: F.struct(c.alias("c"), F.pmod(F.xxhash64(c), F.lit(LETTER_GROUPS)).cast("int").alias("group")))
+    dealt = keys.select(name, letter.alias("_letters")).select(name, "_letters", F.explode(F.lit(untouched)).alias("_groups"))
+    left = F.filter("_letters", lambda x: F.getbit(F.col("_groups"), x["group"]) == 1)
+    return dealt.select(name, F.xxhash64("_groups", left["c"]).alias("_left"))
 
 
 def misspelt_matches(employers: DataFrame, register: DataFrame, min_length: int = 8) -> DataFrame:
     """Employers (``employer_key``) that are not on ``register`` but one or two typing errors away from an organisation that is.
 
-    Two keys at most two characters apart have a text in common once up to two
-    characters are taken out of each.  Keys therefore meet by the hashes of such
-    texts, which common words like "services limited" do not share, and only keys that meet are compared.
+    Characters are dealt into groups.  Two errors touch few of them, so two keys
+    at most two characters apart are equal once the characters of the right
+    groups are left out.  Keys meet by what is then left of them, which still
+    comes from the whole name, so common words like "services limited" bring no
+    keys together, and only keys that meet are compared.
     Keys of fewer than ``min_length`` characters are left out, as nearly anything is close to them.
     """
     organisations = register_keys(register).select(F.col("_key").alias("organisation_key"))
     others = employers.select("employer_key").distinct().join(organisations, F.col("employer_key") == F.col("organisation_key"), "left_anti")
-
-    def by_hash(keys: DataFrame, name: str) -> DataFrame:
-        return keys.where(F.length(name) >= min_length).select(name, F.explode(_shortened(F.col(name))).alias("_text"))
-
-    met = by_hash(others, "employer_key").join(by_hash(organisations, "organisation_key"), "_text").drop("_text").distinct()
-    return met.withColumn("distance", F.levenshtein("employer_key", "organisation_key", 2)).where("distance BETWEEN 1 AND 2")
+    sides = [_by_what_stays(keys.where(F.length(name) >= min_length), name) for keys, name in ((others, "employer_key"), (organisations, "organisation_key"))]
+    # Each key makes many rows, which estimated sizes leave out: without the hint a side may be sent to every executor whole.
+    met = sides[0].join(sides[1].hint("merge"), "_left").select("employer_key", "organisation_key")
+    return met.withColumn("distance", F.levenshtein("employer_key", "organisation_key", 2)).where("distance BETWEEN 1 AND 2").distinct()
 
 
 _CURRENT_KEYS_SQL = """
