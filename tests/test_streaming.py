@@ -12,6 +12,7 @@ from vacancy_analytics.operators import extraction as X
 from vacancy_analytics.operators import ingest as I
 from vacancy_analytics.operators import marts, sponsors
 from vacancy_analytics.plans.store import Warehouse
+from vacancy_analytics.session import work_dir
 from vacancy_analytics.sources.tables import read_table
 from vacancy_analytics.streaming import counters, extractions, late_details, postings, register_flags
 
@@ -188,3 +189,21 @@ def test_late_details_reach_their_posting_once(spark, tmp_path):
     got = sorted((int(r["url"].rsplit("/")[-1]), r["scraped_at"], r["description"]) for r in wh.stored_postings().collect())
     assert got == [(1, day(0), "at once, but greater"), (2, day(0), ""), (3, day(0), ""), (4, day(0), "early"), (5, day(1), "just in time"), (6, day(5), "")]
     assert before == 5
+
+
+@pytest.mark.parametrize(
+    "run, purpose",
+    [
+        (counters.stream_salary_bands, "stream-salary-bands"),
+        (extractions.stream_extractions, "stream-extractions"),
+    ],
+)
+def test_a_history_of_small_files_is_one_micro_batch(spark, data_dir, tmp_path, run, purpose):
+    for name in ("raw_jobs", "processed_jobs", "model_replies", "sponsor_register"):
+        _split(spark, data_dir, name, str(tmp_path / f"{name}.parquet"))
+    runs = os.path.join(work_dir(spark).removeprefix("file:"), purpose)
+    earlier = set(os.listdir(runs)) if os.path.exists(runs) else set()
+    found = run(spark, str(tmp_path))
+    assert found.count() == run(spark, data_dir).count() > 0
+    first = min(set(os.listdir(runs)) - earlier, key=lambda name: os.path.getmtime(os.path.join(runs, name, "checkpoint", "metadata")))
+    assert [f for f in os.listdir(os.path.join(runs, first, "checkpoint", "commits")) if f.isdigit()] == ["0"]

@@ -16,11 +16,20 @@ from pyspark.sql.streaming import StreamingQuery
 from vacancy_analytics.sources.sinks import COMPLETE_MARKER, has_data_files, list_dirs, path_exists, touch_marker
 
 
-def file_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
-    """A stream over Parquet files landing at ``path`` (a folder or a glob)."""
+#: Bytes of files that one micro-batch takes when a stream works through a history of many files.
+BATCH_BYTES = 1 << 30
+
+
+def file_stream(spark: SparkSession, path: str, schema, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    """A stream over Parquet files landing at ``path`` (a folder or a glob).
+
+    A micro-batch takes at most ``max_files`` files or, without that, files of about ``max_bytes``.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    elif max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(path)
 
 

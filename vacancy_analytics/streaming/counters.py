@@ -6,6 +6,8 @@ micro-batch costs work in proportion to its own rows, not to the history.
 The state holds every id seen, on the executors' disks, and is checkpointed.
 Each micro-batch writes only the groups that it changed, and now and then one
 writes all groups; readers take the last counts of each group since then.
+Each micro-batch visits the state of every partition, so a long history is read
+in micro-batches of many files (``max_files=None``), not file by file.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from vacancy_analytics import schemas
 from vacancy_analytics.functions.ordering import sort_columns
 from vacancy_analytics.operators import marts
 from vacancy_analytics.session import new_run_dir, stateful_session
-from vacancy_analytics.streaming.common import added_up, file_stream, latest_groups, start_stream, write_changes
+from vacancy_analytics.streaming.common import BATCH_BYTES, added_up, file_stream, latest_groups, start_stream, write_changes
 
 JOB_VOLUME = T.StructType().add("date", "date").add("jobs_posted", "long").add("sponsoring_jobs", "long").add("non_sponsoring_jobs", "long")
 BAND = T.StructType().add("seniority", "string").add("location", "string")
@@ -38,7 +40,7 @@ def _keep_current(counts: DataFrame, schema: T.StructType, key: str, root: str,
 
 
 def stream_job_volume_into(
-    spark: SparkSession, postings_path: str, root: str, checkpoint: str, max_files=1, every: str | None = None,
+    spark: SparkSession, postings_path: str, root: str, checkpoint: str, max_files: int | None = 1, every: str | None = None,
     merge_every: int = MERGE_EVERY,
 ):
     """Keep the job-volume counts under ``root`` current while postings stream in (read by ``live_job_volume``).
@@ -49,7 +51,7 @@ def stream_job_volume_into(
     """
     flag = F.col("on_sponsor_register")
     counts = (
-        file_stream(stateful_session(spark), postings_path, schemas.RAW_JOBS, max_files)
+        file_stream(stateful_session(spark), postings_path, schemas.RAW_JOBS, max_files, BATCH_BYTES)
         .select("id", "scraped_at", "on_sponsor_register")
         .where(F.col("id").isNotNull())
         .dropDuplicates(["id"])
@@ -76,7 +78,7 @@ def stream_job_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_skill_demand_into(
-    spark: SparkSession, extractions_path: str, root: str, checkpoint: str, max_files=1, every: str | None = None,
+    spark: SparkSession, extractions_path: str, root: str, checkpoint: str, max_files: int | None = 1, every: str | None = None,
     merge_every: int = MERGE_EVERY,
 ):
     """Keep per-skill mention counts under ``root`` current while extractions stream in (read by ``live_skill_demand``).
@@ -85,7 +87,7 @@ def stream_skill_demand_into(
     mentions are counted per skill in the stream's aggregation state.
     """
     counts = (
-        file_stream(stateful_session(spark), extractions_path, schemas.PROCESSED_JOBS, max_files)
+        file_stream(stateful_session(spark), extractions_path, schemas.PROCESSED_JOBS, max_files, BATCH_BYTES)
         .select("id", "skills")
         .where(F.col("id").isNotNull())
         .dropDuplicates(["id"])
@@ -110,7 +112,7 @@ def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_salary_bands_into(
-    spark: SparkSession, postings_path: str, extractions_path: str, root: str, checkpoint: str, max_files=1, every: str | None = None,
+    spark: SparkSession, postings_path: str, extractions_path: str, root: str, checkpoint: str, max_files: int | None = 1, every: str | None = None,
     merge_every: int = MERGE_EVERY,
 ):
     """Keep the sums of the salary bands under ``root`` current while postings and extractions stream in.
@@ -121,8 +123,8 @@ def stream_salary_bands_into(
     its band.  State holds the few columns that this needs, for all history.
     """
     session = stateful_session(spark)
-    postings = file_stream(session, postings_path, schemas.RAW_JOBS, max_files).where("id IS NOT NULL").select("id", "location")
-    extractions = file_stream(session, extractions_path, schemas.PROCESSED_JOBS, max_files).where(marts.salary_eligible())
+    postings = file_stream(session, postings_path, schemas.RAW_JOBS, max_files, BATCH_BYTES).where("id IS NOT NULL").select("id", "location")
+    extractions = file_stream(session, extractions_path, schemas.PROCESSED_JOBS, max_files, BATCH_BYTES).where(marts.salary_eligible())
     extractions = extractions.select(F.col("id").alias("extraction_id"), "raw_job_id", "seniority", "salary_min", "salary_max")
     pairs = extractions.where("raw_job_id IS NOT NULL").dropDuplicates(["extraction_id"]).join(
         postings.dropDuplicates(["id"]), F.col("raw_job_id") == F.col("id")
@@ -144,5 +146,5 @@ def stream_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's postings and extractions into live salary bands; returns the mart."""
     run = new_run_dir(spark, "stream-salary-bands")
     folder = data_dir.rstrip("/")
-    stream_salary_bands_into(spark, f"{folder}/raw_jobs*.parquet", f"{folder}/processed_jobs*.parquet", f"{run}/sums", f"{run}/checkpoint")
+    stream_salary_bands_into(spark, f"{folder}/raw_jobs*.parquet", f"{folder}/processed_jobs*.parquet", f"{run}/sums", f"{run}/checkpoint", max_files=None)
     return live_salary_bands(spark, f"{run}/sums").orderBy(*sort_columns(marts.SALARY_BANDS_ORDER))
