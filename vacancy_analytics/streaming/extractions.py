@@ -19,7 +19,7 @@ from vacancy_analytics.operators import extraction as X
 from vacancy_analytics.operators.postings import pending_postings
 from vacancy_analytics.session import new_run_dir
 from vacancy_analytics.sources.tables import read_table
-from vacancy_analytics.streaming.common import all_batches, file_stream, start_stream, write_batch
+from vacancy_analytics.streaming.common import BATCH_BYTES, all_batches, file_stream, start_stream, write_batch
 
 #: Stored rows of a micro-batch: extractions with the attempt they come from.
 CANDIDATES = T.StructType([*schemas.PROCESSED_JOBS.fields, T.StructField("attempt", T.IntegerType())])
@@ -36,7 +36,9 @@ def stream_extractions_into(
 ) -> None:
     """Run the extraction stream; accepted rows go to ``root/extractions``, the rest to ``root/rejects``.
 
-    A micro-batch looks up only the postings that its replies name.
+    A micro-batch looks up only the postings that its replies name.  Each one
+    scans the stored postings for that, so a long history is read in
+    micro-batches of many files (``max_files=None``), not file by file.
     """
     ex_root, rej_root = f"{root}/extractions", f"{root}/rejects"
 
@@ -50,7 +52,7 @@ def stream_extractions_into(
         write_batch(X.rejects_of(parsed), rej_root, batch_id)
         parsed.unpersist()
 
-    start_stream(file_stream(spark, replies_path, schemas.MODEL_REPLIES, max_files), batch, checkpoint, ex_root)
+    start_stream(file_stream(spark, replies_path, schemas.MODEL_REPLIES, max_files, BATCH_BYTES), batch, checkpoint, ex_root)
 
 
 def streamed_extractions(spark: SparkSession, root: str) -> DataFrame:
@@ -70,6 +72,7 @@ def stream_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "processed_jobs"),
         run,
         f"{run}/checkpoint",
+        max_files=None,
     )
     return streamed_extractions(spark, run).select(
         "id", "raw_job_id", *schemas.EXTRACTION_FIELDS, "processed_at"
