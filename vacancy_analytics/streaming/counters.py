@@ -107,7 +107,7 @@ def live_skill_demand(spark: SparkSession, root: str) -> DataFrame:
 def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's extractions into live skill counts; returns the skill-demand view."""
     run = new_run_dir(spark, "stream-skill-demand")
-    stream_skill_demand_into(spark, f"{data_dir.rstrip('/')}/processed_jobs*.parquet", f"{run}/counts", f"{run}/checkpoint")
+    stream_skill_demand_into(spark, f"{data_dir.rstrip('/')}/processed_jobs*.parquet", f"{run}/counts", f"{run}/checkpoint", max_files=None)
     return live_skill_demand(spark, f"{run}/counts").orderBy(*sort_columns(marts.SKILL_DEMAND_ORDER))
 
 
