@@ -194,6 +194,7 @@ def test_late_details_reach_their_posting_once(spark, tmp_path):
 @pytest.mark.parametrize(
     "run, purpose",
     [
+        (counters.stream_job_volume, "stream-job-volume"),
         (counters.stream_skill_demand, "stream-skill-demand"),
         (counters.stream_salary_bands, "stream-salary-bands"),
         (extractions.stream_extractions, "stream-extractions"),

@@ -73,7 +73,7 @@ def live_job_volume(spark: SparkSession, root: str) -> DataFrame:
 def stream_job_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's postings into a live job-volume mart and return it."""
     run = new_run_dir(spark, "stream-job-volume")
-    stream_job_volume_into(spark, f"{data_dir.rstrip('/')}/raw_jobs*.parquet", f"{run}/counts", f"{run}/checkpoint")
+    stream_job_volume_into(spark, f"{data_dir.rstrip('/')}/raw_jobs*.parquet", f"{run}/counts", f"{run}/checkpoint", max_files=None)
     return live_job_volume(spark, f"{run}/counts").orderBy(F.col("date").desc_nulls_first())
 
 
