@@ -198,6 +198,7 @@ def test_late_details_reach_their_posting_once(spark, tmp_path):
         (counters.stream_skill_demand, "stream-skill-demand"),
         (counters.stream_salary_bands, "stream-salary-bands"),
         (extractions.stream_extractions, "stream-extractions"),
+        (register_flags.stream_register_flags, "stream-flags"),
     ],
 )
 def test_a_history_of_small_files_is_one_micro_batch(spark, data_dir, tmp_path, run, purpose):

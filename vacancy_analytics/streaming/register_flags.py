@@ -19,7 +19,7 @@ from vacancy_analytics import schemas
 from vacancy_analytics.operators.sponsors import current_register, match_flags, register_keys
 from vacancy_analytics.session import new_run_dir, stateful_session
 from vacancy_analytics.sources.tables import read_table
-from vacancy_analytics.streaming.common import all_batches, file_stream, start_stream, write_batch
+from vacancy_analytics.streaming.common import BATCH_BYTES, all_batches, file_stream, start_stream, write_batch
 
 FLAGS = T.StructType(
     [
@@ -39,7 +39,11 @@ def stream_register_flags_into(
     checkpoint: str,
     max_files: int | None = 1,
 ) -> None:
-    """Run the flagging stream; ``read_register`` returns the register as currently published."""
+    """Run the flagging stream; ``read_register`` returns the register as currently published.
+
+    Each micro-batch reads the register, so a long history is read in
+    micro-batches of many files (``max_files=None``), not file by file.
+    """
 
     def batch(fresh: DataFrame, batch_id: int) -> None:
         earlier = all_batches(spark, root, FLAGS).where(F.col("batch_id") < batch_id)
@@ -63,7 +67,7 @@ def stream_register_flags_into(
     # Streaming deduplication hands every posting id to exactly one micro-batch
     # (a replayed batch gets the same ids again), so no batch re-reads history.
     new_ids = (
-        file_stream(stateful_session(spark), postings_path, schemas.RAW_JOBS, max_files)
+        file_stream(stateful_session(spark), postings_path, schemas.RAW_JOBS, max_files, BATCH_BYTES)
         .select("id", "company", "on_sponsor_register")
         .where(F.col("id").isNotNull())
         .dropDuplicates(["id"])
@@ -85,5 +89,6 @@ def stream_register_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: read_table(spark, data_dir, "sponsor_register"),
         f"{run}/flags",
         f"{run}/checkpoint",
+        max_files=None,
     )
     return flags_of(spark, f"{run}/flags")
