@@ -78,3 +78,13 @@ def test_skills_beat_the_rules(spark, data_dir):
     assert f1(named) >= 0.9 and f1(named) > f1(ruled), (f1(named), f1(ruled))
     out = analytics.skill_model(spark, data_dir)
     assert out.where("skills IS NULL").isEmpty() and out.count() == out.select("id").distinct().count() > 0
+
+
+def test_phrases_of_texts_are_not_shuffled_to_meet_known_skills(spark):
+    from vacancy_analytics.operators import skills
+
+    texts = spark.createDataFrame([(1, "Python developer", "Python and SQL"), (2, "Cook", "Bread")], "id long, title string, description string")
+    known = spark.range(2).selectExpr("IF(id = 0, 'Python', 'SQL') AS phrase", "IF(id = 0, 'Python', 'SQL') AS skill").groupBy("phrase", "skill").count()
+    named = skills.name_skills(texts, known)
+    assert "BroadcastHashJoin [phrase" in named._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, named.collect())) == [(1, ["Python", "SQL"]), (2, [])]

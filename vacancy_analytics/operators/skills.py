@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancy_analytics.operators.postings import distinct_postings, first_extraction, has_description
+from vacancy_analytics.session import staged
 
 MAX_WORDS = 3
 #: Share of a phrase's postings whose extraction must name the skill.
@@ -49,6 +50,8 @@ def learn_skill_phrases(labelled: DataFrame, min_share: float = MIN_SHARE) -> Da
     named = labelled.select("id", F.explode("skills").alias("skill")).withColumn("_spelling", F.lower(F.array_join(_words(F.col("skill")), " ")))
     spellings = named.groupBy(F.col("_spelling").alias("_known"), "skill").agg(F.count(F.lit(1)).alias("_n")).where("_known <> ''")
     usual = spellings.groupBy("_known").agg(F.max_by("skill", F.struct("_n", "skill")).alias("skill"))
+    # Written first, so that its size is known: a vocabulary that is small goes to the texts, whose many phrases then stay where they are.
+    usual = staged(usual, "skill-spellings")
     said = phrases_of(labelled).join(usual, F.lower("phrase") == F.col("_known")).select("id", "phrase", "skill")
     agreed = said.join(named.select("id", "skill", F.lit(1).alias("_agreed")), ["id", "skill"], "left")
     shares = agreed.groupBy("phrase", "skill").agg(F.avg(F.coalesce("_agreed", F.lit(0))).alias("share"))
@@ -57,5 +60,6 @@ def learn_skill_phrases(labelled: DataFrame, min_share: float = MIN_SHARE) -> Da
 
 def name_skills(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     """``(id, skills)`` for every posting; ``skills`` is empty if the text names none."""
-    found = phrases_of(postings).join(phrases.select("phrase", "skill"), "phrase").groupBy("id").agg(F.array_sort(F.collect_set("skill")).alias("skills"))
+    known = staged(phrases.select("phrase", "skill"), "skill-phrases")
+    found = phrases_of(postings).join(known, "phrase").groupBy("id").agg(F.array_sort(F.collect_set("skill")).alias("skills"))
     return postings.select("id").join(found, "id", "left").select("id", F.coalesce("skills", F.array().cast("array<string>")).alias("skills"))
