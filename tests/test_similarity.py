@@ -1,7 +1,10 @@
 import itertools
+import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tests.conftest import assert_same, duck_for
 
 from vacancy_analytics.operators import similarity
@@ -49,6 +52,25 @@ def test_near_duplicates_recall_and_precision(spark, data_dir, similar_pairs, bl
         assert pair in truth and abs(truth[pair] - sim) < 1e-9
 
 
+def test_postings_in_much_the_same_phrases_rarely_meet(spark):
+    # Texts made up for the test: each has 20 of the same 60 phrases, so any two share some shingles and none are near copies.
+    rng = random.Random(5)
+    phrases = [" ".join(f"p{n}w{i}" for i in range(12)) for n in range(60)]
+    texts = [(" ".join(rng.sample(phrases, 20)),) for _ in range(2_000)]
+    sketched = spark.createDataFrame(texts, "t string").select(similarity.sketch(similarity.word_hashes("t")).alias("s"))
+    shared = Counter(r["band"] for r in sketched.select(F.explode("s.bands").alias("band")).collect())
+    assert sum(n * (n - 1) // 2 for n in shared.values()) < len(texts) / 10
+
+
+def test_copies_pair_with_each_other_and_with_all_near_copies(spark):
+    # Texts made up for the test: 5 copies, one of them stored twice, and 3 copies of a text that ends in another word.
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, text) for i in (7, 3, 9, 1, 5, 5)] + [(i, text + " more") for i in (2, 8, 4)] + [(6, text[::-1]), (10, None), (11, "too short")]
+    got = similarity.near_duplicate_descriptions(spark.createDataFrame(rows, "id long, description string"), block_rows=2).collect()
+    want = {(a, b): 1.0 if (a in (2, 4, 8)) == (b in (2, 4, 8)) else 56 / 57 for a, b in itertools.combinations([1, 2, 3, 4, 5, 7, 8, 9], 2)}
+    assert len(got) == len(want) and {(r["id_a"], r["id_b"]): r["similarity"] for r in got} == pytest.approx(want)
+
+
 def test_pairs_of_a_large_group_meet_once_in_tiles(spark):
     rows = spark.createDataFrame([("one", i) for i in range(50)] + [("two", 1), ("three", 7), ("three", 8)], "g string, n long")
     got = [(r["a"]["n"], r["b"]["n"]) for r in similarity.pairs_within(rows, "g", "n", block_rows=6).collect()]

@@ -6,14 +6,16 @@ Near duplicates use MinHash with banded locality-sensitive hashing:
    a description's shingles are its distinct 5-word sequences;
 2. each description is reduced to a sketch: the digest of its shingle set, the
    set's size, and a MinHash signature cut into bands.  Only sketches are kept
-   until candidates are known, and copies of one description share one sketch;
+   until candidates are known, and of equal sets one posting stands for all;
 3. sets that share a band and are alike in size are candidates;
 4. the shingles of candidates alone are worked out again, and every candidate
    pair is verified with its exact Jaccard index, so no returned pair is below
    the threshold.
 
-With 20 bands of 5 rows a pair of similarity 0.8 is a candidate with
-probability 1 - (1 - 0.8^5)^20 > 0.999.
+With 43 bands of 8 rows a pair of similarity 0.8 is a candidate with
+probability 1 - (1 - 0.8^8)^43 > 0.999.  Postings are written in much the same
+phrases, so that any two share some shingles: at a similarity of 0.2 one pair
+in 9,000 is a candidate, where 20 bands of 5 rows would make it one in 150.
 """
 
 from __future__ import annotations
@@ -32,17 +34,17 @@ from vacancy_analytics.operators.postings import distinct_postings
 from vacancy_analytics.session import staged
 
 SHINGLE_WORDS = 5
-BANDS = 20
-ROWS_PER_BAND = 5
+BANDS = 43
+ROWS_PER_BAND = 8
 #: Rows of one group that meet in one task; a larger group's pairs are dealt out as tiles.
 PAIR_BLOCK_ROWS = 4_096
 
 SKETCH = T.StructType().add("set_key", "binary").add("size", "integer").add("bands", T.ArrayType(T.LongType()))
 
-# Multipliers and offsets of the MinHash family (odd and any 64-bit numbers from a seeded generator).
+# Multipliers and offsets of the MinHash family (odd and any 32-bit numbers from a seeded generator).
 _RNG = np.random.default_rng(20240601)
-_A = _RNG.integers(0, 2**64 - 1, BANDS * ROWS_PER_BAND, dtype=np.uint64) | np.uint64(1)
-_B = _RNG.integers(0, 2**64 - 1, BANDS * ROWS_PER_BAND, dtype=np.uint64)
+_A = _RNG.integers(0, 2**32, (BANDS * ROWS_PER_BAND, 1), dtype=np.uint32) | np.uint32(1)
+_B = _RNG.integers(0, 2**32, (BANDS * ROWS_PER_BAND, 1), dtype=np.uint32)
 # Odd multiplier that folds word hashes into one shingle hash (mod 2**64).
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -80,11 +82,14 @@ def sketch(words: pa.Array) -> pa.Array:
     for shingles in _each(words):
         keys.append(blake2b(shingles, digest_size=16).digest())
         sizes.append(len(shingles))
-        least = np.full(len(_A), 2**64 - 1, np.uint64)
-        for part in np.array_split(shingles, len(shingles) // 4_096 + 1):
-            least = np.minimum(least, (_A[:, None] * part + _B[:, None]).min(axis=1, initial=2**64 - 1))
+        high = (shingles >> np.uint64(32)).astype(np.uint32)
+        least = np.full(len(_A), 2**32 - 1, np.uint32)
+        for part in np.array_split(high, len(high) // 1_024 + 1):
+            hashed = _A * part
+            hashed += _B
+            least = np.minimum(least, hashed.min(axis=1, initial=2**32 - 1))
         folded = np.arange(BANDS, dtype=np.uint64)
-        for row in least.reshape(BANDS, ROWS_PER_BAND).T:
+        for row in least.astype(np.uint64).reshape(BANDS, ROWS_PER_BAND).T:
             folded = (folded ^ row) * _FOLD
             folded ^= folded >> np.uint64(32)
         bands.append(folded.view(np.int64))
@@ -120,30 +125,37 @@ def near_duplicate_descriptions(raw: DataFrame, threshold: float = 0.8, block_ro
     sketched = _spread(described).select("id", sketch(word_hashes("description")).alias("s"))
     # Filtered only once written: a filter on a sketch before that would have it worked out twice.
     sketches = staged(sketched, "description-sketches").where("s.size > 0").select("id", "s.*")
-    members = sketches.select("set_key", "id").distinct()
 
-    banded = sketches.select("set_key", "size", F.explode("bands").alias("band")).distinct()
+    # The least id of postings with equal sets stands for all of them until pairs are known.
+    keyed = sketches.select("set_key", "id").distinct()
+    firsts = keyed.groupBy("set_key").agg(F.min("id").alias("first"))
+    copies = staged(keyed.join(firsts, "set_key").where("id > first").select("first", "id"), "description-copies")
+
+    banded = sketches.join(copies, "id", "left_anti").select("id", "size", F.explode("bands").alias("band"))
+    in_band = Window.partitionBy("band")
+    met = banded.withColumn("_met", F.min("id").over(in_band) < F.max("id").over(in_band)).where("_met").drop("_met")
     alike = F.least("a.size", "b.size") >= threshold * F.greatest("a.size", "b.size")  # or the index cannot reach it
-    met = pairs_within(banded, "band", "set_key", block_rows).where(alike)
-    candidates = staged(met.select(F.col("a.set_key").alias("ka"), F.col("b.set_key").alias("kb")).distinct(), "description-candidates")
+    pairs = pairs_within(staged(met, "description-bands"), "band", "id", block_rows).where(alike)
+    candidates = staged(pairs.select(F.col("a.id").alias("fa"), F.col("b.id").alias("fb")).distinct(), "description-candidates")
 
-    wanted = candidates.select(F.explode(F.array("ka", "kb")).alias("set_key")).distinct()
-    heads = members.groupBy("set_key").agg(F.min("id").alias("id")).join(wanted, "set_key", "left_semi")
-    texts = described.join(heads, "id").dropDuplicates(["id"])
-    sets = staged(_spread(texts).select("set_key", shingle_hashes(word_hashes("description")).alias("sh")), "description-shingles")
+    wanted = candidates.select(F.explode(F.array("fa", "fb")).alias("id")).distinct()
+    texts = described.join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    sets = staged(texts.select("id", shingle_hashes(word_hashes("description")).alias("sh")), "description-shingles")
     shared = F.size(F.array_intersect("sa", "sb"))
     scored = (
-        candidates.join(sets.select(F.col("set_key").alias("ka"), F.col("sh").alias("sa")), "ka")
-        .join(sets.select(F.col("set_key").alias("kb"), F.col("sh").alias("sb")), "kb")
-        .select("ka", "kb", (shared / (F.size("sa") + F.size("sb") - shared)).alias("similarity"))
+        candidates.join(sets.select(F.col("id").alias("fa"), F.col("sh").alias("sa")), "fa")
+        .join(sets.select(F.col("id").alias("fb"), F.col("sh").alias("sb")), "fb")
+        .select("fa", "fb", (shared / (F.size("sa") + F.size("sb") - shared)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
+    members = copies.unionByName(wanted.select(F.col("id").alias("first"), "id"))
     across = (
-        scored.join(members.select(F.col("set_key").alias("ka"), F.col("id").alias("ia")), "ka")
-        .join(members.select(F.col("set_key").alias("kb"), F.col("id").alias("ib")), "kb")
+        scored.join(members.select(F.col("first").alias("fa"), F.col("id").alias("ia")), "fa")
+        .join(members.select(F.col("first").alias("fb"), F.col("id").alias("ib")), "fb")
         .select(F.least("ia", "ib").alias("id_a"), F.greatest("ia", "ib").alias("id_b"), "similarity")
     )
-    within = pairs_within(members, "set_key", "id", block_rows)
+    equal = copies.unionByName(copies.select("first", F.col("first").alias("id")).distinct())
+    within = pairs_within(equal, "first", "id", block_rows)
     return across.unionByName(within.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), F.lit(1.0).alias("similarity")))
 
 
